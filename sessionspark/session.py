@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(shuffle_partitions: int = 8, cores: str = "*") -> SparkSession:
@@ -59,3 +59,14 @@ def work_dir(spark: SparkSession, job: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, "work", job, uuid.uuid4().hex)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write `df` to the shared checkpoint folder and continue from there.
+
+    Used where several jobs read one intermediate result (a model fit makes
+    several passes over the training targets), so the raw bars are not read
+    again for each pass and a lost executor does not recompute the lineage.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
