@@ -22,12 +22,17 @@ samples AS (
 indexed AS (
   SELECT *, row_number() OVER (PARTITION BY split ORDER BY symbol, date) - 1 AS idx FROM samples
 ),
-qs AS (SELECT unnest([0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS q),
+qs AS (SELECT unnest([0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]::DOUBLE[]) AS q),
 model AS (
-  SELECT symbol, q, quantile_cont(target, q) AS value, count(*) AS n_train
-  FROM samples, qs WHERE split = 'train' GROUP BY symbol, q
-  UNION ALL
-  SELECT NULL, q, quantile_cont(target, q), count(*) FROM samples, qs WHERE split = 'train' GROUP BY q
+  SELECT symbol, unnest(qv.qs) AS q, unnest(qv.vals) AS value, n_train FROM (
+    SELECT symbol, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]::DOUBLE[] AS qs,
+           quantile_cont(target, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]::DOUBLE[]) AS vals, count(*) AS n_train
+    FROM samples WHERE split = 'train' GROUP BY symbol
+    UNION ALL
+    SELECT NULL, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]::DOUBLE[],
+           quantile_cont(target, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]::DOUBLE[]), count(*)
+    FROM samples WHERE split = 'train'
+  ) qv
 ),
 forecasts AS (
   SELECT s.symbol, s.date, s.split, qs.q, coalesce(m.value, g.value) AS pred, s.target, s.last_price
@@ -101,7 +106,7 @@ SELECT * FROM cand ORDER BY loss DESC, idx LIMIT 1
 """
 
 OOD_WEIGHT_SQL = f"""WITH {SAMPLES_CTE},
-norms AS (SELECT symbol, date, sqrt(list_sum(list_transform(x, v -> CAST(v AS DOUBLE) * v))) AS norm FROM samples)
+norms AS (SELECT symbol, date, sqrt(list_sum(list_transform(x, lambda v: CAST(v AS DOUBLE) * v))) AS norm FROM samples)
 SELECT l.symbol, l.date, l.split, n.norm, n.norm > 36 AS ood,
        CASE WHEN n.norm > 36 THEN l.loss * 2 ELSE l.loss END AS weighted_loss
 FROM sample_loss l JOIN norms n USING (symbol, date)
