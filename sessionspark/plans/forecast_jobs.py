@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from sessionspark.config import SampleSpec, SessionGrid
 from sessionspark.operators import forecast as FC
 from sessionspark.operators import indexing as IX
+from sessionspark.operators import notebook as NB
+from sessionspark.plans.bar_jobs import bar_ingest
 from sessionspark.operators import samples as SM
 from sessionspark.plans.bar_jobs import session_arrays
 from sessionspark.session import materialize
@@ -135,3 +137,18 @@ def batch_train_loss(spark: SparkSession, data_dir: str, batch_size: int = 50000
     joined = losses.join(batches.select("symbol", "date", "batch_id"), ["symbol", "date"])
     return joined.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"), F.avg("loss").alias("batch_loss"))
 
+
+
+def notebook_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notebook samples: union-of-times grid, filled, split 60/20/20, raw
+    closes with a point target."""
+    return NB.aligned_samples(bar_ingest(spark, data_dir))
+
+
+def median_forecast(spark: SparkSession, data_dir: str, split: str = "val") -> DataFrame:
+    """Median forecast of every notebook sample of `split`, with its loss."""
+    samples = materialize(notebook_prepare(spark, data_dir))
+    model = FC.fit_quantile_model(samples, quantiles=(0.5,))
+    f = FC.with_forecast(samples.where(F.col("split") == split), model).withColumn("pred", F.get("pred", 0))
+    e = F.col("target") - F.col("pred")
+    return f.select("symbol", "date", "pred", "target", F.greatest(F.lit(-0.5) * e, F.lit(0.5) * e).alias("loss"))

@@ -5,7 +5,7 @@ DuckDB queries over the input tables; they build on the sample statements of
 aggregates, joins and window functions.
 """
 
-from sessionspark.plans.reference_sql import SAMPLE_PARTS_CTE
+from sessionspark.plans.reference_sql import DELIVERED_BARS_CTE, SAMPLE_PARTS_CTE
 
 # Samples (quantised x), their split, target, last input close and index.
 SAMPLES_CTE = f"""{SAMPLE_PARTS_CTE},
@@ -153,3 +153,56 @@ UNION ALL
 SELECT req.request_id, 'q' || CAST(round(f.q * 100) AS INTEGER), 292, f.pred + req.last_price
 FROM req JOIN forecasts f USING (symbol, date)
 """
+
+# The notebook preset: all symbols on the union of bar times, filled forward
+# then backward per symbol across days, dates split 60/20/20.
+NOTEBOOK_CTE = f"""{DELIVERED_BARS_CTE},
+grid AS (
+  SELECT s.symbol, t.ts, CAST(t.ts AS DATE) AS date
+  FROM (SELECT DISTINCT ts FROM clean) t CROSS JOIN (SELECT DISTINCT symbol FROM clean) s
+),
+joined AS (
+  SELECT g.symbol, g.ts, g.date, c.close FROM grid g LEFT JOIN clean c ON c.symbol = g.symbol AND c.ts = g.ts
+),
+filled AS (
+  SELECT symbol, ts, date,
+         coalesce(last_value(close IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY ts
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                  first_value(close IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY ts
+                    ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS close
+  FROM joined
+),
+dates AS (
+  SELECT date, row_number() OVER (ORDER BY date) AS rk, count(*) OVER () AS n FROM (SELECT DISTINCT date FROM grid)
+),
+positioned AS (
+  SELECT f.*, row_number() OVER (PARTITION BY symbol, date ORDER BY ts) - 1 AS pos,
+         count(*) OVER (PARTITION BY symbol, date) AS m
+  FROM filled f
+),
+nb_samples AS (
+  SELECT p.symbol, p.date,
+         CASE WHEN d.rk <= floor(d.n * 0.6::DOUBLE) THEN 'train'
+              WHEN d.rk <= floor(d.n * 0.8::DOUBLE) THEN 'val' ELSE 'test' END AS split,
+         list(p.close ORDER BY p.pos) FILTER (WHERE p.pos < floor(p.m * 0.7::DOUBLE)) AS x,
+         max(p.close) FILTER (WHERE p.pos = floor(p.m * 0.9::DOUBLE)) AS target
+  FROM positioned p JOIN dates d USING (date)
+  GROUP BY p.symbol, p.date, d.rk, d.n, p.m
+  HAVING floor(p.m * 0.7::DOUBLE) > 0
+)"""
+
+NOTEBOOK_PREPARE_SQL = f"""WITH {NOTEBOOK_CTE}
+SELECT symbol, date, split, x, target FROM nb_samples
+"""
+
+MEDIAN_FORECAST_SQL = f"""WITH {NOTEBOOK_CTE},
+med AS (
+  SELECT symbol, quantile_cont(target, 0.5) AS pred FROM nb_samples WHERE split = 'train' AND target IS NOT NULL GROUP BY symbol
+),
+overall AS (SELECT quantile_cont(target, 0.5) AS pred FROM nb_samples WHERE split = 'train' AND target IS NOT NULL),
+scored AS (
+  SELECT s.symbol, s.date, coalesce(m.pred, g.pred) AS pred, s.target
+  FROM nb_samples s LEFT JOIN med m USING (symbol) CROSS JOIN overall g WHERE s.split = 'val'
+)
+SELECT symbol, date, pred, target, greatest(-0.5 * (target - pred), 0.5 * (target - pred)) AS loss FROM scored
+"""

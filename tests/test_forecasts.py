@@ -31,3 +31,27 @@ CASES = [
 def test_matches_sql(spark, data_root, name, job, sql, scale):
     d = os.path.join(data_root, scale)
     assert_same(job(spark, d), duck(d), sql)
+
+
+NOTEBOOK_CASES = [
+    ("notebook_prepare", FJ.notebook_prepare, Q.NOTEBOOK_PREPARE_SQL),
+    ("median_forecast", FJ.median_forecast, Q.MEDIAN_FORECAST_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", NOTEBOOK_CASES, ids=[c[0] for c in NOTEBOOK_CASES])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_notebook_matches_sql(spark, data_root, name, job, sql, scale):
+    d = os.path.join(data_root, scale)
+    assert_same(job(spark, d), duck(d), sql)
+
+
+def test_forward_fill_edges(spark):
+    from sessionspark.operators.notebook import forward_fill
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame(
+        [([None, 1.0, None, None, 4.0, None], 9.0), ([None, None], None), ([], 1.0)], "v array<double>, lead double"
+    )
+    got = [r[0] for r in df.select(forward_fill(F.col("v"), F.col("lead"))).collect()]
+    assert got == [[9.0, 1.0, 1.0, 1.0, 4.0, 4.0], [None, None], []]
