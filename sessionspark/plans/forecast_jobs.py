@@ -152,3 +152,27 @@ def median_forecast(spark: SparkSession, data_dir: str, split: str = "val") -> D
     f = FC.with_forecast(samples.where(F.col("split") == split), model).withColumn("pred", F.get("pred", 0))
     e = F.col("target") - F.col("pred")
     return f.select("symbol", "date", "pred", "target", F.greatest(F.lit(-0.5) * e, F.lit(0.5) * e).alias("loss"))
+
+
+def linear_quantile_fit(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
+    """Linear quantile regression of the target on standardised features,
+    one row per (q, term) with the achieved training loss."""
+    from sessionspark.operators import linear_quantile as LQ
+    from sessionspark.plans.sample_jobs import sample_features
+
+    features = materialize(sample_features(spark, data_dir).where(F.col("split") == split))
+    return LQ.fit_linear_quantiles(features).table(spark)
+
+
+def vector_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every sample vector with a trained forecaster passed as a Python
+    callable: here the linear quantile model fitted on the training split,
+    which computes its features from each vector.  Output: symbol, date,
+    split and the nine quantile forecasts."""
+    from sessionspark.operators import linear_quantile as LQ
+
+    samples = _samples(spark, data_dir)
+    features = materialize(SM.sample_features(samples).where(F.col("split") == "train"))
+    model = LQ.fit_linear_quantiles(features)
+    width = SampleSpec().input_len(SessionGrid().n_units)
+    return LQ.score_vectors(samples, lambda x: model.predict(LQ.vector_features(x)), width)
