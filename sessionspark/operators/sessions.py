@@ -127,10 +127,17 @@ def gather_sessions(bars: DataFrame, grid: SessionGrid = SessionGrid()) -> DataF
     """
     pos = grid_position(F.col("ts"), grid)
     on_grid = F.when(pos.isNotNull(), F.struct(pos.alias("pos"), "month", "file_id", "close_text", "close"))
-    return bars.groupBy("symbol", "date").agg(
+    # The on-grid struct is built in a projection of its own: there it runs
+    # in generated code, while inputs of `collect_list` (an object-buffer
+    # aggregate) would be evaluated row by row by the interpreter.
+    # Bars are hash-partitioned on (symbol, date) before the aggregate, so it
+    # runs in one final stage: a map-side partial `collect_list` would only
+    # copy the same rows into buffers before the same shuffle.
+    projected = bars.select("symbol", "date", "ts", on_grid.alias("_g")).repartition("symbol", "date")
+    return projected.groupBy("symbol", "date").agg(
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
-        F.collect_list(on_grid).alias("gathered"),
+        F.collect_list("_g").alias("gathered"),
     )
 
 
