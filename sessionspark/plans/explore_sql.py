@@ -95,3 +95,11 @@ FEATURE_TARGET_PAIRS_SQL = f"""WITH {FEATURES_CTE},
 idx AS (SELECT symbol, date, row_number() OVER (ORDER BY symbol, date) - 1 AS idx FROM train)
 SELECT i.idx, l.symbol, l.date, l.feature, l.value, l.target FROM long l JOIN idx i USING (symbol, date)
 """
+
+NULL_CELLS_SQL = f"""WITH {FEATURES_CTE}
+SELECT symbol, date, c AS "column" FROM (
+  SELECT symbol, date, 'mean' AS c, mean AS v FROM features UNION ALL SELECT symbol, date, 'std', std FROM features
+  UNION ALL SELECT symbol, date, 'min', min FROM features UNION ALL SELECT symbol, date, 'max', max FROM features
+  UNION ALL SELECT symbol, date, 'target', target FROM features
+) WHERE v IS NULL OR isnan(v)
+"""

@@ -224,3 +224,24 @@ WITH {SAMPLE_PARTS_CTE}
 SELECT sp.split, row_number() OVER (PARTITION BY sp.split ORDER BY sp.symbol, sp.date) - 1 AS idx, sp.symbol, sp.date
 FROM split sp JOIN kept USING (symbol, date)
 """
+
+QUARANTINE_SQL = r"""
+SELECT p.symbol, p.ts, p.close, p.month, p.file_id,
+       CASE WHEN coalesce(f.status, '') <> 'ok' THEN 'file_not_ok' ELSE 'bad_close' END AS reason
+FROM price_bars p LEFT JOIN bar_files f USING (file_id)
+WHERE coalesce(f.status, '') <> 'ok'
+   OR NOT (regexp_full_match(trim(p.close), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+           AND coalesce(isfinite(TRY_CAST(trim(p.close) AS DOUBLE)), false))
+   OR p.close IS NULL
+"""
+
+SESSION_COUNTS_SQL = f"""
+WITH {DELIVERED_BARS_CTE},
+s AS (
+  SELECT min(ts) = date + INTERVAL 570 MINUTE AND max(ts) = date + INTERVAL 959 MINUTE AS complete
+  FROM clean GROUP BY symbol, date
+)
+SELECT count(*) AS n_seen, count(*) FILTER (WHERE complete) AS n_complete,
+       count(*) FILTER (WHERE NOT complete) AS n_dropped
+FROM s
+"""

@@ -17,6 +17,7 @@ CASES = [
     ("target_histogram", EJ.target_histogram, Q.TARGET_HISTOGRAM_SQL),
     ("target_density", EJ.target_density, Q.TARGET_DENSITY_SQL),
     ("null_profile", EJ.null_profile, Q.NULL_PROFILE_SQL),
+    ("null_cells", EJ.null_cells, Q.NULL_CELLS_SQL),
     ("feature_target_pairs", EJ.feature_target_pairs, Q.FEATURE_TARGET_PAIRS_SQL),
 ]
 

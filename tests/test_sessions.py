@@ -10,6 +10,8 @@ from tests.compare import assert_same, duck
 CASES = [
     ("bar_ingest", BJ.bar_ingest, R.CLEAN_BARS_SQL),
     ("close_coercion", BJ.close_coercion, R.CLOSE_PROFILE_SQL),
+    ("bar_quarantine", BJ.bar_quarantine, R.QUARANTINE_SQL),
+    ("session_counts", BJ.session_counts, R.SESSION_COUNTS_SQL),
     ("bar_dedup_first", BJ.bar_dedup_first, R.DUPLICATE_DELIVERIES_SQL),
     ("bar_resample", BJ.bar_resample, R.MINUTE_BARS_SQL),
     ("complete_sessions", BJ.complete_sessions, R.SESSION_SUMMARY_SQL),
