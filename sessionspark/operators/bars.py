@@ -29,6 +29,11 @@ BAR_COLUMNS = ("symbol", "ts", "close", "month", "file_id")
 CLEAN_BAR_COLUMNS = ["symbol", "ts", "date", "close", "month", "file_id"]
 
 
+def parse_decimal_column(name: str) -> F.Column:
+    """The parsed close of a text column (see `parse_decimal`)."""
+    return parse_decimal(F.col(name))
+
+
 def ok_files(bar_files: DataFrame) -> DataFrame:
     """File ids whose download succeeded."""
     return bar_files.where(F.col("status") == "ok").select("file_id")
