@@ -303,12 +303,20 @@ def kmeans_clusters(features: DataFrame, names=FEATURES, k: int = 3, seeds=range
         data.unpersist()
 
 
-def exploration_report(spark: SparkSession, features: DataFrame, index: DataFrame) -> dict[str, DataFrame]:
-    """Every exploration output over one feature matrix, by name."""
+@dataclass
+class ExplorationReport:
+    tables: dict[str, DataFrame]
+    pca: PcaModel
+    clusters: KMeansResult
+
+
+def exploration_report(spark: SparkSession, features: DataFrame, index: DataFrame) -> ExplorationReport:
+    """Every exploration output over one feature matrix, by name, with the
+    fitted PCA axes and k-means result they came from."""
     model = fit_pca(features)
     scores = pca_scores(features, model)
     clusters = kmeans_clusters(features)
-    return {
+    tables = {
         "feature_corr": feature_corr(features),
         "feature_boxplot": feature_boxplot(features),
         "target_histogram": target_histogram(features),
@@ -320,3 +328,4 @@ def exploration_report(spark: SparkSession, features: DataFrame, index: DataFram
         "kmeans_clusters": clusters.assignments,
         "pca_cluster_map": scores.join(clusters.assignments, ["symbol", "date"]),
     }
+    return ExplorationReport(tables, model, clusters)

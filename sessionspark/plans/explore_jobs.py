@@ -100,12 +100,11 @@ def feature_exploration(spark: SparkSession, data_dir: str, split: str = "train"
     """
     features = _stored_features(spark, data_dir, split)
     index = IX.sample_index(features.select("split", "symbol", "date"))
-    report = X.exploration_report(spark, features, index)
+    full = X.exploration_report(spark, features, index)
+    report, model, clusters = full.tables, full.pca, full.clusters
     if out_dir is not None:
         for name, df in report.items():
             df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
-    model = X.fit_pca(features)
-    clusters = X.kmeans_clusters(features)
     corr = report["feature_corr"].select(
         F.lit("feature_corr").alias("report"), F.concat_ws("/", "f1", "f2").alias("key"), F.col("r").alias("value")
     )
