@@ -11,17 +11,24 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number as text: optional sign, digits with an optional fraction
-# (or a bare fraction) and an optional exponent.  Spark's own cast also takes
-# Java suffixes such as "1d", which are not numbers in the delivered files.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Characters a decimal number text may hold: digits, sign, point, exponent.
+DECIMAL_CHARS = "0123456789+-.eE"
 
 
 def parse_decimal(text: Column) -> Column:
     """Trim blanks and read decimal text as a double; anything else, NaN and
-    infinities become NULL."""
+    infinities become NULL.
+
+    Spark's cast also takes Java forms such as "1d", hexadecimal and the
+    words NaN and Infinity, none of which is a decimal number in the
+    delivered files; all of them hold a character outside DECIMAL_CHARS, so
+    texts made only of those characters are cast and the cast decides
+    whether their order forms a number.  A character test is much cheaper
+    than a regular expression on every bar.
+    """
     t = F.trim(text)
-    v = F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
+    only_decimal_chars = (F.length(t) > 0) & (F.translate(t, DECIMAL_CHARS, "") == F.lit(""))
+    v = F.when(only_decimal_chars, t.try_cast("double"))
     return F.when(v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
 
 

@@ -42,3 +42,18 @@ def test_session_clean_is_idempotent(spark, data_root):
     bars, files = _as_delivered(once, spark)
     again = S.explode_sessions(S.clean_session_arrays(bars, files))
     assert _rows(again) == _rows(once)
+
+
+def test_parse_decimal_edges(spark):
+    from sessionspark.functions.columns import parse_decimal
+
+    # Made-up close texts covering what the cast alone would accept wrongly.
+    cases = {
+        " 12.5 ": 12.5, "+.5": 0.5, "1.": 1.0, "-3e2": -300.0, "1E-2": 0.01,
+        "1d": None, "2.5f": None, "0x1p3": None, "NaN": None, "Infinity": None, "-Infinity": None,
+        "1e999": None, "": None, "-": None, "N/A": None, "null": None, "1..2": None, "e5": None,
+        "1 2": None, None: None,
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "t string")
+    got = {r[0]: r[1] for r in df.select("t", parse_decimal(F.col("t"))).collect()}
+    assert got == cases
