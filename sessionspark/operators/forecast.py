@@ -63,8 +63,7 @@ def fit_quantile_model(samples: DataFrame, quantiles=QUANTILES, split: str = "tr
         F.array(*[array_percentile(F.col("_t"), q) for q in quantiles]).alias("model_pred"),
         F.size("_t").cast("bigint").alias("n_train"),
     )
-    n_global = train.count()
-    glob = exact_percentiles(train, "target", quantiles)
+    glob, n_global = exact_percentiles(train, "target", quantiles, with_count=True)
     return QuantileModel(tuple(quantiles), per, glob, n_global)
 
 

@@ -35,21 +35,28 @@ def _bucket(v: Column, lo: float, hi: float, bins: int) -> Column:
 def select_ranks(
     values: DataFrame, col: str, ranks: list[int], lo: float, hi: float, bins: int = 4096, gather_limit: int = 50000
 ) -> dict[int, float]:
-    """Values at the given 0-based ranks of the ascending non-null column."""
+    """Values at the given 0-based ranks of the ascending non-null column.
+
+    Each pass runs one histogram job over the buckets still open; all
+    buckets small enough to read are then resolved by one more job that
+    gathers their distinct values with counts.
+    """
     found: dict[int, float] = {}
     pending = [(F.lit(True), lo, hi, 0, sorted(set(ranks)))]
     v = F.col(col)
     while pending:
         nxt = []
+        small = []  # (condition, base rank, ranks inside, key)
         for cond, a, b, base, wanted in pending:
             if a == b:
                 for r in wanted:
                     found[r] = a
                 continue
-            sub = values.where(cond)
             bk = _bucket(v, a, b, bins)
             hist = sorted(
-                sub.groupBy(bk.alias("b")).agg(F.count(F.lit(1)).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi")).collect()
+                values.where(cond).groupBy(bk.alias("b"))
+                .agg(F.count(F.lit(1)).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"))
+                .collect()
             )
             cum = base
             for row in hist:
@@ -60,28 +67,43 @@ def select_ranks(
                         for r in inside:
                             found[r] = row["lo"]
                     elif row["n"] <= gather_limit:
-                        counts = values.where(bcond).groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("n"))
-                        running = cum
-                        for vr in counts.orderBy("v").collect():
-                            for r in inside:
-                                if running <= r < running + vr["n"]:
-                                    found[r] = vr["v"]
-                            running += vr["n"]
+                        small.append((bcond, cum, inside))
                     else:
                         nxt.append((bcond, row["lo"], row["hi"], cum, inside))
                 cum += row["n"]
+        if small:
+            key = F.lit(None).cast("int")
+            for i, (bcond, _, _) in reversed(list(enumerate(small))):
+                key = F.when(bcond, F.lit(i)).otherwise(key)
+            rows = (
+                values.select(key.alias("k"), v.alias("v")).where(F.col("k").isNotNull())
+                .groupBy("k", "v").agg(F.count(F.lit(1)).alias("n")).collect()
+            )
+            by_key: dict[int, list] = {}
+            for row in rows:
+                by_key.setdefault(row["k"], []).append((row["v"], row["n"]))
+            for i, (_, cum, inside) in enumerate(small):
+                running = cum
+                for value, n in sorted(by_key.get(i, [])):
+                    for r in inside:
+                        if running <= r < running + n:
+                            found[r] = value
+                    running += n
         pending = nxt
     return found
 
 
-def exact_percentiles(df: DataFrame, col: str, qs, bins: int = 4096, gather_limit: int = 50000) -> list[float | None]:
+def exact_percentiles(df: DataFrame, col: str, qs, bins: int = 4096, gather_limit: int = 50000,
+                      with_count: bool = False):
     """Percentiles `qs` (fractions) of the non-null values of `col`, NumPy's
-    linear interpolation at position q*(n-1).  None for an empty column."""
+    linear interpolation at position q*(n-1).  None for an empty column.
+    With `with_count`, returns (percentiles, number of values)."""
     values = df.select(F.col(col).cast("double").alias(col)).where(F.col(col).isNotNull() & ~F.isnan(col))
     stats = values.agg(F.count(F.lit(1)).alias("n"), F.min(col).alias("lo"), F.max(col).alias("hi")).first()
     n = stats["n"]
     if n == 0:
-        return [None for _ in qs]
+        empty = [None for _ in qs]
+        return (empty, 0) if with_count else empty
     plan = []
     ranks = set()
     for q in qs:
@@ -91,4 +113,5 @@ def exact_percentiles(df: DataFrame, col: str, qs, bins: int = 4096, gather_limi
         plan.append((k, k1, pos - k))
         ranks.update((k, k1))
     at = select_ranks(values, col, sorted(ranks), stats["lo"], stats["hi"], bins, gather_limit)
-    return [lerp_value(at[k], at[k1], g) for k, k1, g in plan]
+    out = [lerp_value(at[k], at[k1], g) for k, k1, g in plan]
+    return (out, n) if with_count else out
