@@ -41,7 +41,10 @@ def split_metric_name(name: Column) -> tuple[Column, Column]:
 def latest_per_metric(metric_log: DataFrame) -> DataFrame:
     """One row per (version, step, metric): the latest logging, NULL values
     kept.  Ties on logged_at are settled by the value so reruns agree."""
-    g = metric_log.groupBy("version", "step", "metric").agg(
+    # One hash partitioning by run version serves this aggregate and every
+    # later per-run aggregate, window and join; a run's log is at most a few
+    # scalars per training step, so a run fits one task.
+    g = metric_log.repartition("version").groupBy("version", "step", "metric").agg(
         F.max_by(F.struct("value", "logged_at"), F.struct("logged_at", "value")).alias("w")
     )
     return g.select("version", "step", "metric", F.col("w.value").alias("value"), F.col("w.logged_at").alias("logged_at"))
