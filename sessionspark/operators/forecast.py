@@ -54,6 +54,19 @@ class QuantileModel:
         return per.unionByName(glob)
 
 
+def load_quantile_model(table: DataFrame) -> QuantileModel:
+    """A model from its long table (symbol, q, value, n_train), as written by
+    `QuantileModel.table`.  Only the nine global rows reach the driver."""
+    per = table.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("q", "value"))), lambda e: e["value"]).alias("model_pred"),
+        F.max("n_train").alias("n_train"),
+    )
+    glob = sorted((r["q"], r["value"], r["n_train"]) for r in table.where(F.col("symbol").isNull()).collect())
+    quantiles = tuple(q for q, _, _ in glob)
+    n_global = int(glob[0][2]) if glob else 0
+    return QuantileModel(quantiles, per, [v for _, v, _ in glob], n_global)
+
+
 def fit_quantile_model(samples: DataFrame, quantiles=QUANTILES, split: str = "train") -> QuantileModel:
     """Fit the empirical forecaster on the samples of `split`."""
     train = samples.where(F.col("split") == split).select("symbol", "target").where(F.col("target").isNotNull())
@@ -200,6 +213,7 @@ def forecast_detail(forecasts: DataFrame) -> DataFrame:
         safe_div(F.lit(100.0) * (F.array_min("_prices") - last), last).alias("min_change_pct"),
         safe_div(F.lit(100.0) * (median_value - last), last).alias("median_change_pct"),
         err.alias("err_pct"),
+        F.col("_prices").alias("prices"),
     )
 
 
@@ -228,6 +242,31 @@ def skipped_for_length(forecasts: DataFrame, input_len: int = 273) -> DataFrame:
     return forecasts.agg(F.count_if(F.size("x") != input_len).alias("n_skipped"))
 
 
+def forecast_labels(details: DataFrame, ranked: DataFrame, quantiles=QUANTILES) -> DataFrame:
+    """Display texts of every forecast detail row.
+
+    `details` comes from `forecast_detail` with the raw price forecasts in
+    `prices`; `ranked` holds symbol, date, performance.  The option label
+    text is the one the forecast page shows (its wording kept as is).
+    """
+    names = F.array(*[F.lit(f"P{int(q * 100)}") for q in quantiles])
+    joined = details.join(ranked.select("symbol", "date", "performance"), ["symbol", "date"], "left")
+    return joined.select(
+        "symbol",
+        "date",
+        F.format_string("%s on %s (P10 chnage: %.2f%%)", F.col("symbol"), F.date_format("date", "yyyy-MM-dd"),
+                        F.col("performance") * 100).alias("label"),
+        F.format_string("$%.2f", F.col("last")).alias("last_text"),
+        F.format_string("$%.2f", F.col("p50")).alias("median_text"),
+        F.format_string("$%.2f - $%.2f", F.col("p10"), F.col("p90")).alias("interval_text"),
+        F.format_string("%.2f%%", F.col("min_change_pct")).alias("min_change_text"),
+        F.format_string("%.2f%%", F.col("median_change_pct")).alias("median_change_text"),
+        names.alias("quantile_names"),
+        F.transform("prices", lambda p: F.format_string("$%.2f", p)).alias("price_texts"),
+        F.transform("err_pct", lambda e: F.format_string("%.1f%%", e)).alias("error_texts"),
+    )
+
+
 def overlay_series(matched: DataFrame, grid_n: int = 390, input_len: int = 273, target_pos: int = 292,
                    quantiles=QUANTILES) -> DataFrame:
     """Long chart rows (request_id, series, pos, value) for matched look-ups:

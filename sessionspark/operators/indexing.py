@@ -80,6 +80,15 @@ def normalise_symbol(symbol: Column) -> Column:
     return F.upper(F.trim(symbol))
 
 
+def require_all_found(answers: DataFrame) -> DataFrame:
+    """Strict mode of a look-up: fail, naming how many, when any request
+    found no sample (the lenient mode keeps those rows with NULLs)."""
+    missing = answers.where(F.col("idx").isNull()).count()
+    if missing:
+        raise LookupError(f"{missing} look-up request(s) match no sample")
+    return answers
+
+
 def request_lookup(requests: DataFrame, indexed: DataFrame) -> DataFrame:
     """Answer each look-up request with a sample's idx, symbol and target.
 

@@ -103,7 +103,14 @@ def ood_weight(spark: SparkSession, data_dir: str, threshold: float = 36.0) -> D
 
 def forecast_detail(spark: SparkSession, data_dir: str, split: str = "val") -> DataFrame:
     """Per validation sample: forecast prices, interval and percent errors."""
-    return FC.forecast_detail(_val_forecasts(spark, data_dir, split, raw=True))
+    return FC.forecast_detail(_val_forecasts(spark, data_dir, split, raw=True)).drop("prices")
+
+
+def forecast_labels(spark: SparkSession, data_dir: str, split: str = "val") -> DataFrame:
+    """Display texts of every validation forecast: option label with its
+    performance, last price, median, interval, changes and per-quantile texts."""
+    f = _val_forecasts(spark, data_dir, split, raw=True)
+    return FC.forecast_labels(FC.forecast_detail(f), FC.performance(f))
 
 def forecast_ranking(spark: SparkSession, data_dir: str, split: str = "val", top: int = 15) -> DataFrame:
     """The 15 validation samples with the best forecast performance."""

@@ -55,3 +55,33 @@ def test_forward_fill_edges(spark):
     )
     got = [r[0] for r in df.select(forward_fill(F.col("v"), F.col("lead"))).collect()]
     assert got == [[9.0, 1.0, 1.0, 1.0, 4.0, 4.0], [None, None], []]
+
+
+def test_model_table_round_trip(spark, data_root, tmp_path):
+    from sessionspark.operators import forecast as FC
+
+    d = os.path.join(data_root, "sf0.001")
+    samples = FJ._samples(spark, d)
+    model = FC.fit_quantile_model(samples)
+    path = str(tmp_path / "model")
+    model.table().write.parquet(path)
+    loaded = FC.load_quantile_model(spark.read.parquet(path))
+    a = {(r["symbol"], r["date"]): r["pred"] for r in FC.with_forecast(samples, model).collect()}
+    b = {(r["symbol"], r["date"]): r["pred"] for r in FC.with_forecast(samples, loaded).collect()}
+    assert a == b and loaded.n_global == model.n_global
+
+
+def test_labels_and_strict_lookup(spark, data_root):
+    import pytest as _pytest
+    from sessionspark.operators import indexing as IX
+
+    d = os.path.join(data_root, "sf0.01")
+    labels = FJ.forecast_labels(spark, d).collect()
+    detail = FJ.forecast_detail(spark, d).count()
+    assert len(labels) == detail > 0
+    r = labels[0]
+    assert r["label"].startswith(f"{r['symbol']} on {r['date']:%Y-%m-%d} (P10 chnage: ")
+    assert r["quantile_names"][0] == "P10" and len(r["price_texts"]) == 9
+    answers = FJ.request_lookup(spark, d)
+    with _pytest.raises(LookupError):
+        IX.require_all_found(answers)
