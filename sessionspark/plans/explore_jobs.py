@@ -96,15 +96,19 @@ def feature_exploration(spark: SparkSession, data_dir: str, split: str = "train"
     numbers: correlations, box-plot statistics, histogram counts, null
     counts, PCA explained variance and cluster sizes.  With `out_dir`, every
     full output (per-sample scores, clusters, pairs, density curve, null
-    cells) is also written there as Parquet, one folder per output.
+    cells) is also appended there as Parquet, one folder per output and a
+    run_id folder per run.
     """
     features = _stored_features(spark, data_dir, split)
     index = IX.sample_index(features.select("split", "symbol", "date"))
     full = X.exploration_report(spark, features, index)
     report, model, clusters = full.tables, full.pca, full.clusters
     if out_dir is not None:
+        from sessionspark.plans.writers import new_run_id, write_report
+
+        run_id = new_run_id()
         for name, df in report.items():
-            df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
+            write_report(df, os.path.join(out_dir, name), run_id)
     corr = report["feature_corr"].select(
         F.lit("feature_corr").alias("report"), F.concat_ws("/", "f1", "f2").alias("key"), F.col("r").alias("value")
     )

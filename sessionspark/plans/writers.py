@@ -6,12 +6,14 @@ and are upserted: only the partitions a run touches are replaced.  The
 bucket stands in for the raw symbol in the folder names because symbol text
 is kept exactly as delivered (case, blanks), which a folder name cannot
 always carry.  Samples and their float32 export are partitioned by split,
-the long metric table by run version.
+the long metric table by run version.  One-shot reports (quarantine,
+counts, model, losses) are appended under a run_id folder of their own.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +33,25 @@ def _overwrite_by(df: DataFrame, path: str, cols: list[str]) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
 
 
+def write_report(df: DataFrame, path: str, run_id: str) -> DataFrame:
+    """Append a one-shot report under `path`/run_id=<run_id> and return it.
+
+    Every run writes a folder of its own, so earlier runs' reports stay
+    untouched and a rerun never replaces files it did not write.
+    """
+    df.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(path)
+    return df.sparkSession.read.parquet(path).where(F.col("run_id") == run_id).drop("run_id")
+
+
+def new_run_id() -> str:
+    return uuid.uuid4().hex
+
+
 def write_bar_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Upsert the clean bars into `out_dir`/bars and write the quarantine
     to `out_dir`/quarantine; returns the stored clean bar table."""
     price_bars, bar_files = read_table(spark, data_dir, "price_bars"), read_table(spark, data_dir, "bar_files")
-    B.quarantine(price_bars, bar_files).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    write_report(B.quarantine(price_bars, bar_files), os.path.join(out_dir, "quarantine"), new_run_id())
     SB.merge_bars(spark, B.delivered_bars(price_bars, bar_files), os.path.join(out_dir, "bars"))
     return SB.read_clean_bars(spark, os.path.join(out_dir, "bars"))
 
@@ -45,7 +61,7 @@ def write_session_clean(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
     `out_dir`/sessions; writes the session counts to `out_dir`/session_counts
     and returns the stored session table."""
     price_bars, bar_files = read_table(spark, data_dir, "price_bars"), read_table(spark, data_dir, "bar_files")
-    S.session_counts(price_bars, bar_files).write.mode("overwrite").parquet(os.path.join(out_dir, "session_counts"))
+    write_report(S.session_counts(price_bars, bar_files), os.path.join(out_dir, "session_counts"), new_run_id())
     touched = SB.merge_bars(spark, B.delivered_bars(price_bars, bar_files), os.path.join(out_dir, "bars"))
     if touched.take(1):
         SB.rebuild_sessions(spark, touched, os.path.join(out_dir, "bars"), os.path.join(out_dir, "sessions"))
@@ -59,8 +75,9 @@ def write_session_samples(spark: SparkSession, data_dir: str, out_dir: str) -> D
     samples = SM.build_samples(arrays)
     _overwrite_by(samples, os.path.join(out_dir, "samples"), ["split"])
     stored = spark.read.parquet(os.path.join(out_dir, "samples"))
-    SM.dropped_for_null_input(arrays).write.mode("overwrite").parquet(os.path.join(out_dir, "dropped"))
-    SM.split_summary(stored).write.mode("overwrite").parquet(os.path.join(out_dir, "split_summary"))
+    run_id = new_run_id()
+    write_report(SM.dropped_for_null_input(arrays), os.path.join(out_dir, "dropped"), run_id)
+    write_report(SM.split_summary(stored), os.path.join(out_dir, "split_summary"), run_id)
     return stored.select("symbol", "date", "split", "x", "target")
 
 
@@ -84,12 +101,13 @@ def write_train_validate(spark: SparkSession, data_dir: str, out_dir: str) -> di
 
     samples = materialize(SM.build_samples(session_arrays(spark, data_dir)))
     model = FC.fit_quantile_model(samples)
-    model.table().write.mode("overwrite").parquet(os.path.join(out_dir, "model"))
+    run_id = new_run_id()
+    out = {"model": write_report(model.table(), os.path.join(out_dir, "model"), run_id)}
     val = FC.per_sample_loss(FC.with_forecast(samples.where(F.col("split") == "val"), model))
-    val.select("symbol", "date", "target", "loss").write.mode("overwrite").parquet(os.path.join(out_dir, "val_losses"))
+    out["val_losses"] = write_report(val.select("symbol", "date", "target", "loss"), os.path.join(out_dir, "val_losses"), run_id)
     idx = IX.sample_index(samples).where(F.col("split") == "val").select("symbol", "date", "idx")
     indexed = val.join(idx, ["symbol", "date"])
     batches = FC.batch_losses(indexed.withColumn("batch_id", F.floor(F.col("idx") / 50000).cast("bigint")))
-    batches.write.mode("overwrite").parquet(os.path.join(out_dir, "epoch"))
-    FC.worst_sample(indexed).write.mode("overwrite").parquet(os.path.join(out_dir, "worst"))
-    return {name: spark.read.parquet(os.path.join(out_dir, name)) for name in ("model", "val_losses", "epoch", "worst")}
+    out["epoch"] = write_report(batches, os.path.join(out_dir, "epoch"), run_id)
+    out["worst"] = write_report(FC.worst_sample(indexed), os.path.join(out_dir, "worst"), run_id)
+    return out

@@ -172,15 +172,15 @@ def stream_session_close(spark: SparkSession, data_dir: str, store_dir: str,
 
 
 def _committed_as_of(spark: SparkSession, store_dir: str) -> str | None:
+    """The latest as-of time committed (the marker log only grows)."""
     marker = read_store(spark, os.path.join(store_dir, "as_of"), T.StructType([T.StructField("as_of", T.StringType())]))
     if marker is None:
         return None
-    row = marker.first()
-    return None if row is None else row["as_of"]
+    return marker.agg(F.max("as_of")).first()[0]
 
 
 def _commit_as_of(spark: SparkSession, store_dir: str, as_of: str) -> None:
-    spark.createDataFrame([(as_of,)], "as_of string").coalesce(1).write.mode("overwrite").parquet(
+    spark.createDataFrame([(as_of,)], "as_of string").coalesce(1).write.mode("append").parquet(
         os.path.join(store_dir, "as_of")
     )
 

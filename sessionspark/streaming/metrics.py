@@ -1,7 +1,7 @@
 """Streaming run decisions over the metric log: early stop and publish gate.
 
-Each micro-batch appends its raw rows to a raw log folder of its own batch
-(rewritten whole on a replay, so replays add nothing twice), then
+Each micro-batch appends its raw rows to a raw log (a replayed batch adds
+exact repeats, which the latest-logging rule resolves like any repeat), then
 recomputes the decision of every run version the batch touched from all of
 that version's raw rows, and replaces those versions' partitions in the
 result store.  Decisions therefore follow step order whatever the arrival
@@ -34,7 +34,9 @@ def _decide(name: str, decide: Callable[[DataFrame], DataFrame], result_schema:
 
         def batch_fn(batch: DataFrame, batch_id: int) -> None:
             s = batch.sparkSession
-            batch.write.mode("overwrite").parquet(os.path.join(raw_dir, f"batch_id={batch_id}"))
+            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(
+                "batch_id"
+            ).parquet(raw_dir)
             touched = batch.select("version").distinct().checkpoint(eager=True)
             raw = read_store(s, raw_dir, RAW_STORE).drop("batch_id").join(touched, "version", "left_semi")
             result = decide(raw)
