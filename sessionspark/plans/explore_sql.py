@@ -1,8 +1,8 @@
 """DuckDB statements of what the exploration jobs return, over the input
 tables.  They rebuild the feature matrix from the sample statements of
-`reference_sql` and restate each statistic with ordinary aggregates."""
+`session_sql` and restate each statistic with ordinary aggregates."""
 
-from sessionspark.plans.reference_sql import SAMPLE_PARTS_CTE
+from sessionspark.plans.session_sql import SAMPLE_PARTS_CTE
 
 FEATURES_CTE = f"""{SAMPLE_PARTS_CTE},
 qv AS (

@@ -1,11 +1,11 @@
 """Independent SQL statements of what the forecast jobs return.
 
 DuckDB queries over the input tables; they build on the sample statements of
-`reference_sql` and restate the model, losses and reports with ordinary
+`session_sql` and restate the model, losses and reports with ordinary
 aggregates, joins and window functions.
 """
 
-from sessionspark.plans.reference_sql import DELIVERED_BARS_CTE, SAMPLE_PARTS_CTE
+from sessionspark.plans.session_sql import DELIVERED_BARS_CTE, SAMPLE_PARTS_CTE
 
 # Samples (quantised x), their split, target, last input close and index.
 SAMPLES_CTE = f"""{SAMPLE_PARTS_CTE},

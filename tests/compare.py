@@ -47,7 +47,7 @@ def assert_same(spark_df, con, sql, places=6, columns=None):
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     missing = [c for c in columns if c not in names]
-    assert not missing, f"reference lacks {missing}"
+    assert not missing, f"SQL result lacks {missing}"
     want = rows_of([dict(zip(names, row)) for row in cur.fetchall()], columns, places)
     assert len(got) == len(want), f"row counts differ: {len(got)} vs {len(want)}"
     for g, w in zip(got, want):

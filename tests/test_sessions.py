@@ -3,7 +3,7 @@
 import pytest
 
 from sessionspark.plans import bar_jobs as BJ
-from sessionspark.plans import reference_sql as R
+from sessionspark.plans import session_sql as R
 from sessionspark.plans import sample_jobs as SJ
 from tests.compare import assert_same, duck
 
