@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from sessionspark.config import SessionGrid
 from sessionspark.operators import bars as B
 from sessionspark.operators import sessions as S
+from sessionspark.session import materialize
 from sessionspark.sources.tables import PRICE_BARS, read_table, table_path
 from sessionspark.streaming.store import (
     LIVE,
@@ -98,7 +99,7 @@ def merge_bars(spark: SparkSession, delivered: DataFrame, bar_store: str) -> Dat
     order = F.struct("month", "file_id", "close_text")
     kept = rows.groupBy("symbol", "ts").agg(F.min_by(F.struct(*[c for c in new.columns]), order).alias("w"))
     upsert(kept.select("w.*"), bar_store, PARTS)
-    return touched.checkpoint(eager=True)
+    return materialize(touched)
 
 
 def rebuild_sessions(spark: SparkSession, touched: DataFrame, bar_store: str, session_store: str,

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sessionspark.operators import metrics as M
+from sessionspark.session import materialize
 from sessionspark.sources.tables import METRIC_LOG, table_path
 from sessionspark.streaming.store import LIVE, read_store, run_available, stream_source, upsert, with_tombstones
 
@@ -37,7 +38,7 @@ def _decide(name: str, decide: Callable[[DataFrame], DataFrame], result_schema:
             batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(
                 "batch_id"
             ).parquet(raw_dir)
-            touched = batch.select("version").distinct().checkpoint(eager=True)
+            touched = materialize(batch.select("version").distinct())
             raw = read_store(s, raw_dir, RAW_STORE).drop("batch_id").join(touched, "version", "left_semi")
             result = decide(raw)
             upsert(with_tombstones(result, touched, ["version"]), result_dir, ["version"])

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from sessionspark.session import materialize
+
 LIVE = "_live"
 N_SYMBOL_BUCKETS = 64
 
@@ -58,7 +60,7 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 def upsert(merged: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Replace the partitions present in `merged` with its rows."""
-    staged = merged.checkpoint(eager=True)
+    staged = materialize(merged)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
