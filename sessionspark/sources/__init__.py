@@ -1,2 +1,2 @@
-"""Sources and sinks: table schemas and readers, the downloaded-file catalogue,
-the symbol universe and the writers of clean tables."""
+"""Input schemas and readers: the Parquet tables, monthly bar CSV files and
+per-version metric CSV folders."""
