@@ -100,8 +100,7 @@ def feature_boxplot(features: DataFrame, names=FEATURES) -> DataFrame:
     quartiles = []
     for name in names:
         vals = features.select(F.col(name).cast("double").alias("v"))
-        n = vals.where(F.col("v").isNotNull() & ~F.isnan("v")).count()
-        q1, med, q3 = exact_percentiles(vals, "v", (0.25, 0.5, 0.75))
+        (q1, med, q3), n = exact_percentiles(vals, "v", (0.25, 0.5, 0.75), with_count=True)
         quartiles.append(Quartiles(name, n, q1, med, q3))
     return _fence_stats(features, quartiles)
 
