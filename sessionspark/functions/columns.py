@@ -46,8 +46,13 @@ def minute_of_day(ts: Column) -> Column:
 
 
 def on_whole_minute(ts: Column) -> Column:
-    """True when `ts` has no seconds or fraction of a second."""
-    return F.date_trunc("minute", ts).cast("timestamp_ntz") == ts
+    """True when `ts` has no seconds or fraction of a second.
+
+    Counted in microseconds since midnight of the same date, so a timestamp
+    without zone never passes through the session time zone.
+    """
+    since_midnight = F.timestamp_diff("MICROSECOND", F.to_date(ts).cast("timestamp_ntz"), ts)
+    return F.pmod(since_midnight, F.lit(60_000_000)) == 0
 
 
 def day_start(date: Column) -> Column:
