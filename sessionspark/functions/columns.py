@@ -48,11 +48,10 @@ def minute_of_day(ts: Column) -> Column:
 def on_whole_minute(ts: Column) -> Column:
     """True when `ts` has no seconds or fraction of a second.
 
-    Counted in microseconds since midnight of the same date, so a timestamp
-    without zone never passes through the session time zone.
+    The seconds field (with its fraction) is read from the timestamp
+    without zone directly, so the session time zone never enters.
     """
-    since_midnight = F.timestamp_diff("MICROSECOND", F.to_date(ts).cast("timestamp_ntz"), ts)
-    return F.pmod(since_midnight, F.lit(60_000_000)) == 0
+    return F.date_part(F.lit("SECOND"), ts) == 0
 
 
 def day_start(date: Column) -> Column:
