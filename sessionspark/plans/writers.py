@@ -17,6 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sessionspark.operators import bars as B
 from sessionspark.operators import forecast as FC
@@ -40,7 +41,9 @@ def write_report(df: DataFrame, path: str, run_id: str) -> DataFrame:
     untouched and a rerun never replaces files it did not write.
     """
     df.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(path)
-    return df.sparkSession.read.parquet(path).where(F.col("run_id") == run_id).drop("run_id")
+    schema = T.StructType(list(df.schema.fields) + [T.StructField("run_id", T.StringType())])
+    stored = df.sparkSession.read.schema(schema).parquet(path)
+    return stored.where(F.col("run_id") == run_id).drop("run_id")
 
 
 def new_run_id() -> str:

@@ -94,3 +94,18 @@ def test_histogram_single_value(spark):
 def test_density_needs_two_values(spark):
     df = spark.createDataFrame([(2.0,)], "target double")
     assert X.target_density(df).count() == 0
+
+
+def test_exploration_report_writes_every_output(spark, sf001, tmp_path):
+    out = str(tmp_path / "report")
+    summary = EJ.feature_exploration(spark, sf001, out_dir=out).collect()
+    reports = {r["report"] for r in summary}
+    assert {"feature_corr", "feature_boxplot", "target_histogram", "null_profile",
+            "pca_explained_variance", "kmeans_cluster_size", "kmeans_cost"} <= reports
+    assert sum(1 for r in summary if r["report"] == "feature_corr") == 16
+    sizes = [r["value"] for r in summary if r["report"] == "kmeans_cluster_size"]
+    n_train = EJ._features(spark, sf001, "train").count()
+    assert sum(sizes) == n_train and sizes == sorted(sizes, reverse=True)
+    for name in ("pca_scores", "kmeans_clusters", "pca_cluster_map", "target_density", "feature_target_pairs"):
+        assert spark.read.parquet(os.path.join(out, name)).count() > 0
+    assert spark.read.parquet(os.path.join(out, "pca_cluster_map")).count() == n_train
