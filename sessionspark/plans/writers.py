@@ -30,8 +30,12 @@ from sessionspark.sources.tables import read_table
 from sessionspark.streaming import bars as SB
 
 
-def _overwrite_by(df: DataFrame, path: str, cols: list[str]) -> None:
+def _overwrite_by(df: DataFrame, path: str, cols: list[str]) -> DataFrame:
+    """Replace the partitions of `path` that `df` holds; returns the stored
+    table read back with `df`'s own schema (partition columns keep their
+    types, and an empty table reads back empty)."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_report(df: DataFrame, path: str, run_id: str) -> DataFrame:
@@ -76,8 +80,7 @@ def write_session_samples(spark: SparkSession, data_dir: str, out_dir: str) -> D
     input close and the split summary; returns the stored samples."""
     arrays = materialize(session_arrays(spark, data_dir))
     samples = SM.build_samples(arrays)
-    _overwrite_by(samples, os.path.join(out_dir, "samples"), ["split"])
-    stored = spark.read.parquet(os.path.join(out_dir, "samples"))
+    stored = _overwrite_by(samples, os.path.join(out_dir, "samples"), ["split"])
     run_id = new_run_id()
     write_report(SM.dropped_for_null_input(arrays), os.path.join(out_dir, "dropped"), run_id)
     write_report(SM.split_summary(stored), os.path.join(out_dir, "split_summary"), run_id)
@@ -87,14 +90,13 @@ def write_session_samples(spark: SparkSession, data_dir: str, out_dir: str) -> D
 def write_float32_export(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the single-precision samples by split; returns them."""
     samples = SM.float32_samples(SM.build_samples(session_arrays(spark, data_dir)))
-    _overwrite_by(samples, out_dir, ["split"])
-    return spark.read.parquet(out_dir).select("symbol", "date", "split", "x", "target")
+    return _overwrite_by(samples, out_dir, ["split"]).select("symbol", "date", "split", "x", "target")
 
 
 def write_metric_log(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the long metric table by version; returns it."""
-    _overwrite_by(metric_log_ingest(spark, data_dir), out_dir, ["version"])
-    return spark.read.parquet(out_dir).select("version", "step", "title", "series", "value", "logged_at")
+    stored = _overwrite_by(metric_log_ingest(spark, data_dir), out_dir, ["version"])
+    return stored.select("version", "step", "title", "series", "value", "logged_at")
 
 
 def write_train_validate(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
