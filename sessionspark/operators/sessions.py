@@ -43,6 +43,8 @@ def grid_position(ts: F.Column, grid: SessionGrid) -> F.Column:
         & (offset <= grid.last_minute - grid.open_minute)
         & (F.pmod(offset, F.lit(grid.unit_minutes)) == 0)
     )
+    if grid.unit_minutes == 1:
+        return F.when(on_grid, offset)
     return F.when(on_grid, (offset / grid.unit_minutes).cast("int"))
 
 
