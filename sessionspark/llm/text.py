@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionspark.session import work_dir
+
 #: A word is a run of anything but the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
@@ -36,3 +38,13 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda a, x: a + x)
+
+
+def stage(df: DataFrame, job: str) -> DataFrame:
+    """Write `df` as a table in the shared checkpoint folder and go on from there.
+
+    For results too long for a checkpoint of rows; the folder's owner clears it.
+    """
+    path = work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
