@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionspark.llm.text import WORD, read
+from sessionspark.llm.text import WORD, bind, read
 
 WIDTH = 3
 
@@ -61,8 +61,9 @@ def drop_repeated_lines(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     gone = repeated_lines(docs, width).select(F.col("doc_id").alias("_id"), F.col("_text").alias("_hash"), "gone")
     lines = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
+    rest = bind(lines, lambda ls: F.array_join(F.transform(kept, lambda i: F.get(ls, i)), "\n"))
     joined = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
-    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
+    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(rest)
     return joined.select(
         *[text.alias("text") if c == "text" else F.col(c) for c in docs.columns],
         F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"),

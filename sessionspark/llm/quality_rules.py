@@ -128,8 +128,13 @@ def judge(docs: DataFrame, base: tuple[Rule, ...] = BASE_RULES, rules: tuple[Rul
 
 
 def keep_prose(docs: DataFrame) -> DataFrame:
-    """The rows of `docs` that pass every rule, with the columns of `docs`."""
-    return judge(docs).filter("kept").select(*docs.columns)
+    """The rows of `docs` that pass every rule, with the columns of `docs`.
+
+    An empty array explodes to no row.  A filter would be moved below the measures and
+    work out each of them anew, within loops even per word.
+    """
+    rows = judge(docs.select("text", F.struct("*").alias("_row")))
+    return rows.select("_row", F.explode(F.when(F.col("kept"), F.array(F.lit(True))))).select("_row.*")
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
