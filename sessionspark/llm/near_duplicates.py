@@ -144,7 +144,7 @@ def similar_classes(docs: DataFrame, classes: DataFrame, width: int, threshold:
     # Rows that repeat a doc_id bring the same set again, or another that the class check below leaves out.
     full = stage(texts.mapInPandas(sets, "id long, shingles array<long>").dropDuplicates(["id"]), "near-duplicate-sets")
     short = classes.join(wanted, "id", "left_semi").select("id", F.col("n_shingles").alias("n"), "sketch")
-    short = materialize(short)
+    short = stage(short, "near-duplicate-sketches")
     side = lambda table, name: table.select(*[F.col(c).alias(f"{name}_{c}" if c != "id" else name) for c in table.columns])
 
     links = labels = None
@@ -160,7 +160,6 @@ def similar_classes(docs: DataFrame, classes: DataFrame, width: int, threshold:
             break
         turn = F.pmod(F.xxhash64("id", F.lit(leaders)), F.lit(leaders))
         chosen = members.groupBy("bucket", turn.alias("turn")).agg(F.min(F.struct("id", "label")).alias("lead")).select("bucket", F.col("lead.id").alias("lead"), F.col("lead.label").alias("lead_label"))
-        chosen = materialize(chosen)
         pairs = members.join(chosen, "bucket").filter("label != lead_label").select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")).distinct()
         differing = F.aggregate(F.zip_with("a_sketch", "b_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
         sized = F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * whole
@@ -171,7 +170,7 @@ def similar_classes(docs: DataFrame, classes: DataFrame, width: int, threshold:
         links = materialize(found if links is None else links.union(found))
         labels = connected(links)
         members = members.drop("label").join(chosen.select("bucket", F.col("lead").alias("id")), ["bucket", "id"], "left_anti")
-        leaders *= 4
+        leaders *= 16
     return labels if labels is not None else classes.select("id", F.col("id").alias("label")).limit(0)
 
 
