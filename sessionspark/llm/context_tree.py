@@ -101,9 +101,10 @@ def _tallied(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows, texts in slices(frames):
         learn = rows["learn"].to_numpy(bool)
         for keys, starts in (gram_keys(texts), word_keys(texts)):
-            weights = np.repeat(learn, np.diff(np.append(starts, len(keys)))).astype(np.int64)
-            found, at = np.unique(keys, return_inverse=True)
-            tally.add(found, np.bincount(at, weights, len(found)).astype(np.int64))
+            counted = np.repeat(learn, np.diff(np.append(starts, len(keys))))
+            tally.add(*np.unique(keys[counted], return_counts=True))
+            others = np.unique(keys[~counted])
+            tally.add(others, np.zeros(len(others), np.int64))
         if tally.waiting > 2_000_000:
             keys, counts = tally.compact()
             if len(keys) > 1_500_000:
