@@ -147,17 +147,15 @@ def similar_classes(docs: DataFrame, classes: DataFrame, width: int, threshold:
     short = stage(short, "near-duplicate-sketches")
     side = lambda table, name: table.select(*[F.col(c).alias(f"{name}_{c}" if c != "id" else name) for c in table.columns])
 
-    links = labels = None
+    links = labels = classes.select("id", F.col("id").alias("label")).limit(0)
+    links = links.toDF("a", "b")
+    members = members.withColumn("label", F.col("id"))
     leaders = 1
     while True:
-        if labels is not None:
-            members = members.join(labels, "id", "left").select("id", "bucket", F.coalesce("label", "id").alias("label"))
-        else:
-            members = members.withColumn("label", F.col("id"))
         split = members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high").select("bucket")
         members = materialize(members.join(split, "bucket"))
         if members.isEmpty():
-            break
+            return labels
         turn = F.pmod(F.xxhash64("id", F.lit(leaders)), F.lit(leaders))
         chosen = members.groupBy("bucket", turn.alias("turn")).agg(F.min(F.struct("id", "label")).alias("lead")).select("bucket", F.col("lead.id").alias("lead"), F.col("lead.label").alias("lead_label"))
         pairs = members.join(chosen, "bucket").filter("label != lead_label").select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")).distinct()
@@ -166,12 +164,13 @@ def similar_classes(docs: DataFrame, classes: DataFrame, width: int, threshold:
         likely = pairs.join(side(short, "a"), "a").join(side(short, "b"), "b").filter(sized & (differing <= signer.most_bits(threshold))).select("a", "b")
         common = F.size(F.array_intersect("a_shingles", "b_shingles"))
         alike = common * 100 >= (F.size("a_shingles") + F.size("b_shingles") - common) * whole
-        found = likely.join(side(full, "a"), "a").join(side(full, "b"), "b").filter(alike).select("a", "b")
-        links = materialize(found if links is None else links.union(found))
-        labels = connected(links)
-        members = members.drop("label").join(chosen.select("bucket", F.col("lead").alias("id")), ["bucket", "id"], "left_anti")
-        leaders *= 16
-    return labels if labels is not None else classes.select("id", F.col("id").alias("label")).limit(0)
+        found = materialize(likely.join(side(full, "a"), "a").join(side(full, "b"), "b").filter(alike).select("a", "b"))
+        members = members.join(chosen.select("bucket", F.col("lead").alias("id")), ["bucket", "id"], "left_anti")
+        if not found.isEmpty():
+            links = links.union(found)
+            labels = connected(links)
+            members = members.drop("label").join(labels, "id", "left").select("id", "bucket", F.coalesce("label", "id").alias("label"))
+        leaders *= 64
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
