@@ -170,7 +170,7 @@ def similar_classes(docs: DataFrame, classes: DataFrame, width: int, threshold:
             links = links.union(found)
             labels = connected(links)
             members = members.drop("label").join(labels, "id", "left").select("id", "bucket", F.coalesce("label", "id").alias("label"))
-        leaders *= 64
+        leaders *= 8
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
