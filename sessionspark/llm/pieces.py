@@ -24,6 +24,7 @@ from functools import lru_cache
 from itertools import groupby
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,9 @@ from sessionspark.llm.text import read, whole_text
 
 BLANK = "▁"
 #: Words and pairs of pieces a task remembers; the memory of two such turns is kept.
-REMEMBERED = 250_000
+REMEMBERED = 200_000
+#: Rows given back at a time.
+ROWS = 500
 NEVER = float("-inf")
 
 
@@ -183,7 +186,7 @@ def model_path(folder: str | None = None) -> str:
 
 def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     """`doc_id`, `ids` (array) and `decoded` of every text."""
-    return _encoded(docs, model_file, lambda ids, decoded: ([int(i) for i in ids.split(",") if i], decoded), "ids array<int>, decoded string")
+    return _encoded(docs, model_file, lambda ids, decoded: (np.array(ids.split(",") if ids else [], dtype="U5").astype(np.int32), decoded), "ids array<int>, decoded string")
 
 
 def _encoded(docs: DataFrame, model_file: str, give, schema: str) -> DataFrame:
@@ -193,10 +196,12 @@ def _encoded(docs: DataFrame, model_file: str, give, schema: str) -> DataFrame:
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = shared_encoder(table.value)
         for frame in frames:
-            rows = [give(ids, encoder.decode(ids)) for ids in map(encoder.encode, frame["text"])]
-            out = pd.DataFrame(rows, columns=names)
-            out.insert(0, "doc_id", frame["doc_id"].array)
-            yield out
+            for start in range(0, len(frame), ROWS):
+                part = frame.iloc[start : start + ROWS]
+                rows = [give(ids, encoder.decode(ids)) for ids in map(encoder.encode, part["text"])]
+                out = pd.DataFrame(rows, columns=names)
+                out.insert(0, "doc_id", part["doc_id"].array)
+                yield out
 
     return docs.select(F.col("doc_id").cast("string"), whole_text().alias("text")).mapInPandas(run, f"doc_id string, {schema}").withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
