@@ -275,9 +275,11 @@ def kmeans_clusters(features: DataFrame, names=FEATURES, k: int = 3, seeds=range
     Each start is Spark ML's distributed k-means (k-means|| initialisation,
     Lloyd iterations to a fixed point).  The start with the lowest training
     cost wins; clusters are then relabelled by size (largest is 0), ties by
-    the smaller first coordinate of the centre.
+    the smaller first coordinate of the centre.  A start that has not settled
+    after `max_iter` steps runs again with twice as many; a null feature is
+    an error.
     """
-    vec = VectorAssembler(inputCols=list(names), outputCol="_features", handleInvalid="skip")
+    vec = VectorAssembler(inputCols=list(names), outputCol="_features", handleInvalid="error")
     data = vec.transform(features.select("symbol", "date", *names)).select("symbol", "date", "_features").persist()
     try:
         best = None
@@ -285,6 +287,8 @@ def kmeans_clusters(features: DataFrame, names=FEATURES, k: int = 3, seeds=range
         for seed in seeds:
             km = KMeans(k=k, seed=int(seed), maxIter=max_iter, tol=0.0, featuresCol="_features", predictionCol="_c")
             model = km.fit(data)
+            while model.summary.numIter >= km.getMaxIter():  # not settled yet: allow twice the steps
+                model = km.setMaxIter(2 * km.getMaxIter()).fit(data)
             cost = float(model.summary.trainingCost)
             costs.append(cost)
             if best is None or cost < best[0]:

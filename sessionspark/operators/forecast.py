@@ -247,14 +247,14 @@ def forecast_labels(details: DataFrame, ranked: DataFrame, quantiles=QUANTILES)
 
     `details` comes from `forecast_detail` with the raw price forecasts in
     `prices`; `ranked` holds symbol, date, performance.  The option label
-    text is the one the forecast page shows (its wording kept as is).
+    text names the symbol, the date and the downside.
     """
     names = F.array(*[F.lit(f"P{int(q * 100)}") for q in quantiles])
     joined = details.join(ranked.select("symbol", "date", "performance"), ["symbol", "date"], "left")
     return joined.select(
         "symbol",
         "date",
-        F.format_string("%s on %s (P10 chnage: %.2f%%)", F.col("symbol"), F.date_format("date", "yyyy-MM-dd"),
+        F.format_string("%s on %s (downside %.2f%%)", F.col("symbol"), F.date_format("date", "yyyy-MM-dd"),
                         F.col("performance") * 100).alias("label"),
         F.format_string("$%.2f", F.col("last")).alias("last_text"),
         F.format_string("$%.2f", F.col("p50")).alias("median_text"),

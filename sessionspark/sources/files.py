@@ -42,7 +42,8 @@ def read_bar_csv(spark: SparkSession, paths: list[str] | str) -> DataFrame:
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(paths)
     )
-    path = F.col("_metadata.file_path")
+    # File paths come percent-encoded; a plus sign in them stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     return df.select(
         F.regexp_extract(path, CACHE_NAME, 1).alias("symbol"),
         F.col("timestamp").alias("ts"),

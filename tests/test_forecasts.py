@@ -80,7 +80,7 @@ def test_labels_and_strict_lookup(spark, data_root):
     detail = FJ.forecast_detail(spark, d).count()
     assert len(labels) == detail > 0
     r = labels[0]
-    assert r["label"].startswith(f"{r['symbol']} on {r['date']:%Y-%m-%d} (P10 chnage: ")
+    assert r["label"].startswith(f"{r['symbol']} on {r['date']:%Y-%m-%d} (downside ")
     assert r["quantile_names"][0] == "P10" and len(r["price_texts"]) == 9
     answers = FJ.request_lookup(spark, d)
     with _pytest.raises(LookupError):

@@ -44,3 +44,10 @@ def test_version_metrics(spark, tmp_path):
     assert sorted((r["metric"], r["value"]) for r in latest.collect()) == [("train_loss", 2.0), ("val_loss", 2.5)]
     assert FS.read_version_metrics(spark, str(tmp_path / "missing")).count() == 0
     assert FS.read_version_metrics(spark, str(tmp_path), version=0).count() == 3
+
+
+def test_symbol_with_a_blank_is_read_from_the_file_name(spark, tmp_path):
+    from sessionspark.sources.files import read_bar_csv
+
+    (tmp_path / "A B+C_1min_2024-01.csv").write_text("timestamp,open,high,low,close,volume\n2024-01-02 09:30:00,1,1,1,1,1\n")
+    assert [r["symbol"] for r in read_bar_csv(spark, str(tmp_path)).collect()] == ["A B+C"]
