@@ -141,7 +141,7 @@ def similar_classes(docs: DataFrame, classes: DataFrame, width: int, threshold:
             yield pd.DataFrame({"id": frame["id"], "shingles": [s.astype(np.int64) for s in shingle_sets(list(frame["text"]), width)]})
 
     texts = docs.select(F.col("doc_id").alias("id"), whole_text().alias("text")).join(wanted, "id", "left_semi")
-    # Rows that repeat a doc_id bring the same set again, or another that the class check below leaves out.
+    # Rows that repeat a doc_id count as one document, so one of their sets is enough.
     full = stage(texts.mapInPandas(sets, "id long, shingles array<long>").dropDuplicates(["id"]), "near-duplicate-sets")
     short = classes.join(wanted, "id", "left_semi").select("id", F.col("n_shingles").alias("n"), "sketch")
     short = stage(short, "near-duplicate-sketches")
