@@ -38,27 +38,18 @@ def split_metric_name(name: Column) -> tuple[Column, Column]:
     return title, series
 
 
-def latest_per_metric(metric_log: DataFrame) -> DataFrame:
-    """One row per (version, step, metric): the latest logging, NULL values
-    kept.  Ties on logged_at are settled by the value so reruns agree."""
-    # One hash partitioning by run version serves this aggregate and every
-    # later per-run aggregate, window and join; a run's log is at most a few
-    # scalars per training step, so a run fits one task.
-    g = metric_log.repartition("version").groupBy("version", "step", "metric").agg(
-        F.max_by(F.struct("value", "logged_at"), F.struct("logged_at", "value")).alias("w")
-    )
-    return g.select("version", "step", "metric", F.col("w.value").alias("value"), F.col("w.logged_at").alias("logged_at"))
-
-
 def metric_long(metric_log: DataFrame) -> DataFrame:
     """The long metric table: version, step, title, series, value, logged_at.
 
-    NULL values are dropped after the repeats are resolved; NaN and
-    infinities stay as values.
+    A row with a NULL value logged nothing and is dropped first; NaN and
+    infinities stay as values.  Of the rest, the latest logging per (version,
+    step, title, series) counts, so `x` and `x/x` are one series.  Ties on
+    logged_at are settled by the value so reruns agree.
     """
-    latest = latest_per_metric(metric_log).where(F.col("value").isNotNull())
     title, series = split_metric_name(F.col("metric"))
-    return latest.select("version", "step", title.alias("title"), series.alias("series"), "value", "logged_at")
+    logged = metric_log.where(F.col("value").isNotNull()).withColumns({"title": title, "series": series})
+    latest = logged.groupBy("version", "step", "title", "series").agg(F.max(F.struct("logged_at", "value")).alias("w"))
+    return latest.select("version", "step", "title", "series", "w.value", "w.logged_at")
 
 
 def _metric_name(title: Column, series: Column) -> Column:

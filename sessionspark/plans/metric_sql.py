@@ -3,19 +3,15 @@ metric_log table.  The publish gate is restated as a recursive CTE that walks
 each run's checks in step order."""
 
 METRIC_LONG_CTE = """
-latest AS (
-  SELECT version, step, metric, value, logged_at FROM (
-    SELECT *, row_number() OVER (PARTITION BY version, step, metric
-                                 ORDER BY logged_at DESC, value DESC NULLS LAST) AS rn
-    FROM metric_log
-  ) WHERE rn = 1
+named AS (
+  SELECT version, step, value, logged_at,
+         CASE WHEN position('/' IN metric) > 0 THEN split_part(metric, '/', 1) ELSE metric END AS title,
+         CASE WHEN position('/' IN metric) > 0 THEN substr(metric, position('/' IN metric) + 1) ELSE metric END AS series
+  FROM metric_log WHERE value IS NOT NULL
 ),
 long AS (
-  SELECT version, step,
-         CASE WHEN position('/' IN metric) > 0 THEN split_part(metric, '/', 1) ELSE metric END AS title,
-         CASE WHEN position('/' IN metric) > 0 THEN substr(metric, position('/' IN metric) + 1) ELSE metric END AS series,
-         metric, value, logged_at
-  FROM latest WHERE value IS NOT NULL
+  SELECT *, CASE WHEN title = series THEN title ELSE title || '/' || series END AS metric FROM named
+  QUALIFY row_number() OVER (PARTITION BY version, step, title, series ORDER BY logged_at DESC, value DESC) = 1
 ),
 curves AS (
   SELECT version, step,

@@ -41,6 +41,12 @@ def test_metric_name_split(spark):
     }
 
 
+def test_repeats_are_resolved_on_the_split_name(spark):
+    rows = [(1, 0, "x", 1.0, 1), (1, 0, "x/x", 2.0, 2), (1, 0, "x", None, 3), (1, 0, "y", None, 1)]
+    log = spark.createDataFrame(rows, "version bigint, step bigint, metric string, value double, logged_at int")
+    assert [tuple(r) for r in M.metric_long(log).collect()] == [(1, 0, "x", "x", 2.0, 2)]
+
+
 def test_publish_gate_small_improvement_keeps_best():
     steps = np.array([1001, 1002, 1003, 1500])
     losses = np.array([1.0, 0.97, 0.90, 0.99])
