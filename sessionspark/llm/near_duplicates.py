@@ -7,7 +7,7 @@ the population count of two sketches' XOR how alike they are, sharply so at high
 similarities.  What the sketches cannot rule out is compared on the full sets.
 
 No bucket is expanded into all its pairs.  In each round a few leaders per shared bucket
-are compared with its members and leave it; members that are already connected
+are compared with its members, sketch against sketch, and leave it; members that are already connected
 need no more comparisons, so a group of any number of near copies is settled by its
 first leader.  Rounds go on, with more leaders each, until every bucket holds a single
 component.  Components are labelled with their smallest doc_id.
@@ -31,7 +31,7 @@ from sessionspark.llm.text import read, stage, whole_text
 from sessionspark.session import materialize
 
 #: MinHash samples per band, and the chance that no band brings a pair at the threshold together.
-ROWS = 5
+ROWS = 8
 MISS = 1e-6
 SKETCH_BITS = 1024
 #: Standard deviations by which a sketch may fall short of the threshold and still be checked.
@@ -131,10 +131,11 @@ def connected(links: DataFrame) -> DataFrame:
 def similar_classes(docs: DataFrame, classes: DataFrame, width: int, threshold: float, signer: Signer) -> DataFrame:
     """`id` and `label` for every class that has a link; `classes` has id, n, bands and sketch."""
     whole = round(threshold * 100)
-    entries = classes.select("id", F.explode("bands").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select("bucket")
+    entries = classes.select("id", F.col("n_shingles").alias("n"), "sketch", F.explode("bands").alias("bucket"))
+    shared = entries.groupBy("bucket").agg(F.count("id").alias("crowd")).filter("crowd > 1")
     members = stage(entries.join(shared, "bucket"), "near-duplicate-buckets")
-    wanted = members.select("id").distinct()
+    # The original of many near copies meets each of them more often than they meet each other.
+    wanted = materialize(members.groupBy("id").agg(F.sum("crowd").alias("met")))
 
     def sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -143,13 +144,16 @@ def similar_classes(docs: DataFrame, classes: DataFrame, width: int, threshold:
     texts = docs.select(F.col("doc_id").alias("id"), whole_text().alias("text")).join(wanted, "id", "left_semi")
     # Rows that repeat a doc_id count as one document, so one of their sets is enough.
     full = stage(texts.mapInPandas(sets, "id long, shingles array<long>").dropDuplicates(["id"]), "near-duplicate-sets")
-    short = classes.join(wanted, "id", "left_semi").select("id", F.col("n_shingles").alias("n"), "sketch")
-    short = stage(short, "near-duplicate-sketches")
-    side = lambda table, name: table.select(*[F.col(c).alias(f"{name}_{c}" if c != "id" else name) for c in table.columns])
+    side = lambda name: full.select(F.col("id").alias(name), F.col("shingles").alias(f"{name}_shingles"))
+    differing = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("lead.sketch")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+    sized = F.least("n", "lead.n") * 100 >= F.greatest("n", "lead.n") * whole
+    likely = (F.col("label") != F.col("lead.label")) & sized & (differing <= signer.most_bits(threshold))
+    common = F.size(F.array_intersect("a_shingles", "b_shingles"))
+    alike = common * 100 >= (F.size("a_shingles") + F.size("b_shingles") - common) * whole
 
     links = labels = classes.select("id", F.col("id").alias("label")).limit(0)
     links = links.toDF("a", "b")
-    members = members.withColumn("label", F.col("id"))
+    members = members.drop("crowd").join(wanted, "id").withColumn("label", F.col("id"))
     leaders = 1
     while True:
         split = members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high").select("bucket")
@@ -157,19 +161,14 @@ def similar_classes(docs: DataFrame, classes: DataFrame, width: int, threshold:
         if members.isEmpty():
             return labels
         turn = F.pmod(F.xxhash64("id", F.lit(leaders)), F.lit(leaders))
-        chosen = members.groupBy("bucket", turn.alias("turn")).agg(F.min(F.struct("id", "label")).alias("lead")).select("bucket", F.col("lead.id").alias("lead"), F.col("lead.label").alias("lead_label"))
-        pairs = members.join(chosen, "bucket").filter("label != lead_label").select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")).distinct()
-        differing = F.aggregate(F.zip_with("a_sketch", "b_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
-        sized = F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * whole
-        likely = pairs.join(side(short, "a"), "a").join(side(short, "b"), "b").filter(sized & (differing <= signer.most_bits(threshold))).select("a", "b")
-        common = F.size(F.array_intersect("a_shingles", "b_shingles"))
-        alike = common * 100 >= (F.size("a_shingles") + F.size("b_shingles") - common) * whole
-        found = materialize(likely.join(side(full, "a"), "a").join(side(full, "b"), "b").filter(alike).select("a", "b"))
-        members = members.join(chosen.select("bucket", F.col("lead").alias("id")), ["bucket", "id"], "left_anti")
+        chosen = members.groupBy("bucket", turn.alias("turn")).agg(F.max(F.struct("met", "id", "label", "n", "sketch")).alias("lead")).drop("turn")
+        pairs = members.join(chosen, (members["bucket"] == chosen["bucket"]) & likely).select(F.least("id", "lead.id").alias("a"), F.greatest("id", "lead.id").alias("b")).distinct()
+        found = materialize(pairs.join(side("a"), "a").join(side("b"), "b").filter(alike).select("a", "b"))
+        members = members.join(chosen.select("bucket", "lead.id"), ["bucket", "id"], "left_anti")
         if not found.isEmpty():
             links = links.union(found)
             labels = connected(links)
-            members = members.drop("label").join(labels, "id", "left").select("id", "bucket", F.coalesce("label", "id").alias("label"))
+            members = members.drop("label").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
         leaders *= 8
 
 
