@@ -28,10 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionspark.llm.text import read, stage, whole_text
-from sessionspark.session import materialize
 
 #: MinHash samples per band, and the chance that no band brings a pair at the threshold together.
-ROWS = 8
+ROWS = 7
 MISS = 1e-6
 SKETCH_BITS = 1024
 #: Standard deviations by which a sketch may fall short of the threshold and still be checked.
@@ -116,13 +115,13 @@ def signatures(docs: DataFrame, width: int, signer: Signer) -> DataFrame:
 
 def connected(links: DataFrame) -> DataFrame:
     """`id` and `label`, the smallest id reachable, for every id in `links` (a, b)."""
-    edges = materialize(links.select("a", "b").union(links.select("b", "a")))
-    labels = materialize(edges.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.min("a")).alias("label")))
+    edges = stage(links.select("a", "b").union(links.select("b", "a")), "links")
+    labels = stage(edges.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.min("a")).alias("label")), "labels")
     while True:
         near = edges.join(labels, edges["b"] == labels["id"]).groupBy(F.col("a").alias("id")).agg(F.min("label").alias("near"))
         lower = labels.join(near, "id").select("id", "label", F.least("label", "near").alias("low"))
         jump = labels.select(F.col("id").alias("low"), F.col("label").alias("further"))
-        step = materialize(lower.join(jump, "low").select("id", F.least("low", "further").alias("label"), (F.least("low", "further") < F.col("label")).alias("moved")))
+        step = stage(lower.join(jump, "low").select("id", F.least("low", "further").alias("label"), (F.least("low", "further") < F.col("label")).alias("moved")), "labels")
         labels = step.select("id", "label")
         if step.filter("moved").isEmpty():
             return labels
@@ -131,11 +130,12 @@ def connected(links: DataFrame) -> DataFrame:
 def similar_classes(docs: DataFrame, classes: DataFrame, width: int, threshold: float, signer: Signer) -> DataFrame:
     """`id` and `label` for every class that has a link; `classes` has id, n, bands and sketch."""
     whole = round(threshold * 100)
-    entries = classes.select("id", F.col("n_shingles").alias("n"), "sketch", F.explode("bands").alias("bucket"))
+    entries = classes.select("id", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("id").alias("crowd")).filter("crowd > 1")
     members = stage(entries.join(shared, "bucket"), "near-duplicate-buckets")
     # The original of many near copies meets each of them more often than they meet each other.
-    wanted = materialize(members.groupBy("id").agg(F.sum("crowd").alias("met")))
+    met = members.groupBy("id").agg(F.sum("crowd").alias("met"))
+    wanted = stage(classes.select("id", F.col("n_shingles").alias("n"), "sketch").join(met, "id"), "near-duplicate-sketches")
 
     def sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -157,13 +157,13 @@ def similar_classes(docs: DataFrame, classes: DataFrame, width: int, threshold:
     leaders = 1
     while True:
         split = members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high").select("bucket")
-        members = materialize(members.join(split, "bucket"))
+        members = stage(members.join(split, "bucket"), "near-duplicate-members")
         if members.isEmpty():
             return labels
         turn = F.pmod(F.xxhash64("id", F.lit(leaders)), F.lit(leaders))
         chosen = members.groupBy("bucket", turn.alias("turn")).agg(F.max(F.struct("met", "id", "label", "n", "sketch")).alias("lead")).drop("turn")
         pairs = members.join(chosen, (members["bucket"] == chosen["bucket"]) & likely).select(F.least("id", "lead.id").alias("a"), F.greatest("id", "lead.id").alias("b")).distinct()
-        found = materialize(pairs.join(side("a"), "a").join(side("b"), "b").filter(alike).select("a", "b"))
+        found = stage(pairs.join(side("a"), "a").join(side("b"), "b").filter(alike).select("a", "b"), "near-duplicate-links")
         members = members.join(chosen.select("bucket", "lead.id"), ["bucket", "id"], "left_anti")
         if not found.isEmpty():
             links = links.union(found)
