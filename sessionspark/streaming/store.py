@@ -3,9 +3,12 @@
 A store is a Parquet folder partitioned by columns derived from the key, so
 every key always lands in the same partition.  An upsert recomputes only the
 partitions a batch touches and replaces them with dynamic partition
-overwrite; partitions it does not touch stay as they are.  Before the
-overwrite the merged rows are checkpointed, which cuts the lineage to the
-old files that are about to be replaced.
+overwrite; partitions it does not touch stay as they are.
+
+An overwrite drops old files before the new ones are in place, so the merged
+rows are first written whole to a pending folder beside the store.  A run that
+finds a pending folder of a stopped one repeats its overwrite before anything
+else reads the store.  A store has one writer at a time.
 
 Every touched key writes at least one row: keys whose result is empty write
 a tombstone (`_live` false) instead, so a partition that loses all its rows
@@ -17,6 +20,7 @@ inputs, so a replay is harmless: upserts are idempotent.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +28,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from sessionspark.session import materialize
-
 LIVE = "_live"
 N_SYMBOL_BUCKETS = 64
 
@@ -53,20 +55,45 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     """The stored rows (all, tombstones included), or None before the first write."""
+    recover(spark, path)
     if not path_exists(spark, path):
         return None
     return spark.read.schema(schema).parquet(path)
 
 
+def _files(spark: SparkSession, path: str):
+    """The file system that holds `path`, and a maker of its paths."""
+    make = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return make(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), make
+
+
+def _replace(rows: DataFrame, path: str, partition_cols: list[str]) -> None:
+    # Rebalancing gives a partition few files and still splits a large one.
+    writer = rows.hint("rebalance", *partition_cols).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
+
+
+def recover(spark: SparkSession, path: str) -> None:
+    """Repeat the overwrites that stopped runs left pending for the store at `path`."""
+    files, make = _files(spark, path)
+    for found in files.globStatus(make(f"{path}-pending/*/by=*/_SUCCESS")) or []:
+        rows = found.getPath().getParent()
+        done = make(rows.getParent(), "done")
+        if not files.exists(done):
+            _replace(spark.read.parquet(rows.toString()), path, rows.getName()[len("by="):].split(","))
+            files.mkdirs(done)
+
+
 def upsert(merged: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Replace the partitions present in `merged` with its rows."""
-    staged = materialize(merged)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+    """Replace the partitions present in `merged` with its rows, wholly or, after a stop, on the next use."""
+    spark = merged.sparkSession
+    files, make = _files(spark, path)
+    pending = f"{path}-pending/{uuid.uuid4().hex}"
+    rows = f"{pending}/by={','.join(partition_cols)}"
+    merged.write.parquet(rows)
+    _replace(spark.read.schema(merged.schema).parquet(rows), path, partition_cols)
+    files.mkdirs(make(f"{pending}/done"))
+    files.delete(make(rows), True)
 
 
 def with_tombstones(result: DataFrame, touched: DataFrame, keys: list[str]) -> DataFrame:

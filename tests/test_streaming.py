@@ -3,6 +3,7 @@ whatever the arrival order, and a restarted run resumes without loss or
 double rows."""
 
 import os
+import shutil
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from sessionspark.plans import bar_jobs as BJ
 from sessionspark.plans import metric_jobs as MJ
 from sessionspark.streaming import bars as SB
 from sessionspark.streaming import metrics as SM
+from sessionspark.streaming import store as ST
 
 
 def _rows(df):
@@ -88,3 +90,20 @@ def test_refresh_equals_rebuild_and_is_idempotent(spark, data_root, tmp_path):
     want = _rows(BJ.session_clean(spark, src))
     assert _rows(first) == want
     assert _rows(again) == want
+
+
+def test_upsert_stopped_inside_the_overwrite_loses_nothing(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "store")
+    table = lambda rows: spark.createDataFrame(rows, "id long, part int")
+    ST.upsert(table([(1, 0), (2, 1)]), path, ["part"])
+
+    def stopped(rows, path, cols):
+        shutil.rmtree(os.path.join(path, "part=0"))
+        raise InterruptedError
+
+    with monkeypatch.context() as m:
+        m.setattr(ST, "_replace", stopped)
+        with pytest.raises(InterruptedError):
+            ST.upsert(table([(1, 0), (3, 0)]), path, ["part"])
+    for _ in range(2):
+        assert _rows(ST.read_store(spark, path, table([]).schema)) == [(1, 0), (2, 1), (3, 0)]
