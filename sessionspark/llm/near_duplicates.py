@@ -33,8 +33,9 @@ from sessionspark.llm.text import read, stage, whole_text
 ROWS = 7
 MISS = 1e-6
 SKETCH_BITS = 1024
-#: Standard deviations by which a sketch may fall short of the threshold and still be checked.
-DOUBT = 6
+#: Standard deviations by which a sketch may fall short of the threshold and still be checked;
+#: a pair at the threshold exceeds them less often than it misses every band.
+DOUBT = 5
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -90,9 +91,11 @@ class Signer:
     def most_bits(self, threshold: float) -> int:
         """The most differing bits at which a pair may still reach the threshold."""
         k = len(self.factors)
-        differing = 2 * (k * (1 - threshold) + DOUBT * (k * threshold * (1 - threshold)) ** 0.5)
-        expected = SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** differing)
-        return ceil(expected + DOUBT * expected**0.5 / 2)
+        equal = (1 - 2 / SKETCH_BITS) ** (2 * k * (1 - threshold))
+        expected = SKETCH_BITS / 2 * (1 - equal)
+        # Samples agree by chance, and differing ones may fall on one bit.
+        spread = 4 * k * threshold * (1 - threshold) * equal**2 + expected / 2
+        return ceil(expected + DOUBT * spread**0.5)
 
 
 def signatures(docs: DataFrame, width: int, signer: Signer) -> DataFrame:
