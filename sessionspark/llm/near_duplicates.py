@@ -4,7 +4,9 @@ A document is its set of word shingles.  Documents with equal sets form one clas
 go on as one.  MinHash samples of a class serve twice: in bands they bring together
 classes that may be alike, and folded into a parity bitmap (an odd sketch) they tell from
 the population count of two sketches' XOR how alike they are, sharply so at high
-similarities.  What the sketches cannot rule out is compared on the full sets.
+similarities.  A second bitmap folds in the shingles themselves: its XOR never counts more
+than the shingles two sets differ in, so it rules out pairs without a doubt.  What the
+sketches cannot rule out is compared on the full sets.
 
 No bucket is expanded into all its pairs.  In each round a few leaders per shared bucket
 are compared with its members, sketch against sketch, and leave it; members that are already connected
@@ -62,6 +64,12 @@ def shingle_sets(texts: list[str], width: int) -> list[np.ndarray]:
     return sets
 
 
+def parities(hashes: np.ndarray) -> np.ndarray:
+    """A bit is set if an odd number of `hashes` fall on it; packed into longs."""
+    odd = np.bincount((hashes % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 class Signer:
     """MinHash samples, band keys and odd sketches for one threshold."""
 
@@ -83,11 +91,6 @@ class Signer:
             key = _mix(key * ODD + column)
         return key.astype(np.int64)
 
-    def sketch(self, samples: np.ndarray) -> np.ndarray:
-        """A bit is set if an odd number of samples fall on it; packed into longs."""
-        odd = np.bincount((samples % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
-        return np.packbits(odd.astype(np.uint8)).view(np.int64)
-
     def most_bits(self, threshold: float) -> int:
         """The most differing bits at which a pair may still reach the threshold."""
         k = len(self.factors)
@@ -99,7 +102,10 @@ class Signer:
 
 
 def signatures(docs: DataFrame, width: int, signer: Signer) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit key of the set, its band keys and odd sketch."""
+    """doc_id, n_shingles, a 128-bit key of the set, its band keys and its sketch.
+
+    The sketch holds the parities of the MinHash samples, then those of the shingles.
+    """
 
     def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -107,7 +113,7 @@ def signatures(docs: DataFrame, width: int, signer: Signer) -> DataFrame:
             for s in shingle_sets(list(frame["text"]), width):
                 samples = signer.samples(s) if len(s) else None
                 sums = np.array([_mix(s).sum(), _mix(s ^ ODD).sum()], np.uint64).view(np.int64)
-                rows.append((len(s), sums[0], sums[1], signer.band_keys(samples) if len(s) else [], signer.sketch(samples) if len(s) else []))
+                rows.append((len(s), sums[0], sums[1], signer.band_keys(samples) if len(s) else [], np.append(parities(samples), parities(s)) if len(s) else []))
             out = pd.DataFrame(rows, columns=["n_shingles", "key_a", "key_b", "bands", "sketch"])
             out.insert(0, "doc_id", frame["doc_id"].array)
             yield out
@@ -148,9 +154,12 @@ def similar_classes(docs: DataFrame, classes: DataFrame, width: int, threshold:
     # Rows that repeat a doc_id count as one document, so one of their sets is enough.
     full = stage(texts.mapInPandas(sets, "id long, shingles array<long>").dropDuplicates(["id"]), "near-duplicate-sets")
     side = lambda name: full.select(F.col("id").alias(name), F.col("shingles").alias(f"{name}_shingles"))
-    differing = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("lead.sketch")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+    longs = SKETCH_BITS // 64
+    differing = [F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("lead.sketch")[i])) for i in range(2 * longs)]
     sized = F.least("n", "lead.n") * 100 >= F.greatest("n", "lead.n") * whole
-    likely = (F.col("label") != F.col("lead.label")) & sized & (differing <= signer.most_bits(threshold))
+    # Each bit that the shingles' parities differ in stands for a shingle that only one set has.
+    close = sum(differing[longs:], F.lit(0)) * (100 + whole) <= (F.col("n") + F.col("lead.n")) * (100 - whole)
+    likely = (F.col("label") != F.col("lead.label")) & sized & close & (sum(differing[:longs], F.lit(0)) <= signer.most_bits(threshold))
     common = F.size(F.array_intersect("a_shingles", "b_shingles"))
     alike = common * 100 >= (F.size("a_shingles") + F.size("b_shingles") - common) * whole
 
