@@ -169,3 +169,34 @@ def resampled_bars(price_bars: DataFrame, bar_files: DataFrame, unit_minutes: in
     de-duplication and resampling both group on supersets of it."""
     bars = delivered_bars(price_bars, bar_files).repartition("symbol", "date")
     return resample(dedup_first(bars), unit_minutes)
+
+
+def delivery_audit(price_bars: DataFrame, bar_files: DataFrame) -> DataFrame:
+    """One row per file: what the catalogue lists against the bars that arrived from it.
+
+    `whole` is true for an `ok` file with bars whose number the catalogue confirms or leaves
+    open; the others are worth fetching again.  A file that isn't listed has NULL for what
+    only the catalogue could tell.  Bars are counted per (file, symbol, month) before they
+    meet the catalogue, so a file of any size joins as a few rows.
+    """
+    counts = price_bars.groupBy("file_id", "symbol", F.date_format("ts", "yyyy-MM").alias("ts_month")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(parse_decimal(F.col("close")).isNull()).alias("n_bad")
+    )
+    listed = bar_files.select(
+        "file_id", "status", F.col("n_rows").cast("bigint").alias("listed_rows"),
+        F.col("symbol").alias("listed_symbol"), F.col("month").alias("listed_month"), F.lit(True).alias("listed"),
+    )
+
+    def differing(ours: str, theirs: str) -> F.Column:
+        n = F.when(F.col(ours).eqNullSafe(F.col(theirs)), 0).otherwise(F.coalesce("n", F.lit(0)))
+        return F.sum(F.when(F.col("listed"), n))
+
+    files = counts.join(listed, "file_id", "full").groupBy("file_id", "status", "listed_rows").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("delivered_rows"),
+        F.coalesce(F.sum("n_bad"), F.lit(0)).alias("bad_close"),
+        differing("symbol", "listed_symbol").alias("other_symbol"),
+        differing("ts_month", "listed_month").alias("other_month"),
+    )
+    as_listed = F.col("listed_rows").isNull() | (F.col("listed_rows") == F.col("delivered_rows"))
+    whole = (F.col("status") == "ok") & (F.col("delivered_rows") > 0) & as_listed
+    return files.withColumn("whole", F.coalesce(whole, F.lit(False)))

@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from sessionspark.config import QUANTILES
 from sessionspark.functions.columns import array_percentile, quantiles_array, safe_div
+from sessionspark.operators.indexing import dense_index
 from sessionspark.operators.percentiles import exact_percentiles
+from sessionspark.session import materialize
 
 
 @dataclass
@@ -237,6 +239,20 @@ def rank_forecasts(forecasts: DataFrame, input_len: int = 273, top: int = 15) ->
     return best.select(F.row_number().over(w).cast("int").alias("rank"), "symbol", "date", "performance", "last_price")
 
 
+def rank_all(forecasts: DataFrame, blocks: int = 256) -> DataFrame:
+    """Every forecast with its `performance` and `rank`, 1 the best (ties: date, then symbol).
+
+    Ranks are counted in ranges of performance that hold about equal shares of the rows, so no
+    task sorts them all.
+    """
+    scored = materialize(performance(forecasts))
+    cuts = sorted(set(scored.approxQuantile("performance", [i / blocks for i in range(1, blocks)], 0.25 / blocks)))
+    above = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda c: c > F.col("performance"))) if cuts else F.lit(0)
+    order = [F.desc("performance"), F.asc("date"), F.asc("symbol")]
+    placed = dense_index(scored.withColumn("_all", F.lit(0)), ["_all"], above, order, "rank")
+    return placed.withColumn("rank", F.col("rank") + 1).drop("_all")
+
+
 def skipped_for_length(forecasts: DataFrame, input_len: int = 273) -> DataFrame:
     """How many samples the ranking skips for a wrong input length (one row)."""
     return forecasts.agg(F.count_if(F.size("x") != input_len).alias("n_skipped"))

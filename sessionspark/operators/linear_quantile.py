@@ -23,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionspark.config import QUANTILES
@@ -31,6 +31,11 @@ from sessionspark.config import QUANTILES
 TERMS = ("intercept", "mean", "std", "min", "max")
 
 
+MODEL_SCHEMA = (
+    "q double, features array<string>, means array<double>, stds array<double>, weights array<double>, train_loss double"
+)
+
+
 @dataclass
 class LinearQuantileModel:
     quantiles: tuple[float, ...]
@@ -47,6 +52,29 @@ class LinearQuantileModel:
                 rows.append((float(q), term, float(self.weights[qi, ti]), float(self.train_loss[qi])))
         return spark.createDataFrame(rows, "q double, term string, weight double, train_loss double")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write all that scoring needs to `path`, one row per quantile; an existing model is an error."""
+        rows = [
+            (float(q), list(self.features), self.means.tolist(), self.stds.tolist(), w.tolist(), float(loss))
+            for q, w, loss in zip(self.quantiles, self.weights, self.train_loss)
+        ]
+        spark.createDataFrame(rows, MODEL_SCHEMA).coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LinearQuantileModel:
+        """The model that `save` wrote to `path`."""
+        rows = spark.read.schema(MODEL_SCHEMA).parquet(path).orderBy("q").collect()
+        first = rows[0]
+        return cls(
+            tuple(r["q"] for r in rows), tuple(first["features"]), np.array(first["means"]), np.array(first["stds"]),
+            np.array([r["weights"] for r in rows]), np.array([r["train_loss"] for r in rows]),
+        )
+
+    def forecast(self) -> Column:
+        """The forecasts of a row with the model's feature columns, in quantile order."""
+        terms = _design(self.features, self.means, self.stds)
+        return F.array(*[sum((x * float(b) for x, b in zip(terms, w)), F.lit(0.0)) for w in self.weights])
+
     def predict(self, feats: np.ndarray) -> np.ndarray:
         """Forecasts (rows x quantiles) for raw feature rows (rows x d)."""
         safe = np.where(self.stds > 0, self.stds, 1.0)
@@ -55,7 +83,7 @@ class LinearQuantileModel:
         return design @ self.weights.T
 
 
-def _design(features: DataFrame, names, means, stds) -> list:
+def _design(names, means, stds) -> list[Column]:
     cols = [F.lit(1.0)]
     for c, m, s in zip(names, means, stds):
         cols.append((F.col(c) - F.lit(float(m))) / F.lit(float(s)) if s > 0 else F.lit(0.0))
@@ -87,7 +115,7 @@ def fit_linear_quantiles(features: DataFrame, names=TERMS[1:], target: str = "ta
     means = np.array([stats[f"m_{c}"] for c in names], dtype=float)
     stds = np.array([stats[f"s_{c}"] or 0.0 for c in names], dtype=float)
     active = [0] + [j + 1 for j in range(d - 1) if stds[j] > 0]
-    x = _design(data, names, means, stds)
+    x = _design(names, means, stds)
     y = F.col(target)
     rows = data.select(*[xi.alias(f"x{j}") for j, xi in enumerate(x)], y.alias("y")).select(
         *[F.col(f"x{j}") for j in active], "y"

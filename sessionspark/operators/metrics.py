@@ -8,14 +8,15 @@ everything else reads that long table.
 Scale notes: every grouping is by run version (and step); the windows that
 need step order are partitioned by version, and their partitions hold one row
 per validation check of one run.  The publish gate is a true sequential fold
-(the best value moves only when a row fires), so it runs per run as a small
-pandas loop over that run's checks, sorted by step, after the rows that can
-never fire (at or below the step floor) are filtered out on the JVM side.
+(the best value moves only when a row fires), so it reads each run's checks in
+step order, a batch at a time, and carries only the best value along; rows that
+can never fire (at or below the step floor) are filtered out on the JVM side.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -100,9 +101,10 @@ def best_checkpoints(checks: DataFrame, k: int = 3) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("version", "rank", "step", "val_loss")
 
 
-def early_stop(checks: DataFrame, patience: int = 150) -> DataFrame:
+def early_stop(checks: DataFrame, patience: int | Column = 150) -> DataFrame:
     """Per version: the step where `patience` checks in a row failed to beat
-    every earlier loss, and the best loss up to there.
+    every earlier loss, and the best loss up to there.  `patience` may be a
+    column of `checks`, for runs with settings of their own.
 
     A check improves when its loss is strictly below the minimum of all
     earlier checks (the first always improves).  wait = checks since the
@@ -130,15 +132,15 @@ def early_stop(checks: DataFrame, patience: int = 150) -> DataFrame:
 PUBLISH_SCHEMA = "version bigint, step bigint, val_loss double, best_before double"
 
 
-def publish_fold(steps: np.ndarray, losses: np.ndarray, interval: int) -> tuple[np.ndarray, np.ndarray]:
+def publish_fold(steps: np.ndarray, losses: np.ndarray, interval: int,
+                 best: float = math.inf) -> tuple[np.ndarray, np.ndarray]:
     """Run the publish gate over one run's checks in step order.
 
-    Returns (fired mask, best before each row).  `best` starts at +inf and
-    moves to min(best, loss) only on a fired row.
+    Returns (fired mask, best before each row).  `best` is the value published
+    before the first row and moves to min(best, loss) only on a fired row.
     """
-    best = math.inf
     fired = np.zeros(len(steps), dtype=bool)
-    before = np.full(len(steps), math.inf)
+    before = np.full(len(steps), best)
     for i in range(len(steps)):
         before[i] = best
         if best > 1.05 * losses[i] or steps[i] % interval == 0:
@@ -147,23 +149,65 @@ def publish_fold(steps: np.ndarray, losses: np.ndarray, interval: int) -> tuple[
     return fired, before
 
 
-def publish_gate(checks: DataFrame, floor: int = 1000, interval: int = 500) -> DataFrame:
+def publish_gate(checks: DataFrame, floor: int = 1000, interval: int | Column = 500) -> DataFrame:
     """Rows where the publish gate fires, with the best value before each.
 
     A row fires when step > floor and (best > 1.05 * loss, or step is a
     multiple of `interval`).  Only rows past the floor can fire or change the
-    best, so only they reach the per-run fold.
+    best, so only they reach the per-run fold.  `interval` may be a column of
+    `checks`, for runs with settings of their own.
     """
 
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("step", kind="stable")
-        fired, before = publish_fold(pdf["step"].to_numpy(), pdf["val_loss"].to_numpy(), interval)
-        out = pdf.loc[fired, ["version", "step", "val_loss"]].copy()
-        out["best_before"] = before[fired]
-        return out
+    def fold(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        run, best = None, math.inf
+        for frame in frames:
+            for version, part in frame.groupby("version", sort=False):
+                if version != run:
+                    run, best = version, math.inf
+                losses = part["val_loss"].to_numpy()
+                fired, before = publish_fold(part["step"].to_numpy(), losses, part["every"].iloc[0], best)
+                best = min(before[-1], losses[-1]) if fired[-1] else before[-1]
+                yield part.loc[fired, ["version", "step", "val_loss"]].assign(best_before=before[fired])
 
-    past = checks.where(F.col("step") > floor).select("version", "step", "val_loss")
-    return past.groupBy("version").applyInPandas(fold, PUBLISH_SCHEMA)
+    every = interval if isinstance(interval, Column) else F.lit(interval)
+    past = checks.where(F.col("step") > floor).select("version", "step", "val_loss", every.alias("every"))
+    return past.repartition("version").sortWithinPartitions("version", "step").mapInPandas(fold, PUBLISH_SCHEMA)
+
+
+def run_settings(runs: DataFrame, patience: int = 150, upload_interval: int = 500) -> DataFrame:
+    """version, patience and upload_interval of every run, read from the JSON text `params`.
+
+    A setting that is missing, unreadable or not an integer of at least 1 takes the default.
+    """
+    params = F.from_json("params", "patience bigint, upload_interval bigint")
+
+    def setting(name: str, default: int) -> Column:
+        return F.when(params[name] >= 1, params[name]).otherwise(F.lit(default).cast("bigint")).alias(name)
+
+    return runs.select("version", setting("patience", patience), setting("upload_interval", upload_interval))
+
+
+def review_runs(settings: DataFrame, checks: DataFrame) -> DataFrame:
+    """One row per run of `settings`: where it should have stopped, its best loss up to there
+    and what it published, each under the run's own patience and upload interval.
+
+    A run without checks has published nothing and NULL in the other results.  Publishing is
+    followed over all checks, also those past the stop.
+    """
+    own = checks.join(settings, "version")
+    last = checks.groupBy("version").agg(F.max("step").alias("last_check_step"))
+    published = publish_gate(own, interval=F.col("upload_interval")).groupBy("version").agg(
+        F.count(F.lit(1)).alias("n_published"),
+        F.max("step").alias("last_published_step"),
+        F.max_by("val_loss", "step").alias("last_published_loss"),
+    )
+    stops = early_stop(own, F.col("patience"))
+    rows = settings.join(last, "version", "left").join(stops, "version", "left").join(published, "version", "left")
+    return rows.select(
+        "version", "patience", "upload_interval", "last_check_step", "stop_step", "best_step", "best_loss",
+        F.coalesce("n_published", F.lit(0).cast("bigint")).alias("n_published"),
+        "last_published_step", "last_published_loss",
+    )
 
 
 def run_summary(long: DataFrame) -> DataFrame:

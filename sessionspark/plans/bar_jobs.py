@@ -88,3 +88,8 @@ def resampled_session_arrays(
         F.lit(0).cast("bigint").alias("file_id"),
     )
     return S.session_arrays(bars, grid)
+
+
+def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every downloaded file against the bars that arrived from it."""
+    return B.delivery_audit(*_bars(spark, data_dir))

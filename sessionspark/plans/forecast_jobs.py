@@ -11,10 +11,10 @@ from sessionspark.config import SampleSpec, SessionGrid
 from sessionspark.operators import forecast as FC
 from sessionspark.operators import indexing as IX
 from sessionspark.operators import notebook as NB
-from sessionspark.plans.bar_jobs import bar_ingest
+from sessionspark.plans.bar_jobs import bar_ingest, bar_resample
 from sessionspark.operators import samples as SM
 from sessionspark.plans.bar_jobs import session_arrays
-from sessionspark.session import materialize
+from sessionspark.session import materialize, work_dir
 from sessionspark.sources.tables import read_table
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,3 +183,30 @@ def vector_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     model = LQ.fit_linear_quantiles(features)
     width = SampleSpec().input_len(SessionGrid().n_units)
     return LQ.score_vectors(samples, lambda x: model.predict(LQ.vector_features(x)), width)
+
+
+def notebook_prepare_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notebook samples on minute bars, so that sub-minute quotes don't widen every symbol's grid."""
+    return NB.aligned_samples(bar_resample(spark, data_dir).withColumn("date", F.to_date("ts")))
+
+
+def trained_forecast_ranking(spark: SparkSession, data_dir: str, split: str = "val",
+                             model_path: str | None = None) -> DataFrame:
+    """All samples of `split` ranked by the forecasts of a trained linear quantile model.
+
+    `model_path` names a saved model to score with.  Without one, a model is trained on the
+    training split, saved in the shared checkpoint folder and loaded from there.
+    """
+    from sessionspark.operators import linear_quantile as LQ
+
+    samples = _raw_samples(spark, data_dir)
+    features = materialize(SM.sample_features(samples))
+    if model_path is None:
+        model_path = work_dir(spark, "linear-quantile-model")
+        LQ.fit_linear_quantiles(features.where(F.col("split") == "train")).save(spark, model_path)
+    model = LQ.LinearQuantileModel.load(spark, model_path)
+    last = samples.select("symbol", "date", "last_price")
+    scored = features.where(F.col("split") == split).join(last, ["symbol", "date"])
+    ranked = FC.rank_all(scored.select("symbol", "date", "last_price", model.forecast().alias("pred")))
+    forecast = FC.price_forecasts(F.col("pred"), F.col("last_price")).alias("forecast")
+    return ranked.select("rank", "symbol", "date", "last_price", forecast, "performance")

@@ -156,13 +156,12 @@ FROM req JOIN forecasts f USING (symbol, date)
 
 # The notebook preset: all symbols on the union of bar times, filled forward
 # then backward per symbol across days, dates split 60/20/20.
-NOTEBOOK_CTE = f"""{DELIVERED_BARS_CTE},
-grid AS (
+_NOTEBOOK_STEPS = """grid AS (
   SELECT s.symbol, t.ts, CAST(t.ts AS DATE) AS date
-  FROM (SELECT DISTINCT ts FROM clean) t CROSS JOIN (SELECT DISTINCT symbol FROM clean) s
+  FROM (SELECT DISTINCT ts FROM nb_bars) t CROSS JOIN (SELECT DISTINCT symbol FROM nb_bars) s
 ),
 joined AS (
-  SELECT g.symbol, g.ts, g.date, c.close FROM grid g LEFT JOIN clean c ON c.symbol = g.symbol AND c.ts = g.ts
+  SELECT g.symbol, g.ts, g.date, c.close FROM grid g LEFT JOIN nb_bars c ON c.symbol = g.symbol AND c.ts = g.ts
 ),
 filled AS (
   SELECT symbol, ts, date,
@@ -191,6 +190,19 @@ nb_samples AS (
   HAVING floor(p.m * 0.7::DOUBLE) > 0
 )"""
 
+NOTEBOOK_CTE = f"""{DELIVERED_BARS_CTE},
+nb_bars AS (SELECT symbol, ts, close FROM clean),
+{_NOTEBOOK_STEPS}"""
+
+NOTEBOOK_MINUTE_SQL = f"""WITH {DELIVERED_BARS_CTE},
+nb_bars AS (
+  SELECT symbol, date_trunc('minute', ts) AS ts, arg_max([close], clean.ts)[1] AS close
+  FROM clean GROUP BY symbol, date_trunc('minute', clean.ts)
+),
+{_NOTEBOOK_STEPS}
+SELECT symbol, date, split, x, target FROM nb_samples
+"""
+
 NOTEBOOK_PREPARE_SQL = f"""WITH {NOTEBOOK_CTE}
 SELECT symbol, date, split, x, target FROM nb_samples
 """

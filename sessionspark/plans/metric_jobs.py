@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionspark.operators import metrics as M
+from sessionspark.session import materialize
 from sessionspark.sources.tables import read_table
 
 
@@ -51,3 +52,9 @@ def publish_gate(spark: SparkSession, data_dir: str, floor: int = 1000, interval
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final step and last validation / training loss of each run."""
     return M.run_summary(_long(spark, data_dir))
+
+
+def training_run_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every training run under its own settings: stop, best loss and published models."""
+    settings = M.run_settings(read_table(spark, data_dir, "training_runs"))
+    return M.review_runs(settings, materialize(_checks(spark, data_dir)))

@@ -245,3 +245,20 @@ SELECT count(*) AS n_seen, count(*) FILTER (WHERE complete) AS n_complete,
        count(*) FILTER (WHERE NOT complete) AS n_dropped
 FROM s
 """
+
+DELIVERY_AUDIT_SQL = r"""
+WITH bars AS (
+  SELECT p.*, regexp_full_match(trim(p.close), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              AND isfinite(TRY_CAST(trim(p.close) AS DOUBLE)) AS parsed
+  FROM price_bars p
+),
+files AS (SELECT file_id FROM bar_files UNION SELECT file_id FROM price_bars)
+SELECT i.file_id, f.status, f.n_rows AS listed_rows, count(b.file_id) AS delivered_rows,
+       count(b.file_id) FILTER (WHERE parsed IS NOT TRUE) AS bad_close,
+       CASE WHEN f.file_id IS NOT NULL THEN count(b.file_id) FILTER (WHERE b.symbol <> f.symbol) END AS other_symbol,
+       CASE WHEN f.file_id IS NOT NULL
+            THEN count(b.file_id) FILTER (WHERE strftime(b.ts, '%Y-%m') <> f.month) END AS other_month,
+       coalesce(f.status = 'ok' AND count(b.file_id) > 0 AND coalesce(f.n_rows = count(b.file_id), true), false) AS whole
+FROM files i LEFT JOIN bar_files f ON f.file_id = i.file_id LEFT JOIN bars b ON b.file_id = i.file_id
+GROUP BY i.file_id, f.file_id, f.status, f.n_rows
+"""

@@ -35,6 +35,7 @@ def test_matches_sql(spark, data_root, name, job, sql, scale):
 
 NOTEBOOK_CASES = [
     ("notebook_prepare", FJ.notebook_prepare, Q.NOTEBOOK_PREPARE_SQL),
+    ("notebook_prepare_minute", FJ.notebook_prepare_minute, Q.NOTEBOOK_MINUTE_SQL),
     ("median_forecast", FJ.median_forecast, Q.MEDIAN_FORECAST_SQL),
 ]
 

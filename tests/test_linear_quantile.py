@@ -68,3 +68,25 @@ def test_vector_scoring_equals_numpy(spark, data_root):
     for r in rows:
         want = model.predict(LQ.vector_features(np.array([r["x"]], dtype=float)))[0]
         assert np.allclose(got[(r["symbol"], r["date"])], want, atol=1e-9)
+
+
+def test_saved_model_ranks_every_sample(spark, data_root, tmp_path):
+    d = os.path.join(data_root, "sf0.001")
+    from pyspark.sql import functions as F
+    from sessionspark.plans.sample_jobs import sample_features, session_samples_raw
+
+    features = sample_features(spark, d).checkpoint()
+    model = LQ.fit_linear_quantiles(features.where(F.col("split") == "train"))
+    model.save(spark, str(tmp_path / "model"))
+    last = {(r["symbol"], r["date"]): r["last_price"] for r in session_samples_raw(spark, d).collect()}
+    want = []
+    for r in features.where(F.col("split") == "val").collect():
+        price = last[r["symbol"], r["date"]]
+        forecast = model.predict(np.array([[r["mean"], r["std"], r["min"], r["max"]]]))[0] + price
+        want.append((-(forecast.min() - price) / max(0.1, price), r["date"], r["symbol"], forecast))
+    want.sort(key=lambda w: w[:3])
+    got = FJ.trained_forecast_ranking(spark, d, model_path=str(tmp_path / "model")).orderBy("rank").collect()
+    assert [r["rank"] for r in got] == list(range(1, len(want) + 1))
+    assert [(r["date"], r["symbol"]) for r in got] == [w[1:3] for w in want]
+    assert np.allclose([r["forecast"] for r in got], [w[3] for w in want])
+    assert np.allclose([r["performance"] for r in got], [-w[0] for w in want])

@@ -65,3 +65,33 @@ def test_early_stop_patience_edge(spark):
     assert (got["stop_step"], got["best_step"], got["best_loss"]) == (3, 1, 4.0)
     never = M.early_stop(checks, patience=5).collect()[0]
     assert (never["stop_step"], never["best_step"], never["best_loss"]) == (None, 4, 3.0)
+
+
+def test_review_follows_each_runs_own_settings(spark):
+    runs = [
+        (1, '{"patience": 2, "upload_interval": 3}'),
+        (2, '{"patience": "2", "upload_interval": 0}'),
+        (3, "not json"),
+        (4, '{"Patience": 2, "upload_interval": 1.5}'),
+    ]
+    settings = M.run_settings(spark.createDataFrame(runs, "version bigint, params string"))
+    assert sorted(tuple(r) for r in settings.collect()) == [(1, 2, 3), (2, 150, 500), (3, 150, 500), (4, 150, 500)]
+    losses = [(1001, 1.0), (1002, 0.99), (1003, 2.0), (1004, 2.0), (1005, 0.5)]
+    rows = [(v, s, x) for v in (1, 2, 9) for s, x in losses]
+    checks = spark.createDataFrame(rows, "version bigint, step bigint, val_loss double")
+    got = {r["version"]: tuple(r)[3:] for r in M.review_runs(settings, checks).collect()}
+    # Run 1 publishes at 1001 (first), 1002 (a multiple of 3) and 1005 (better and a multiple); it stops at 1004.
+    assert got == {
+        1: (1005, 1004, 1002, 0.99, 3, 1005, 0.5),
+        2: (1005, None, 1005, 0.5, 2, 1005, 0.5),
+        3: (None, None, None, None, 0, None, None),
+        4: (None, None, None, None, 0, None, None),
+    }
+
+
+def test_review_equals_the_single_decisions(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    review = MJ.training_run_review(spark, d).where("patience = 150").collect()
+    stops = {r["version"]: (r["stop_step"], r["best_step"], r["best_loss"]) for r in MJ.early_stop(spark, d).collect()}
+    for r in review:
+        assert (r["stop_step"], r["best_step"], r["best_loss"]) == stops.get(r["version"], (None, None, None))

@@ -13,6 +13,7 @@ CASES = [
     ("bar_quarantine", BJ.bar_quarantine, R.QUARANTINE_SQL),
     ("session_counts", BJ.session_counts, R.SESSION_COUNTS_SQL),
     ("bar_dedup_first", BJ.bar_dedup_first, R.DUPLICATE_DELIVERIES_SQL),
+    ("delivery_audit", BJ.delivery_audit, R.DELIVERY_AUDIT_SQL),
     ("bar_resample", BJ.bar_resample, R.MINUTE_BARS_SQL),
     ("complete_sessions", BJ.complete_sessions, R.SESSION_SUMMARY_SQL),
     ("session_clean", BJ.session_clean, R.CLEAN_SESSIONS_SQL),
