@@ -1,9 +1,12 @@
-"""Remove passages that occurred before: overlapping windows of three lines.
+"""Remove passages that occurred before: overlapping windows of three parts.
 
-Every run of three consecutive lines is hashed.  Of a window that occurs more than
-once, the occurrence in the smallest (doc_id, text, line) stays; the lines that any
-other occurrence covers go.  Windows overlap, so a repeated passage of any length
-from three lines on disappears whole, however its neighbours differ.
+A part is a line; a long line is cut at sentence ends into parts of at least SHORTEST
+words, and long sentences every 2 * SHORTEST words.  Every run of three consecutive parts
+is hashed.  Of a window that occurs more than once, the occurrence in the smallest (doc_id,
+text, part) stays; the parts that any other occurrence covers go.  Windows overlap, so a
+repeated passage of three parts or more disappears whole, however its neighbours
+differ.  Any three lines are such a passage, as is every line from 47 words on; within a
+line a window has 24 words at least, which spares short common phrases.
 
 Windows without a word are ignored.  An occurrence that overlaps the kept one in the
 same text stays with it, so of a line repeated many times three remain.  Null and
@@ -13,61 +16,99 @@ document and share its fate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionspark.llm.text import WORD, bind, read
 
 WIDTH = 3
+BLANKS = " \t\n\x0b\f\r"
+#: Words of the shortest part that a line is cut into; the longest has less than three times as many.
+SHORTEST = 8
+_REST = rf"(?=(?:\s++\S++){{{SHORTEST}}})"
+#: A part up to a sentence end, else of 2 * SHORTEST words, else what is left of the line.
+PART = (
+    rf"\s*+\S++(?:\s++\S++){{{SHORTEST - 1},{3 * SHORTEST - 2}}}?(?<=[.!?…][\"'”’»)\]]{{0,2}}){_REST}"
+    rf"|\s*+\S++(?:\s++\S++){{{2 * SHORTEST - 1}}}{_REST}"
+    r"|(?s:.+)"
+)
+
+
+def parts_of(text: Column) -> Column:
+    """The parts of a text: number of the `line`, and `piece`, the text with the white space before it.
+
+    `body` is the text alone; at the start of a line white space belongs to it.
+    """
+
+    def cut(line: Column, number: Column) -> Column:
+        # Too few bytes for two parts; an empty line is a part, too.
+        pieces = F.when(F.octet_length(line) < 4 * SHORTEST - 1, F.array(line)).otherwise(F.regexp_extract_all(line, F.lit(PART), F.lit(0)))
+        body = lambda piece, at: F.when(at > 0, F.ltrim(piece, F.lit(BLANKS))).otherwise(piece)
+        return F.transform(pieces, lambda piece, at: F.struct(number.alias("line"), piece.alias("piece"), body(piece, at).alias("body")))
 
+    return F.flatten(F.transform(F.split(text, "\n"), cut))
 
-def repeated_lines(docs: DataFrame, width: int = WIDTH) -> DataFrame:
-    """Per document that loses lines: `doc_id`, `_text` (its hash) and `gone`, the line numbers from 0.
+
+def repeated_parts(docs: DataFrame, width: int = WIDTH) -> DataFrame:
+    """Per document that loses parts: `doc_id`, `_text` (its hash) and `gone`, the part numbers from 0.
 
     Windows meet by a 128-bit hash.  The earliest place of a window is an aggregate
     that combines before the shuffle, and only windows found twice are joined back,
     so a very common passage is one small row on that side.
     """
-    lines = F.col("_lines")
-    parts = lambda i: [F.get(lines, i + k) for k in range(width)]
+    hashed = lambda part: F.struct(F.xxhash64(part["body"]).alias("a"), F.xxhash64(F.lit(1), part["body"]).alias("b"), (F.ltrim(part["body"], F.lit(BLANKS)) != "").alias("word"))
+    parts = F.col("_parts")
+
+    def window(i: Column) -> Column:
+        run = [F.get(parts, i + k) for k in range(width)]
+        some = reduce(Column.__or__, [part["word"] for part in run])
+        return F.when(some, F.struct(*[F.xxhash64(*[part[half] for part in run]).alias(half) for half in ("a", "b")]))
+
     windows = (
-        docs.select("doc_id", F.xxhash64("text").alias("_text"), F.split("text", "\n").alias("_lines"))
-        .filter(F.size("_lines") >= width)
-        .select(
-            "doc_id",
-            "_text",
-            F.posexplode(
-                F.transform(
-                    F.sequence(F.lit(0), F.size(lines) - width),
-                    lambda i: F.when(F.concat(*parts(i)).rlike(WORD), F.struct(F.xxhash64(*parts(i)).alias("a"), F.xxhash64(F.lit(1), *parts(i)).alias("b"))),
-                )
-            ).alias("line", "window"),
-        )
+        docs.select("doc_id", F.xxhash64("text").alias("_text"), F.transform(parts_of(F.col("text")), hashed).alias("_parts"))
+        .select("doc_id", "_text", F.posexplode(F.when(F.size(parts) >= width, F.transform(F.sequence(F.lit(0), F.size(parts) - width), window))).alias("part", "window"))
         .filter("window is not null")
-        .select("doc_id", "_text", "line", "window.a", "window.b")
     )
-    first = windows.groupBy("a", "b").agg(F.min(F.struct("doc_id", "_text", "line")).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    first = windows.groupBy("window.a", "window.b").agg(F.min(F.struct("doc_id", "_text", "part")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    # Joined by the pair as one value, the sums are dealt anew, and Spark can split a common window over tasks.
+    first = first.select(F.struct("a", "b").alias("window"), "first")
     same = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("_text") == F.col("first._text"))
-    later = windows.join(first, ["a", "b"]).filter(~(same & (F.col("line") < F.col("first.line") + width)))
-    covered = F.array_distinct(F.flatten(F.collect_set(F.sequence(F.col("line"), F.col("line") + width - 1))))
+    later = windows.join(first, "window").filter(~(same & (F.col("part") < F.col("first.part") + width)))
+    covered = F.array_distinct(F.flatten(F.collect_set(F.sequence(F.col("part"), F.col("part") + width - 1))))
     return later.groupBy("doc_id", "_text").agg(covered.alias("gone"))
 
 
+def _without(parts: Column, gone: Column) -> Column:
+    """`text`, the other parts with their original white space, and `n`, the lines that lose a part."""
+    kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), gone)
+
+    def join(ks: Column) -> Column:
+        def placed(k: Column, at: Column) -> Column:
+            part, before = F.get(parts, k), F.get(parts, F.get(ks, at - 1))
+            return F.when(at == 0, part["body"]).when(before["line"] == part["line"], part["piece"]).otherwise(F.concat(F.lit("\n"), part["body"]))
+
+        return F.array_join(F.transform(ks, placed), "")
+
+    lines = F.array_distinct(F.transform(gone, lambda i: F.get(parts, i)["line"]))
+    return F.struct(bind(kept, join).alias("text"), F.size(lines).alias("n"))
+
+
 def drop_repeated_lines(docs: DataFrame, width: int = WIDTH) -> DataFrame:
-    """`docs` without repeated passages, plus `n_lines` and `n_removed`.
+    """`docs` without repeated passages, plus `n_lines` and `n_removed`, the lines removed in whole or in part.
 
     A text that loses every line becomes empty.
     """
-    gone = repeated_lines(docs, width).select(F.col("doc_id").alias("_id"), F.col("_text").alias("_hash"), "gone")
-    lines = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
-    rest = bind(lines, lambda ls: F.array_join(F.transform(kept, lambda i: F.get(ls, i)), "\n"))
+    gone = repeated_parts(docs, width).select(F.col("doc_id").alias("_id"), F.col("_text").alias("_hash"), "gone")
     joined = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
-    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(rest)
-    return joined.select(
+    rest = F.when(F.col("gone").isNotNull(), bind(parts_of(F.col("text")), lambda parts: _without(parts, F.col("gone"))))
+    slim = joined.withColumn("_rest", rest)
+    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.col("_rest.text"))
+    return slim.select(
         *[text.alias("text") if c == "text" else F.col(c) for c in docs.columns],
-        F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"),
+        F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long").alias("n_lines"),
+        F.coalesce("_rest.n", F.lit(0)).cast("long").alias("n_removed"),
     )
 
 
