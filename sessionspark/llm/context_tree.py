@@ -7,9 +7,12 @@ those of its longer contexts by how well each explained the training texts.  The
 weighted product over a text is its probability; an end symbol closes every text.
 
 A context with its byte is a whole number, its gram.  Counts per gram hold the
-whole model.  The trees of all contexts that end in the same two bytes stay together;
-they have at most 2**24 grams, whatever the size of the corpus.  What is left to the two
-shortest levels is one row per last byte and decision, 65,280 at most.
+whole model.  The trees are weighed in three steps, so that no group outgrows a task,
+whatever the size of the corpus.  First the contexts that end in the same four bytes stay
+together, with at most 2**24 grams.  Each such tree hands on one row per decision; those
+that end in the same two bytes stay together next, again 2**24 at most.  What is left to the
+two shortest levels is one row per last byte and decision, 65,280 at most.  Weights then go
+the same way back, from the short contexts to the long ones.
 
 Scoring deals texts into blocks, asks once per block for each distinct gram and word,
 and joins the answers back, so no task and no broadcast holds the model.  A unigram model
@@ -30,7 +33,9 @@ from pyspark.sql import functions as F
 
 from sessionspark.llm.text import read, stage, whole_text
 
-DEPTH = 4
+DEPTH = 6
+#: Bytes that the contexts of one group share: in the first step, and in the second.
+DEEP, NEAR = 4, 2
 #: Bytes of text per block when a corpus is large, and the least number of blocks.
 BLOCK_BYTES = 24 << 20
 BLOCKS = 40
@@ -123,9 +128,21 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - rise
 
 
+#: ln(gamma(n + shift)) of the small counts, which nearly all contexts have.
+SMALL = {shift: log_gamma(np.arange(4096) + shift) for shift in (0.5, 1.0)}
+
+
+def log_gamma_of(counts: np.ndarray, shift: float) -> np.ndarray:
+    table = SMALL[shift]
+    values = table[np.minimum(counts, len(table) - 1).astype(np.int64)]
+    large = counts >= len(table)
+    values[large] = log_gamma(counts[large] + shift)
+    return values
+
+
 def log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability of a binary sequence by the Krichevsky-Trofimov rule."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - np.log(np.pi)
+    return log_gamma_of(zeros, 0.5) + log_gamma_of(ones, 0.5) - log_gamma_of(zeros + ones, 1.0) - np.log(np.pi)
 
 
 def weigh(own: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -134,41 +151,65 @@ def weigh(own: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return both, np.exp(own - LOG2 - both)
 
 
-def subtrees(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, pd.DataFrame]:
-    """The trees of all contexts of two bytes and more.
+def begins(places: np.ndarray) -> np.ndarray:
+    """Where each run of equal places begins."""
+    return np.flatnonzero(np.append(True, places[1:] != places[:-1]))
+
 
-    Returns, per gram, its eight decisions (node and bit packed in one number) and the
-    weighted estimate of each, not-a-number where the two bytes never led to the
-    decision; and, per two bytes and decision, the counts and the log probability.
+class Trees:
+    """The trees of many contexts, each for one decision.
 
-    A context that never led to a decision has nothing to say on it and leaves it to
-    the next shorter one.
+    A place is a decision's node followed by the context's bytes, the last one first, so
+    the place without its last byte is that of the next shorter context.  Built from the
+    sorted places of the longest contexts, `levels` shorter ones are added.
     """
-    symbol = keys & 255
-    contexts = [keys >> 8 & 0xFFFF]  # of two bytes, three, ...
-    for d in range(3, DEPTH + 1):
-        contexts.append(contexts[-1] << 8 | keys >> 8 * d & 255)
-    steps, estimates, roots = np.empty((len(keys), 8), np.int64), np.empty((len(keys), 8)), []
+
+    def __init__(self, places: np.ndarray, zeros: np.ndarray, ones: np.ndarray, log_all: np.ndarray, levels: int):
+        self.longest = zeros, ones
+        self.levels = []  # from long to short: counts, weight of the own estimate, first longer context
+        for _ in range(levels):
+            first = begins(places >> 8)
+            places = places[first] >> 8
+            zeros, ones, longer = (np.add.reduceat(x, first) for x in (zeros, ones, log_all))
+            log_all, stop = weigh(log_kt(zeros, ones), longer)
+            self.levels.append((zeros, ones, stop, first))
+        self.places, self.zeros, self.ones, self.log_all = places, zeros, ones, log_all
+
+    def hand_down(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The mixing terms of the longest contexts, from those of the shortest.
+
+        The full estimate of a zero is a + b * the estimate of the context's tree.  A context
+        that never led to a decision has nothing to say on it and leaves it to the next
+        shorter one; its b is 0.
+        """
+        longer = [self.longest] + [level[:2] for level in self.levels[:-1]]
+        for (zeros, ones, stop, first), (more_zeros, more_ones) in zip(reversed(self.levels), reversed(longer)):
+            own = b * (zeros + 0.5) / (zeros + ones + 1)
+            at = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(more_zeros))))
+            seen = more_zeros + more_ones > 0
+            a, b = np.where(seen, (a + stop * own)[at], (a + own)[at]), np.where(seen, (b * (1 - stop))[at], 0.0)
+        return a, b
+
+
+def deep_trees(keys: np.ndarray, counts: np.ndarray) -> Iterator[tuple[Trees, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each of a byte's eight decisions the trees of all contexts of DEEP bytes and more.
+
+    With them come the grams' order by place, the bit of each and its longest context's number.
+    """
+    contexts = np.zeros(len(keys), np.int64)
+    for d in range(1, DEPTH + 1):
+        contexts = contexts << 8 | keys >> 8 * d & 255
+    by_context = np.argsort(contexts)
+    contexts, counts, symbol = contexts[by_context], counts[by_context], keys[by_context] & 255
     for k in range(8):
-        node, bit = 1 << k | symbol >> 8 - k, symbol >> 7 - k & 1
-        estimate = np.full(len(keys), np.nan)
-        log_all = first = None
-        for context in reversed(contexts):
-            found, some, at = np.unique(context << 8 | node, return_index=True, return_inverse=True)
-            ones = np.bincount(at, counts * bit, len(found))
-            zeros = np.bincount(at, counts, len(found)) - ones
-            kt = (np.where(bit, ones[at], zeros[at]) + 0.5) / (zeros + ones + 1)[at]
-            log_own = log_kt(zeros, ones)
-            if log_all is None:
-                log_all, stop = log_own, np.ones(len(found))
-            else:
-                log_all, stop = weigh(log_own, np.bincount(at[first], log_all, len(found)))
-            mixed = np.where(np.isnan(estimate), kt, stop[at] * kt + (1 - stop[at]) * estimate)
-            estimate = np.where((zeros + ones)[at] > 0, mixed, np.nan)
-            first = some
-        steps[:, k], estimates[:, k] = node << 1 | bit, estimate
-        roots.append(pd.DataFrame({"last": found >> 8 & 255, "node": found & 255, "zeros": zeros, "ones": ones, "log_all": log_all}))
-    return steps, estimates, pd.concat(roots)
+        node = 1 << k | symbol >> 8 - k
+        order = np.argsort(node.astype(np.uint8), kind="stable")
+        places, bit, n = (node << 8 * DEPTH | contexts)[order], (symbol >> 7 - k & 1)[order], counts[order]
+        first = begins(places)
+        ones = np.add.reduceat(n * bit, first)
+        zeros = np.add.reduceat(n, first) - ones
+        trees = Trees(places[first], zeros, ones, log_kt(zeros, ones), DEPTH - DEEP)
+        yield trees, by_context[order], bit, np.repeat(np.arange(len(first)), np.diff(np.append(first, len(places))))
 
 
 def top_levels(rows: pd.DataFrame) -> np.ndarray:
@@ -195,26 +236,53 @@ def top_levels(rows: pd.DataFrame) -> np.ndarray:
 def gram_scores(counts: DataFrame, grams: int) -> DataFrame:
     """`key` and `value`, the log10 probability of each gram's byte after its context.
 
-    Contexts are dealt by their last two bytes into groups of about GROUP grams.
+    Contexts are dealt by their last bytes into groups of about GROUP grams.
     """
-    last_two = F.shiftright("key", 8).bitwiseAND(F.lit(0xFFFF))
-    groups = counts.filter("key >= 0").groupBy(F.pmod(F.xxhash64(last_two), F.lit(max(GROUPS, grams // GROUP))).alias("part"))
+    parts = F.lit(max(GROUPS, grams // GROUP))
+    last_deep = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * DEEP) - 1))
+    deep = counts.filter("key >= 0").withColumn("part", F.pmod(F.xxhash64(last_deep), parts)).groupBy("part")
 
-    def roots(frame: pd.DataFrame) -> pd.DataFrame:
-        return subtrees(frame["key"].to_numpy(), frame["n"].to_numpy())[2]
+    def deep_roots(part: tuple, frame: pd.DataFrame) -> pd.DataFrame:
+        trees = [t for t, *_ in deep_trees(frame["key"].to_numpy(), frame["n"].to_numpy())]
+        return pd.concat([pd.DataFrame({"part": part[0], "place": t.places, "zeros": t.zeros, "ones": t.ones, "log_all": t.log_all}) for t in trees])
 
-    sums = groups.applyInPandas(roots, "last long, node long, zeros double, ones double, log_all double").groupBy("last", "node")
-    top = top_levels(sums.agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "log_all")]).toPandas())  # 65,280 rows at most
-    terms = counts.sparkSession.sparkContext.broadcast(top)
+    handed_on = stage(deep.applyInPandas(deep_roots, "part long, place long, zeros long, ones long, log_all double"), "context-tree-roots")
+    last_near = F.shiftright("place", 8 * (DEEP - NEAR)).bitwiseAND(F.lit((1 << 8 * NEAR) - 1))
+    near = handed_on.groupBy(F.pmod(F.xxhash64(last_near), parts).alias("near"))
 
-    def score(frame: pd.DataFrame) -> pd.DataFrame:
-        keys = frame["key"].to_numpy()
-        steps, estimates, _ = subtrees(keys, frame["n"].to_numpy())
-        mix = terms.value[(keys >> 8 & 255)[:, None], steps]
-        full = np.where(np.isnan(estimates), mix[..., 2], mix[..., 0] + mix[..., 1] * estimates)
-        return pd.DataFrame({"key": keys, "value": np.log10(full).sum(1)})
+    def near_trees(frame: pd.DataFrame) -> tuple[pd.DataFrame, Trees, np.ndarray, np.ndarray]:
+        frame = frame.sort_values("place")
+        trees = Trees(*[frame[c].to_numpy() for c in ("place", "zeros", "ones", "log_all")], DEEP - NEAR)
+        return frame, trees, trees.places >> 8 * (NEAR - 1) & 255, trees.places >> 8 * NEAR
 
-    return groups.applyInPandas(score, "key long, value double")
+    def near_roots(frame: pd.DataFrame) -> pd.DataFrame:
+        _, trees, last, node = near_trees(frame)
+        return pd.DataFrame({"last": last, "node": node, "zeros": trees.zeros, "ones": trees.ones, "log_all": trees.log_all}).groupby(["last", "node"], as_index=False).sum()
+
+    sums = near.applyInPandas(near_roots, "last long, node long, zeros double, ones double, log_all double").groupBy("last", "node")
+    top = top_levels(sums.agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "log_all")]).toPandas())  # 65,280 rows at most
+    shared = counts.sparkSession.sparkContext.broadcast(top)
+
+    def mix(frame: pd.DataFrame) -> pd.DataFrame:
+        frame, trees, last, node = near_trees(frame)
+        terms, seen = shared.value[last, node * 2], trees.zeros + trees.ones > 0
+        a, b = trees.hand_down(np.where(seen, terms[:, 0], terms[:, 2]), np.where(seen, terms[:, 1], 0.0))
+        return pd.DataFrame({"part": frame["part"].to_numpy(), "place": frame["place"].to_numpy(), "a": a, "b": b})
+
+    def score(frame: pd.DataFrame, terms: pd.DataFrame) -> pd.DataFrame:
+        terms = terms.sort_values("place")
+        places, a, b = (terms[c].to_numpy() for c in ("place", "a", "b"))
+        keys, value = frame["key"].to_numpy(), np.zeros(len(frame))
+        for trees, order, bit, longest in deep_trees(keys, frame["n"].to_numpy()):
+            at = np.searchsorted(places, trees.places)
+            base, share = trees.hand_down(a[at], b[at])
+            zeros, ones = trees.longest
+            zero = (base + share * (zeros + 0.5) / (zeros + ones + 1))[longest]
+            value[order] += np.log10(np.where(bit, 1 - zero, zero))
+        return pd.DataFrame({"key": keys, "value": value})
+
+    terms = near.applyInPandas(mix, "part long, place long, a double, b double").groupBy("part")
+    return deep.cogroup(terms).applyInPandas(score, "key long, value double")
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
