@@ -4,7 +4,8 @@ The lexicon is learned from labelled documents: word beginnings that occur in to
 documents far more often than chance allows.  It forms a trie.  A word is read by the
 intersection of that trie with a Levenshtein automaton, built state by state as words
 ask for it, so a misspelt term is found in one pass over its letters and most words end
-after a few.
+after a few.  A misspelling is one letter too many, missing or replaced, or two neighbours
+swapped.  What clean training texts hold is a word of its own and no misspelling.
 
 A found term counts by how surely it marked toxic documents, less when it is misspelt.
 The window of words around it decides whether it is used or quoted: inside quotation
@@ -31,8 +32,8 @@ from sessionspark.session import materialize
 SAMPLE = 20_000
 #: Lengths of word beginnings.
 SHORTEST, LONGEST = 4, 12
-#: Length and sureness from which a term may be misspelt by one letter.
-FUZZY, FUZZY_SURE = 7, 0.97
+#: Length from which a term may be misspelt.
+FUZZY = 5
 #: Evidence (log-likelihood ratio) and share of toxic documents that make a term.
 EVIDENCE, SURE = 16.0, 0.8
 WINDOW = 8
@@ -43,9 +44,9 @@ SAYING = frozenset("said says wrote writes called quoted quote term word sagte s
 
 
 def beginnings(text: str) -> set[str]:
-    """The beginnings of a text's words, from SHORTEST to LONGEST letters."""
+    """The beginnings of a text's words, from SHORTEST letters to one more than LONGEST, for a misspelt term."""
     words = {w.strip(MARKS) for w in text.lower().split()}
-    return {w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)}
+    return {w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST + 1) + 1)}
 
 
 def _sample(text: Column, seed: int) -> Column:
@@ -53,9 +54,11 @@ def _sample(text: Column, seed: int) -> Column:
     return bind(F.split(text, " "), lambda ws: F.array_min(F.transform(ws, lambda w, i: F.xxhash64(F.lit(seed), w, F.get(ws, i + 1)))))
 
 
-def lexicon(texts: DataFrame) -> dict[str, float]:
+def lexicon(texts: DataFrame) -> tuple[dict[str, float], frozenset[str]]:
     """Terms and how surely each marks a toxic text; `texts` has text and toxic (0 or 1).
 
+    With them come the beginnings of words in clean texts that look like misspelt terms.
+
     Copies of a text share its rare words, which then look like marks of toxicity.  So
     texts that share a MinHash sample of their word pairs share one vote.
     """
@@ -75,12 +78,12 @@ def lexicon(texts: DataFrame) -> dict[str, float]:
     voting = materialize(texts.withColumn("vote", 1.0 / alike))
     bad, votes = voting.agg(F.sum(F.col("toxic") * F.col("vote")), F.sum("vote")).first()
     if not 0 < (bad or 0) < (votes or 0):
-        return {}
+        return {}, frozenset()
     rate = bad / votes
-    counts = voting.mapInPandas(count, "term string, toxic int, n double").groupBy("term").agg(F.sum(F.col("n") * F.col("toxic")).alias("hits"), F.sum(F.col("n") * (1 - F.col("toxic"))).alias("others"))
+    counts = materialize(voting.mapInPandas(count, "term string, toxic int, n double").groupBy("term").agg(F.sum(F.col("n") * F.col("toxic")).alias("hits"), F.sum(F.col("n") * (1 - F.col("toxic"))).alias("others")))
     sure = F.col("hits") / (F.col("hits") + F.col("others"))
     evidence = F.col("hits") * F.log(sure / rate) + F.when(F.col("others") > 0, F.col("others") * F.log((1 - sure) / (1 - rate))).otherwise(0.0)
-    rows = counts.withColumn("evidence", evidence).filter((sure >= SURE) & (evidence >= EVIDENCE)).collect()  # a few hundred from a bounded sample
+    rows = counts.withColumn("evidence", evidence).filter(F.length("term") <= LONGEST).filter((sure >= SURE) & (evidence >= EVIDENCE)).collect()  # a few hundred from a bounded sample
     weight = {r["term"]: r["evidence"] for r in rows}
     sureness = {r["term"]: (r["hits"] + rate) / (r["hits"] + r["others"] + 1) for r in rows}
     terms: dict[str, float] = {}
@@ -89,18 +92,30 @@ def lexicon(texts: DataFrame) -> dict[str, float]:
         while longer := [t for t in weight if len(t) == len(term) + 1 and t.startswith(term) and weight[t] >= 0.98 * weight[term]]:
             term = max(longer, key=weight.get)
         terms[term] = sureness[term]
-    return terms
+
+    def look_alikes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        finder = TermFinder(terms)
+        for frame in frames:
+            yield frame[[finder.is_misspelt(t) for t in frame["term"]]]
+
+    clean = counts.filter("others > 0").select("term").mapInPandas(look_alikes, "term string").collect()  # one edit from a term each
+    return terms, frozenset(r["term"] for r in clean)
 
 
 class TermFinder:
-    """The lexicon's trie under a Levenshtein automaton, with its states made on demand."""
+    """The lexicon's trie under a Levenshtein automaton, with its states made on demand.
+
+    A place is a node of the trie and the edits left, or the letter that must come next
+    after its neighbour came first.  Beginnings in `clean` are no misspelt terms.
+    """
 
-    def __init__(self, terms: dict[str, float]):
+    def __init__(self, terms: dict[str, float], clean: frozenset[str] = frozenset()):
+        self.clean = clean
         self.children: list[dict[str, int]] = [{}]
         self.weight, self.fuzzy = {}, [False]
         for term, weight in terms.items():
             node = 0
-            fuzzy = len(term) >= FUZZY and weight >= FUZZY_SURE
+            fuzzy = len(term) >= FUZZY
             for c in term:
                 node = self.children[node].setdefault(c, len(self.children))
                 if node == len(self.children):
@@ -110,14 +125,14 @@ class TermFinder:
             self.weight[node] = weight, weight * MISSPELT if fuzzy else 0.0
         self.states: dict[frozenset, int] = {}
         self.members: list[frozenset] = []
-        self.value: list[float] = []
+        self.value: list[tuple[float, float]] = []  # of terms as they are, and misspelt
         self.moves: list[dict[str, int]] = []
         self.dead = self.state(frozenset())
         self.start = self.state(self.closed({(0, 1)}))
 
-    def closed(self, places: set[tuple[int, int]]) -> frozenset:
+    def closed(self, places: set[tuple[int, int | str]]) -> frozenset:
         """With the places reached by leaving out a letter of the term; the first letter must be there."""
-        left_out = {(child, 0) for node, edits in places if edits and node for child in self.children[node].values() if self.fuzzy[child]}
+        left_out = {(child, 0) for node, edits in places if edits == 1 and node for child in self.children[node].values() if self.fuzzy[child]}
         return frozenset(places | left_out)
 
     def state(self, places: frozenset) -> int:
@@ -125,31 +140,54 @@ class TermFinder:
             self.states[places] = len(self.members)
             self.members.append(places)
             self.moves.append({})
-            ends = [(self.weight[n], edits) for n, edits in places if n in self.weight]
-            self.value.append(max([exact if edits else misspelt for (exact, misspelt), edits in ends], default=0.0))
+            ends = lambda left: [self.weight[n][1 - left] for n, edits in places if edits == left and n in self.weight]
+            self.value.append((max(ends(1), default=0.0), max(ends(0), default=0.0)))
         return self.states[places]
 
     def move(self, state: int, letter: str) -> int:
         places = set()
         for node, edits in self.members[state]:
+            if isinstance(edits, str):
+                if letter == edits:
+                    places.add((node, 0))
+                continue
             if letter in self.children[node]:
                 places.add((self.children[node][letter], edits))
             if edits and node:  # one letter too many, or another letter
                 if self.fuzzy[node]:
                     places.add((node, 0))
                 places.update((child, 0) for child in self.children[node].values() if self.fuzzy[child])
+                for late, child in self.children[node].items():
+                    swapped = self.children[child].get(letter)
+                    if swapped is not None and self.fuzzy[swapped]:
+                        places.add((swapped, late))
         to = self.moves[state][letter] = self.state(self.closed(places))
         return to
 
-    def find(self, word: str) -> float:
-        """The weight of the surest term that the word begins with, or 0."""
-        state, best = self.start, 0.0
+    def read(self, word: str) -> Iterator[int]:
+        """The state after each letter, as long as a term is possible."""
+        state = self.start
         for letter in word:
             to = self.moves[state].get(letter)
             state = self.move(state, letter) if to is None else to
             if state == self.dead:
-                break
-            best = max(best, self.value[state])
+                return
+            yield state
+
+    def is_misspelt(self, word: str) -> bool:
+        """Whether the whole word is a misspelt term."""
+        states = list(self.read(word))
+        return len(states) == len(word) > 0 and self.value[states[-1]][1] > 0
+
+    def find(self, word: str) -> float:
+        """The weight of the surest term that the word begins with, or 0."""
+        best = 0.0
+        for n, state in enumerate(self.read(word), 1):
+            exact, misspelt = self.value[state]
+            if exact > best:
+                best = exact
+            if misspelt > best and word[:n] not in self.clean:
+                best = misspelt
         return best
 
     def score(self, text: str) -> tuple[float, int]:
@@ -185,10 +223,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, sample: in
     known = labels.filter(learn & F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", F.col("toxic").cast("int"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     teaching = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id").select("text", "toxic")  # at most `sample` short rows
-    terms = lexicon(teaching)
+    terms, clean = lexicon(teaching)
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        finder = TermFinder(terms)
+        finder = TermFinder(terms, clean)
         for frame in frames:
             scores = pd.DataFrame([finder.score(t) for t in frame["text"]], columns=["score", "n_terms"])
             scores.insert(0, "doc_id", frame["doc_id"].array)
