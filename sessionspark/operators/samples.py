@@ -174,8 +174,11 @@ def split_summary(samples: DataFrame) -> DataFrame:
     )
 
 
-def sample_features(samples: DataFrame) -> DataFrame:
-    """Mean, population std, min and max of each sample's x as doubles."""
+def sample_features(samples: DataFrame, keep: tuple[str, ...] = ("split",)) -> DataFrame:
+    """Mean, population std, min and max of each sample's x as doubles.
+
+    `keep` names columns that go along between the sample's key and its features.
+    """
     xd = samples.withColumn("_xd", F.transform("x", lambda v: v.cast("double")))
     n = F.size("_xd").cast("double")
     with_mean = xd.withColumn("mean", F.aggregate("_xd", F.lit(0.0), lambda a, v: a + v) / n)
@@ -184,7 +187,7 @@ def sample_features(samples: DataFrame) -> DataFrame:
     return with_mean.select(
         "symbol",
         "date",
-        "split",
+        *keep,
         "mean",
         F.sqrt(var).alias("std"),
         F.array_min("_xd").alias("min"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sessionspark.config import SampleSpec, SessionGrid
 from sessionspark.operators import forecast as FC
 from sessionspark.operators import indexing as IX
+from sessionspark.operators import linear_quantile as LQ
 from sessionspark.operators import notebook as NB
 from sessionspark.plans.bar_jobs import bar_ingest, bar_resample
 from sessionspark.operators import samples as SM
@@ -164,7 +165,6 @@ def median_forecast(spark: SparkSession, data_dir: str, split: str = "val") -> D
 def linear_quantile_fit(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
     """Linear quantile regression of the target on standardised features,
     one row per (q, term) with the achieved training loss."""
-    from sessionspark.operators import linear_quantile as LQ
     from sessionspark.plans.sample_jobs import sample_features
 
     features = materialize(sample_features(spark, data_dir).where(F.col("split") == split))
@@ -176,8 +176,6 @@ def vector_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     callable: here the linear quantile model fitted on the training split,
     which computes its features from each vector.  Output: symbol, date,
     split and the nine quantile forecasts."""
-    from sessionspark.operators import linear_quantile as LQ
-
     samples = _samples(spark, data_dir)
     features = materialize(SM.sample_features(samples).where(F.col("split") == "train"))
     model = LQ.fit_linear_quantiles(features)
@@ -197,8 +195,6 @@ def trained_forecast_ranking(spark: SparkSession, data_dir: str, split: str = "v
     `model_path` names a saved model to score with.  Without one, a model is trained on the
     training split, saved in the shared checkpoint folder and loaded from there.
     """
-    from sessionspark.operators import linear_quantile as LQ
-
     samples = _raw_samples(spark, data_dir)
     features = materialize(SM.sample_features(samples))
     if model_path is None:
@@ -206,7 +202,14 @@ def trained_forecast_ranking(spark: SparkSession, data_dir: str, split: str = "v
         LQ.fit_linear_quantiles(features.where(F.col("split") == "train")).save(spark, model_path)
     model = LQ.LinearQuantileModel.load(spark, model_path)
     last = samples.select("symbol", "date", "last_price")
-    scored = features.where(F.col("split") == split).join(last, ["symbol", "date"])
-    ranked = FC.rank_all(scored.select("symbol", "date", "last_price", model.forecast().alias("pred")))
+    return rank_by_model(features.where(F.col("split") == split).join(last, ["symbol", "date"]), model)
+
+
+def rank_by_model(features: DataFrame, model: LQ.LinearQuantileModel) -> DataFrame:
+    """Every sample with its price forecasts and performance by `model`, ranked by performance.
+
+    `features` hold symbol, date, last_price and the model's features.
+    """
+    ranked = FC.rank_all(features.select("symbol", "date", "last_price", model.forecast().alias("pred")))
     forecast = FC.price_forecasts(F.col("pred"), F.col("last_price")).alias("forecast")
     return ranked.select("rank", "symbol", "date", "last_price", forecast, "performance")
