@@ -48,8 +48,12 @@ def metric_long(metric_log: DataFrame) -> DataFrame:
     logged_at are settled by the value so reruns agree.
     """
     title, series = split_metric_name(F.col("metric"))
-    logged = metric_log.where(F.col("value").isNotNull()).withColumns({"title": title, "series": series})
-    latest = logged.groupBy("version", "step", "title", "series").agg(F.max(F.struct("logged_at", "value")).alias("w"))
+    return latest_logged(metric_log.where(F.col("value").isNotNull()).withColumns({"title": title, "series": series}))
+
+
+def latest_logged(long: DataFrame) -> DataFrame:
+    """The latest logging of every (version, step, title, series) in long metric rows."""
+    latest = long.groupBy("version", "step", "title", "series").agg(F.max(F.struct("logged_at", "value")).alias("w"))
     return latest.select("version", "step", "title", "series", "w.value", "w.logged_at")
 
 

@@ -1,13 +1,13 @@
 """Jobs that persist their tables.
 
 Clean bars and clean sessions go to stores partitioned by (bar_month,
-sym_bucket) — the month of the bar time and a hash bucket of the symbol —
-and are upserted: only the partitions a run touches are replaced.  The
-bucket stands in for the raw symbol in the folder names because symbol text
-is kept exactly as delivered (case, blanks), which a folder name cannot
-always carry.  Samples and their float32 export are partitioned by split,
-the long metric table by run version.  One-shot reports (quarantine,
-counts, model, losses) are appended under a run_id folder of their own.
+symbol_part) — the month of the bar time and the symbol as a folder name —
+and are upserted: only the partitions a run touches are replaced.  Symbol
+text is kept exactly as delivered (case, blanks), which the folder name
+encodes.  Samples and their float32 export are stored by split, the long
+metric table by run version; a run replaces these tables as a whole.
+One-shot reports (quarantine, counts, model, losses) are appended under a
+run_id folder of their own.
 """
 
 from __future__ import annotations
@@ -28,14 +28,13 @@ from sessionspark.plans.metric_jobs import metric_log_ingest
 from sessionspark.session import materialize
 from sessionspark.sources.tables import read_table
 from sessionspark.streaming import bars as SB
+from sessionspark.streaming.store import read_store, upsert
 
 
-def _overwrite_by(df: DataFrame, path: str, cols: list[str]) -> DataFrame:
-    """Replace the partitions of `path` that `df` holds; returns the stored
-    table read back with `df`'s own schema (partition columns keep their
-    types, and an empty table reads back empty)."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def write_whole(df: DataFrame, path: str, partition_cols: list[str]) -> DataFrame:
+    """Make `df` the whole content of the store at `path`; returns the stored table."""
+    upsert(df, path, partition_cols, whole=True)
+    return read_store(df.sparkSession, path, df.schema, partition_cols)
 
 
 def write_report(df: DataFrame, path: str, run_id: str) -> DataFrame:
@@ -80,7 +79,7 @@ def write_session_samples(spark: SparkSession, data_dir: str, out_dir: str) -> D
     input close and the split summary; returns the stored samples."""
     arrays = materialize(session_arrays(spark, data_dir))
     samples = SM.build_samples(arrays)
-    stored = _overwrite_by(samples, os.path.join(out_dir, "samples"), ["split"])
+    stored = write_whole(samples, os.path.join(out_dir, "samples"), ["split"])
     run_id = new_run_id()
     write_report(SM.dropped_for_null_input(arrays), os.path.join(out_dir, "dropped"), run_id)
     write_report(SM.split_summary(stored), os.path.join(out_dir, "split_summary"), run_id)
@@ -90,12 +89,12 @@ def write_session_samples(spark: SparkSession, data_dir: str, out_dir: str) -> D
 def write_float32_export(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the single-precision samples by split; returns them."""
     samples = SM.float32_samples(SM.build_samples(session_arrays(spark, data_dir)))
-    return _overwrite_by(samples, out_dir, ["split"]).select("symbol", "date", "split", "x", "target")
+    return write_whole(samples, out_dir, ["split"]).select("symbol", "date", "split", "x", "target")
 
 
 def write_metric_log(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the long metric table by version; returns it."""
-    stored = _overwrite_by(metric_log_ingest(spark, data_dir), out_dir, ["version"])
+    stored = write_whole(metric_log_ingest(spark, data_dir), out_dir, ["version"])
     return stored.select("version", "step", "title", "series", "value", "logged_at")
 
 

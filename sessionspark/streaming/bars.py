@@ -1,7 +1,7 @@
 """Continuous and incremental upkeep of the clean bar and session tables.
 
-Both tables live in stores partitioned by (bar_month, sym_bucket): the month
-of the bar time and a hash bucket of the symbol.  A bar's key (symbol, ts)
+Both tables live in stores partitioned by (bar_month, symbol_part): the month
+of the bar time and the symbol as a folder name.  A bar's key (symbol, ts)
 fixes its partition, and so does a session's (symbol, date), because a
 session's bars all share its month.
 
@@ -36,15 +36,16 @@ from sessionspark.sources.tables import PRICE_BARS, read_table, table_path
 from sessionspark.streaming.store import (
     LIVE,
     month_of,
+    path_exists,
     read_store,
     run_available,
     stream_source,
-    symbol_bucket,
+    symbol_folder,
     upsert,
     with_tombstones,
 )
 
-PARTS = ["bar_month", "sym_bucket"]
+PARTS = ["bar_month", "symbol_part"]
 
 BAR_STORE = T.StructType(
     [
@@ -56,7 +57,7 @@ BAR_STORE = T.StructType(
         T.StructField("month", T.StringType()),
         T.StructField("file_id", T.LongType()),
         T.StructField("bar_month", T.StringType()),
-        T.StructField("sym_bucket", T.IntegerType()),
+        T.StructField("symbol_part", T.StringType()),
     ]
 )
 
@@ -69,7 +70,7 @@ SESSION_STORE = T.StructType(
         T.StructField("close", T.DoubleType()),
         T.StructField(LIVE, T.BooleanType()),
         T.StructField("bar_month", T.StringType()),
-        T.StructField("sym_bucket", T.IntegerType()),
+        T.StructField("symbol_part", T.StringType()),
     ]
 )
 
@@ -86,15 +87,15 @@ QUARANTINE = T.StructType(
 
 
 def _with_parts(df: DataFrame) -> DataFrame:
-    return df.withColumn("bar_month", month_of(F.col("ts"))).withColumn("sym_bucket", symbol_bucket(F.col("symbol")))
+    return df.withColumn("bar_month", month_of(F.col("ts"))).withColumn("symbol_part", symbol_folder(F.col("symbol")))
 
 
 def merge_bars(spark: SparkSession, delivered: DataFrame, bar_store: str) -> DataFrame:
     """Merge delivered bars into the clean bar store; returns the touched
-    partitions (bar_month, sym_bucket)."""
+    partitions (bar_month, symbol_part)."""
     new = _with_parts(delivered).select(*[f.name for f in BAR_STORE.fields])
     touched = new.select(*PARTS).distinct()
-    old = read_store(spark, bar_store, BAR_STORE)
+    old = read_store(spark, bar_store, BAR_STORE, PARTS)
     rows = new if old is None else new.unionByName(old.join(touched, PARTS, "left_semi"))
     order = F.struct("month", "file_id", "close_text")
     kept = rows.groupBy("symbol", "ts").agg(F.min_by(F.struct(*[c for c in new.columns]), order).alias("w"))
@@ -105,7 +106,7 @@ def merge_bars(spark: SparkSession, delivered: DataFrame, bar_store: str) -> Dat
 def rebuild_sessions(spark: SparkSession, touched: DataFrame, bar_store: str, session_store: str,
                      grid: SessionGrid = SessionGrid()) -> None:
     """Rebuild the sessions of the touched partitions from the stored bars."""
-    bars = read_store(spark, bar_store, BAR_STORE).join(touched, PARTS, "left_semi")
+    bars = read_store(spark, bar_store, BAR_STORE, PARTS).join(touched, PARTS, "left_semi")
     arrays = S.session_arrays(bars, grid)
     rows = S.explode_sessions(arrays, grid)
     seen = bars.select("symbol", "date").distinct()
@@ -113,21 +114,23 @@ def rebuild_sessions(spark: SparkSession, touched: DataFrame, bar_store: str, se
     upsert(_with_parts(marked.withColumn("ts", F.coalesce("ts", F.col("date").cast("timestamp_ntz")))), session_store, PARTS)
 
 
-def read_clean_bars(spark: SparkSession, bar_store: str) -> DataFrame:
-    """The clean bar table held in a bar store (empty before the first write)."""
-    rows = read_store(spark, bar_store, BAR_STORE)
+def _stored(spark: SparkSession, path: str, schema: T.StructType, symbols: list[str] | None) -> DataFrame:
+    """All rows of a store or those of `symbols`, for which only their folders are read."""
+    rows = read_store(spark, path, schema, PARTS)
     if rows is None:
-        rows = spark.createDataFrame([], BAR_STORE)
-    return rows.select(*B.CLEAN_BAR_COLUMNS)
+        rows = spark.createDataFrame([], schema)
+    return rows if symbols is None else rows.where(F.col("symbol_part").isin(*[symbol_folder(F.lit(s)) for s in symbols]))
 
 
-def read_sessions(spark: SparkSession, session_store: str) -> DataFrame:
+def read_clean_bars(spark: SparkSession, bar_store: str, symbols: list[str] | None = None) -> DataFrame:
+    """The clean bar table held in a bar store (empty before the first write), or its rows of `symbols`."""
+    return _stored(spark, bar_store, BAR_STORE, symbols).select(*B.CLEAN_BAR_COLUMNS)
+
+
+def read_sessions(spark: SparkSession, session_store: str, symbols: list[str] | None = None) -> DataFrame:
     """The clean session table held in a session store (empty before the
-    first write)."""
-    rows = read_store(spark, session_store, SESSION_STORE)
-    if rows is None:
-        rows = spark.createDataFrame([], SESSION_STORE)
-    return rows.where(F.col(LIVE)).select(*S.SESSION_CLEAN_COLUMNS)
+    first write), or its rows of `symbols`."""
+    return _stored(spark, session_store, SESSION_STORE, symbols).where(F.col(LIVE)).select(*S.SESSION_CLEAN_COLUMNS)
 
 
 def _ingest_batch(spark: SparkSession, batch: DataFrame, bar_files: DataFrame, batch_id: int, store_dir: str):
@@ -174,10 +177,10 @@ def stream_session_close(spark: SparkSession, data_dir: str, store_dir: str,
 
 def _committed_as_of(spark: SparkSession, store_dir: str) -> str | None:
     """The latest as-of time committed (the marker log only grows)."""
-    marker = read_store(spark, os.path.join(store_dir, "as_of"), T.StructType([T.StructField("as_of", T.StringType())]))
-    if marker is None:
+    path = os.path.join(store_dir, "as_of")
+    if not path_exists(spark, path):
         return None
-    return marker.agg(F.max("as_of")).first()[0]
+    return spark.read.schema("as_of string").parquet(path).agg(F.max("as_of")).first()[0]
 
 
 def _commit_as_of(spark: SparkSession, store_dir: str, as_of: str) -> None:

@@ -1,13 +1,10 @@
 """Streaming run decisions over the metric log: early stop and publish gate.
 
-Each micro-batch appends its raw rows to a raw log (a replayed batch adds
-exact repeats, which the latest-logging rule resolves like any repeat), then
-recomputes the decision of every run version the batch touched from all of
-that version's raw rows, and replaces those versions' partitions in the
-result store.  Decisions therefore follow step order whatever the arrival
-order, resumed steps are resolved by logging time as in the batch jobs, and
-a restarted stream continues from its checkpoint with the raw log and
-results it already stored.
+A store keeps the long metric table by run version, with repeated steps resolved by logging time
+as in the batch jobs.  Each micro-batch merges its rows into the versions it touched, recomputes
+the decision of only those versions from their stored rows, and replaces their results.  Decisions
+therefore follow step order whatever the arrival order, no batch reads the log of other runs, and a
+restarted stream continues from its checkpoint with the tables it already stored.
 """
 
 from __future__ import annotations
@@ -24,27 +21,36 @@ from sessionspark.session import materialize
 from sessionspark.sources.tables import METRIC_LOG, table_path
 from sessionspark.streaming.store import LIVE, read_store, run_available, stream_source, upsert, with_tombstones
 
-RAW_STORE = T.StructType(list(METRIC_LOG.fields) + [T.StructField("batch_id", T.LongType())])
+LONG_STORE = T.StructType(
+    [
+        T.StructField("version", T.LongType()),
+        T.StructField("step", T.LongType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("series", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("logged_at", T.TimestampNTZType()),
+    ]
+)
 
 
 def _decide(name: str, decide: Callable[[DataFrame], DataFrame], result_schema: T.StructType):
     def run(spark: SparkSession, data_dir: str, store_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-        raw_dir = os.path.join(store_dir, "raw")
-        result_dir = os.path.join(store_dir, name)
+        long_dir, result_dir = os.path.join(store_dir, "long"), os.path.join(store_dir, name)
         source = stream_source(spark, table_path(data_dir, "metric_log"), METRIC_LOG, max_files_per_trigger)
 
         def batch_fn(batch: DataFrame, batch_id: int) -> None:
             s = batch.sparkSession
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(
-                "batch_id"
-            ).parquet(raw_dir)
-            touched = materialize(batch.select("version").distinct())
-            raw = read_store(s, raw_dir, RAW_STORE).drop("batch_id").join(touched, "version", "left_semi")
-            result = decide(raw)
-            upsert(with_tombstones(result, touched, ["version"]), result_dir, ["version"])
+            long = M.metric_long(batch)
+            touched = materialize(long.select("version").distinct())
+            stored = read_store(s, long_dir, LONG_STORE, ["version"])
+            if stored is not None:
+                long = M.latest_logged(long.unionByName(stored.join(touched, "version", "left_semi")))
+            upsert(long, long_dir, ["version"])
+            changed = read_store(s, long_dir, LONG_STORE, ["version"]).join(touched, "version", "left_semi")
+            upsert(with_tombstones(decide(changed), touched, ["version"]), result_dir, ["version"])
 
         run_available(source, batch_fn, os.path.join(store_dir, "checkpoint"))
-        stored = read_store(spark, result_dir, result_schema)
+        stored = read_store(spark, result_dir, result_schema, ["version"])
         if stored is None:
             stored = spark.createDataFrame([], result_schema)
         return stored.where(F.col(LIVE)).drop(LIVE)
@@ -52,13 +58,13 @@ def _decide(name: str, decide: Callable[[DataFrame], DataFrame], result_schema:
     return run
 
 
-def _early_stop_rows(raw: DataFrame, patience: int = 150) -> DataFrame:
-    out = M.early_stop(M.val_checks(M.metric_curves(M.metric_long(raw))), patience)
+def _early_stop_rows(long: DataFrame, patience: int = 150) -> DataFrame:
+    out = M.early_stop(M.val_checks(M.metric_curves(long)), patience)
     return out.where(F.col("stop_step").isNotNull())
 
 
-def _publish_rows(raw: DataFrame, floor: int = 1000, interval: int = 500) -> DataFrame:
-    return M.publish_gate(M.val_checks(M.metric_curves(M.metric_long(raw))), floor, interval)
+def _publish_rows(long: DataFrame, floor: int = 1000, interval: int = 500) -> DataFrame:
+    return M.publish_gate(M.val_checks(M.metric_curves(long)), floor, interval)
 
 
 EARLY_STOP_STORE = T.StructType(

@@ -1,21 +1,22 @@
-"""Stored tables that streams and incremental jobs upsert into.
+"""Stored tables that jobs replace in part or whole, and that no stop can damage.
 
-A store is a Parquet folder partitioned by columns derived from the key, so
-every key always lands in the same partition.  An upsert recomputes only the
-partitions a batch touches and replaces them with dynamic partition
-overwrite; partitions it does not touch stay as they are.
+A store is a Parquet folder partitioned by columns derived from the key, so every key always
+lands in the same partition.  Nothing in it is ever overwritten:
 
-An overwrite drops old files before the new ones are in place, so the merged
-rows are first written whole to a pending folder beside the store.  A run that
-finds a pending folder of a stopped one repeats its overwrite before anything
-else reads the store.  A store has one writer at a time.
+    data/run=<id>/<partition columns>/...   rows that one write brought
+    commits/number=<n>/...                  which run holds each partition, from this write on
 
-Every touched key writes at least one row: keys whose result is empty write
-a tombstone (`_live` false) instead, so a partition that loses all its rows
-is still replaced.  Readers keep `_live` rows only.
+A write first puts its rows into a run folder of its own and then a commit beside the earlier
+ones.  Until the commit is complete, readers see the table as it was; afterwards they see it
+whole.  What a stopped write left behind belongs to no commit and never shows, also when newer
+writes follow.  A reader keeps the commit that it started from, so a job may read a store and
+write to it at once.  Two writes at the same time can't both take the next number: one fails.
 
-Replaying a batch after a failure rewrites the same partitions from the same
-inputs, so a replay is harmless: upserts are idempotent.
+Partitions that newer runs replaced stay on disk until the folder's owner clears them.
+
+Every touched key writes at least one row: keys whose result is empty write a tombstone
+(`_live` false) instead, so a partition that loses all its rows is still replaced.  Readers keep
+`_live` rows only.  Replaying a batch after a failure writes the same rows again and changes nothing.
 """
 
 from __future__ import annotations
@@ -29,16 +30,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 LIVE = "_live"
-N_SYMBOL_BUCKETS = 64
-
 
-def symbol_bucket(symbol: Column) -> Column:
-    """A stable hash bucket of the symbol text.
 
-    Stores partition by this bucket rather than by the raw text, so any
-    symbol (blanks, case, empty text) round-trips exactly through a path.
-    """
-    return F.pmod(F.xxhash64(symbol), F.lit(N_SYMBOL_BUCKETS)).cast("int")
+def symbol_folder(symbol: Column) -> Column:
+    """The symbol as a folder name that tells any two texts apart, also blank and empty ones."""
+    return F.coalesce(F.concat(F.lit("s."), F.url_encode(symbol)), F.lit("none"))
 
 
 def month_of(ts: Column) -> Column:
@@ -53,47 +49,48 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    """The stored rows (all, tombstones included), or None before the first write."""
-    recover(spark, path)
-    if not path_exists(spark, path):
+def _commits(spark: SparkSession, path: str, name: str) -> list[int]:
+    """Numbers of the commits that hold `name`, ascending."""
+    make = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    pattern = make(f"{path}/commits/number=*{name}")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return sorted(int(f.getPath().toString().split("number=")[1].split("/")[0]) for f in found)
+
+
+def _holders(spark: SparkSession, path: str, parts: list[T.StructField]) -> DataFrame | None:
+    """Partition columns and `run` of the latest complete commit."""
+    numbers = _commits(spark, path, "/_SUCCESS")
+    if not numbers:
         return None
-    return spark.read.schema(schema).parquet(path)
+    schema = T.StructType([*parts, T.StructField("run", T.StringType()), T.StructField("number", T.LongType())])
+    rows = spark.read.schema(schema).parquet(f"{path}/commits")
+    # Written as a filter, the choice of the commit also lets Spark skip folders of replaced partitions.
+    return rows.where(F.col("number") == numbers[-1]).drop("number")
 
 
-def _files(spark: SparkSession, path: str):
-    """The file system that holds `path`, and a maker of its paths."""
-    make = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    return make(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), make
+def read_store(spark: SparkSession, path: str, schema: T.StructType, partition_cols: list[str]) -> DataFrame | None:
+    """The stored rows (all, tombstones included), or None before the first write."""
+    holders = _holders(spark, path, [schema[c] for c in partition_cols])
+    if holders is None:
+        return None
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("run", T.StringType())])).parquet(f"{path}/data")
+    return rows.join(holders, ["run", *partition_cols], "left_semi").select(*schema.names)
 
 
-def _replace(rows: DataFrame, path: str, partition_cols: list[str]) -> None:
+def upsert(rows: DataFrame, path: str, partition_cols: list[str], whole: bool = False) -> None:
+    """Replace the partitions present in `rows`, or with `whole` the entire table, by `rows`."""
+    spark = rows.sparkSession
+    parts = [rows.schema[c] for c in partition_cols]
+    old = None if whole else _holders(spark, path, parts)
+    number = max(_commits(spark, path, ""), default=0) + 1
+    run = uuid.uuid4().hex
     # Rebalancing gives a partition few files and still splits a large one.
-    writer = rows.hint("rebalance", *partition_cols).write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
-
-
-def recover(spark: SparkSession, path: str) -> None:
-    """Repeat the overwrites that stopped runs left pending for the store at `path`."""
-    files, make = _files(spark, path)
-    for found in files.globStatus(make(f"{path}-pending/*/by=*/_SUCCESS")) or []:
-        rows = found.getPath().getParent()
-        done = make(rows.getParent(), "done")
-        if not files.exists(done):
-            _replace(spark.read.parquet(rows.toString()), path, rows.getName()[len("by="):].split(","))
-            files.mkdirs(done)
-
-
-def upsert(merged: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Replace the partitions present in `merged` with its rows, wholly or, after a stop, on the next use."""
-    spark = merged.sparkSession
-    files, make = _files(spark, path)
-    pending = f"{path}-pending/{uuid.uuid4().hex}"
-    rows = f"{pending}/by={','.join(partition_cols)}"
-    merged.write.parquet(rows)
-    _replace(spark.read.schema(merged.schema).parquet(rows), path, partition_cols)
-    files.mkdirs(make(f"{pending}/done"))
-    files.delete(make(rows), True)
+    rows.hint("rebalance", *partition_cols).write.partitionBy(*partition_cols).parquet(f"{path}/data/run={run}")
+    written = spark.read.schema(rows.schema).parquet(f"{path}/data/run={run}")
+    holders = written.select(*partition_cols).distinct().withColumn("run", F.lit(run))
+    if old is not None:
+        holders = old.join(holders, partition_cols, "left_anti").unionByName(holders)
+    holders.coalesce(1).write.parquet(f"{path}/commits/number={number}")
 
 
 def with_tombstones(result: DataFrame, touched: DataFrame, keys: list[str]) -> DataFrame:

@@ -3,11 +3,11 @@ whatever the arrival order, and a restarted run resumes without loss or
 double rows."""
 
 import os
-import shutil
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sessionspark.plans import bar_jobs as BJ
 from sessionspark.plans import metric_jobs as MJ
@@ -92,18 +92,71 @@ def test_refresh_equals_rebuild_and_is_idempotent(spark, data_root, tmp_path):
     assert _rows(again) == want
 
 
-def test_upsert_stopped_inside_the_overwrite_loses_nothing(spark, tmp_path, monkeypatch):
+ROWS = "id long, part int"
+
+
+def _table(spark, rows):
+    return spark.createDataFrame(rows, ROWS)
+
+
+def _read(spark, path):
+    return _rows(ST.read_store(spark, path, _table(spark, []).schema, ["part"]))
+
+
+@pytest.mark.parametrize("stop_at", [1, 2])
+def test_a_stopped_write_neither_loses_nor_revives_rows(spark, tmp_path, monkeypatch, stop_at):
+    """A write stops before or after its rows are complete; what it left never shows, also after newer writes."""
     path = str(tmp_path / "store")
-    table = lambda rows: spark.createDataFrame(rows, "id long, part int")
-    ST.upsert(table([(1, 0), (2, 1)]), path, ["part"])
+    ST.upsert(_table(spark, [(1, 0), (2, 1)]), path, ["part"])
+    from pyspark.sql import DataFrameWriter
+
+    written, plain = [], DataFrameWriter.parquet
 
-    def stopped(rows, path, cols):
-        shutil.rmtree(os.path.join(path, "part=0"))
-        raise InterruptedError
+    def stopped(self, target, *args, **options):
+        written.append(target)
+        if len(written) == stop_at:
+            os.makedirs(f"{target}/_temporary/0")  # as a killed job leaves it
+            raise InterruptedError
+        return plain(self, target, *args, **options)
 
     with monkeypatch.context() as m:
-        m.setattr(ST, "_replace", stopped)
+        m.setattr(DataFrameWriter, "parquet", stopped)
         with pytest.raises(InterruptedError):
-            ST.upsert(table([(1, 0), (3, 0)]), path, ["part"])
-    for _ in range(2):
-        assert _rows(ST.read_store(spark, path, table([]).schema)) == [(1, 0), (2, 1), (3, 0)]
+            ST.upsert(_table(spark, [(9, 0), (9, 1)]), path, ["part"])
+    assert _read(spark, path) == [(1, 0), (2, 1)]
+    ST.upsert(_table(spark, [(3, 0), (4, 2)]), path, ["part"])
+    assert _read(spark, path) == [(2, 1), (3, 0), (4, 2)]
+
+
+def test_a_reader_keeps_the_table_it_started_from(spark, tmp_path):
+    path = str(tmp_path / "store")
+    ST.upsert(_table(spark, [(1, 0), (2, 1)]), path, ["part"])
+    before = ST.read_store(spark, path, _table(spark, []).schema, ["part"])
+    ST.upsert(before.withColumn("id", before["id"] + 10).where("part = 0"), path, ["part"])
+    assert _rows(before) == [(1, 0), (2, 1)] and _read(spark, path) == [(11, 0), (2, 1)]
+
+
+def test_a_whole_write_drops_partitions_it_does_not_fill(spark, tmp_path):
+    path = str(tmp_path / "store")
+    ST.upsert(_table(spark, [(1, 0), (2, 1)]), path, ["part"])
+    ST.upsert(_table(spark, [(3, 0)]), path, ["part"], whole=True)
+    assert _read(spark, path) == [(3, 0)]
+    ST.upsert(_table(spark, []), path, ["part"], whole=True)
+    assert _read(spark, path) == []
+
+
+def test_symbols_have_folders_of_their_own(spark, bar_input, tmp_path, capsys):
+    src, _ = bar_input
+    store = str(tmp_path / "bars")
+    from sessionspark.operators import bars as B
+    from sessionspark.sources.tables import read_table
+
+    SB.merge_bars(spark, B.delivered_bars(read_table(spark, src, "price_bars"), read_table(spark, src, "bar_files")), store)
+    symbol = BJ.bar_ingest(spark, src).first()["symbol"]
+    some = SB.read_clean_bars(spark, store, [symbol])
+    assert _rows(some) == _rows(BJ.bar_ingest(spark, src).where(F.col("symbol") == symbol))
+    some.explain("formatted")
+    filters = next(line for line in capsys.readouterr().out.splitlines() if line.startswith("PartitionFilters"))
+    assert f"= s.{symbol})" in filters and "dynamicpruning" in filters  # other and replaced folders aren't read
+    texts = spark.createDataFrame([("",), (" ",), ("a",), ("A",), ("a/b",), ("a b",), (None,)], "s string")
+    assert len({r[0] for r in texts.select(ST.symbol_folder(F.col("s"))).collect()}) == 7
