@@ -3,12 +3,13 @@
 A part is a line; a long line is cut at sentence ends into parts of at least SHORTEST
 words, and long sentences every 2 * SHORTEST words.  Every run of three consecutive parts
 is hashed.  Of a window that occurs more than once, the occurrence in the smallest (doc_id,
-text, part) stays; the parts that any other occurrence covers go.  Windows overlap, so a
+text, place) stays; the parts that any other occurrence covers go.  Windows overlap, so a
 repeated passage of three parts or more disappears whole, however its neighbours
 differ.  Any three lines are such a passage, as is every line from 47 words on; within a
 line a window has 24 words at least, which spares short common phrases.
 
-Windows without a word are ignored.  An occurrence that overlaps the kept one in the
+Lines without a word are passed over when windows form: they separate paragraphs and headings
+and say nothing themselves.  Inside a removed passage they go, around it they stay.  An occurrence that overlaps the kept one in the
 same text stays with it, so of a line repeated many times three remain.  Null and
 short texts have no windows and stay.  Rows that repeat doc_id and text are one
 document and share its fate.
@@ -16,8 +17,6 @@ document and share its fate.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,25 +57,26 @@ def repeated_parts(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     that combines before the shuffle, and only windows found twice are joined back,
     so a very common passage is one small row on that side.
     """
-    hashed = lambda part: F.struct(F.xxhash64(part["body"]).alias("a"), F.xxhash64(F.lit(1), part["body"]).alias("b"), (F.ltrim(part["body"], F.lit(BLANKS)) != "").alias("word"))
+    hashed = lambda part, at: F.when(
+        F.ltrim(part["body"], F.lit(BLANKS)) != "", F.struct(F.xxhash64(part["body"]).alias("a"), F.xxhash64(F.lit(1), part["body"]).alias("b"), at.alias("at"))
+    )
     parts = F.col("_parts")
 
     def window(i: Column) -> Column:
         run = [F.get(parts, i + k) for k in range(width)]
-        some = reduce(Column.__or__, [part["word"] for part in run])
-        return F.when(some, F.struct(*[F.xxhash64(*[part[half] for part in run]).alias(half) for half in ("a", "b")]))
+        hashes = F.struct(*[F.xxhash64(*[part[half] for part in run]).alias(half) for half in ("a", "b")])
+        return F.struct(run[0]["at"].alias("part"), run[-1]["at"].alias("end"), hashes.alias("window"))
 
     windows = (
-        docs.select("doc_id", F.xxhash64("text").alias("_text"), F.transform(parts_of(F.col("text")), hashed).alias("_parts"))
-        .select("doc_id", "_text", F.posexplode(F.when(F.size(parts) >= width, F.transform(F.sequence(F.lit(0), F.size(parts) - width), window))).alias("part", "window"))
-        .filter("window is not null")
+        docs.select("doc_id", F.xxhash64("text").alias("_text"), F.array_compact(F.transform(parts_of(F.col("text")), hashed)).alias("_parts"))
+        .select("doc_id", "_text", F.inline(F.when(F.size(parts) >= width, F.transform(F.sequence(F.lit(0), F.size(parts) - width), window))))
     )
-    first = windows.groupBy("window.a", "window.b").agg(F.min(F.struct("doc_id", "_text", "part")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    first = windows.groupBy("window.a", "window.b").agg(F.min(F.struct("doc_id", "_text", "part", "end")).alias("first"), F.count("*").alias("n")).filter("n > 1")
     # Joined by the pair as one value, the sums are dealt anew, and Spark can split a common window over tasks.
     first = first.select(F.struct("a", "b").alias("window"), "first")
     same = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("_text") == F.col("first._text"))
-    later = windows.join(first, "window").filter(~(same & (F.col("part") < F.col("first.part") + width)))
-    covered = F.array_distinct(F.flatten(F.collect_set(F.sequence(F.col("part"), F.col("part") + width - 1))))
+    later = windows.join(first, "window").filter(~(same & (F.col("part") <= F.col("first.end"))))
+    covered = F.array_distinct(F.flatten(F.collect_set(F.sequence("part", "end"))))
     return later.groupBy("doc_id", "_text").agg(covered.alias("gone"))
 
 
@@ -98,8 +98,9 @@ def _without(parts: Column, gone: Column) -> Column:
 def drop_repeated_lines(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """`docs` without repeated passages, plus `n_lines` and `n_removed`, the lines removed in whole or in part.
 
-    A text that loses every line becomes empty.
+    Columns of these names in `docs` are replaced.  A text that loses every line becomes empty.
     """
+    docs = docs.drop("n_lines", "n_removed")
     gone = repeated_parts(docs, width).select(F.col("doc_id").alias("_id"), F.col("_text").alias("_hash"), "gone")
     joined = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
     rest = F.when(F.col("gone").isNotNull(), bind(parts_of(F.col("text")), lambda parts: _without(parts, F.col("gone"))))
@@ -114,8 +115,10 @@ def drop_repeated_lines(docs: DataFrame, width: int = WIDTH) -> DataFrame:
 
 def keep_new_lines(docs: DataFrame) -> DataFrame:
     """`docs` without repeated passages; documents of which nothing is left go."""
-    slim = drop_repeated_lines(docs)
-    return slim.filter((F.col("n_removed") == 0) | F.col("text").rlike(WORD)).select(*docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]  # in a struct, their names meet no others
+    slim = drop_repeated_lines(docs.select("doc_id", "text", (F.struct(*others) if others else F.lit(0)).alias("others")))
+    kept = slim.filter((F.col("n_removed") == 0) | F.col("text").rlike(WORD))
+    return kept.select(*[c if c in ("doc_id", "text") else F.col("others")[c].alias(c) for c in docs.columns])
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
