@@ -102,8 +102,8 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     plan = mix_sources(docs, words)
     plan = plan.select(F.struct("doc_id", "source", "size").alias("_key"), F.size(F.filter("copies", lambda n: (n > 0) & (2 * n >= F.col("size")))).alias("_copies"))
     plan = plan.groupBy("_key").agg(F.max("_copies").alias("_copies")).filter("_copies > 0")
-    chosen = docs.withColumn("_key", key).join(plan, "_key")
-    return chosen.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    chosen = docs.select(key.alias("_key"), F.struct("*").alias("_row")).join(plan, "_key")
+    return chosen.select("_row", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("_row.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
