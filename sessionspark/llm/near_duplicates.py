@@ -205,16 +205,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
 def keep_one_of_each(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows of `docs` that are not a near copy of a document with a smaller doc_id.
 
-    Of rows that repeat a doc_id one stays.  Rows without a doc_id go by their text: one
+    Of rows that repeat a doc_id and its text one stays.  Rows without a doc_id go by their text: one
     of each stays, unless a row with a doc_id has the same.
     """
     gone = near_duplicates(docs, width, threshold).filter("not kept").select("doc_id")
-    named, unnamed = docs.filter("doc_id is not null"), docs.filter("doc_id is null")
-    same = [F.xxhash64("text"), F.xxhash64(F.lit(1), "text")]
-    known = named.select(F.struct(*same).alias("_same"))
-    others = unnamed.withColumn("_same", F.struct(*same)).dropDuplicates(["_same"]).join(known, "_same", "left_anti")
+    same = F.struct(F.xxhash64("text"), F.xxhash64(F.lit(1), "text")).alias("same")
+    rows = docs.select("doc_id", same, F.struct("*").alias("row"))
+    named, unnamed = rows.filter("doc_id is not null"), rows.filter("doc_id is null")
+    others = unnamed.dropDuplicates(["same"]).join(named.select("same"), "same", "left_anti")
     # Repeats are combined before the shuffle.
-    return named.join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(*docs.columns).union(others.select(*docs.columns))
+    return named.join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id", "same"]).select("row.*").union(others.select("row.*"))
 
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
