@@ -69,6 +69,7 @@ class Encoder:
         for piece in table.ids:
             self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
+        self.reach = max(map(len, table.ids))
         self.known = {c for piece in table.ids for c in piece}
         self.inside = {piece[i : i + 2] for piece in table.ids for i in range(len(piece) - 1)}
         joined = any(BLANK in piece.lstrip(BLANK) for piece in table.ids)
@@ -108,15 +109,17 @@ class Encoder:
 
     def backtrack(self, text: str) -> list[str]:
         """Pieces of a text whose characters are all in the vocabulary."""
-        failed = 0  # bit i: no way leads from position i to the end
+        failed = bytearray(len(text) + 1)  # set where no way leads from a position to the end
         taken: list[str] = []
         at, last, size = 0, None, len(text)
-        longest, pairs = self.automaton.iter_long, self.pairs
-        piece = next(longest(text))[1]
+        pairs, reach = self.pairs, self.reach
+        # The automaton copies what it is given, so it only gets as much as a piece can hold.
+        longest = lambda at: next(self.automaton.iter_long(text[at : at + reach]))[1]
+        piece = longest(0)
         while True:
             while piece is not None:
                 end = at + len(piece)
-                if not failed >> end & 1:
+                if not failed[end]:
                     if last is None:
                         break
                     fits = pairs.get((last, piece))
@@ -128,9 +131,9 @@ class Encoder:
                 if end == size:
                     return taken
                 at, last = end, piece
-                piece = next(longest(text, at))[1]
+                piece = longest(at)
             else:
-                failed |= 1 << at
+                failed[at] = 1
                 end = at
                 at -= len(taken.pop())
                 last = taken[-1] if taken else None
