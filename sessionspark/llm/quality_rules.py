@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from sessionspark.llm.text import SPACE, WORD, bind, read, total, whole_text
 
-#: Frequent function words of English, German, French, Spanish, Italian, Portuguese and Dutch.
+#: Frequent function words of English, German, French, Spanish, Italian, Portuguese, Dutch, the
+#: Scandinavian languages, Polish, Czech, Romanian, Turkish, Indonesian and Hungarian.
 STOP_WORDS = (
     "a an and are as at be by for from has have he in is it of on or that the this to was with "
     "das dem den der des die ein eine im ist mit nicht sich sie und von zu für auf "
@@ -25,10 +26,17 @@ STOP_WORDS = (
     "al con del el es las lo los no para por se su una y "
     "che di e gli i nel non per sono "
     "com da do em não o os um uma "
-    "dat een het niet op te van voor zijn"
+    "dat een het niet op te van voor zijn "
+    "att av det den ett jeg og på som till är "
+    "i na nie się w z że "
+    "je se ve že "
+    "cu din este la și "
+    "bir bu da ile ve "
+    "dan di ini itu yang "
+    "az egy és hogy nem"
 ).split()
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stop_words")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stop_words", "n_letter_words", "n_latin_words")
 
 
 @dataclass(frozen=True)
@@ -52,7 +60,9 @@ PROSE_RULES = (
     Rule("word_length", "word_chars", "n_words", low=2.0, high=16.0),
     Rule("symbols", "n_symbols", "n_words", high=0.1),
     Rule("repeated_lines", "n_dup_lines", "n_lines", high=0.4),
-    Rule("stop_words", "n_stop_words", "n_words", low=0.06),
+    Rule("letters", "n_letter_words", "n_words", low=0.6),
+    # The stop words are in Latin letters, so they say nothing about words in others.
+    Rule("stop_words", "n_stop_words", "n_latin_words", low=0.06),
 )
 
 
@@ -96,6 +106,9 @@ def measure(docs: DataFrame) -> DataFrame:
                 "n_words": F.size(words).cast("long"),
                 "n_lines": F.size(lines).cast("long"),
                 "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
+                # Letters follow digits and nearly all signs, and Latin ones come before those of other scripts.
+                "n_letter_words": F.size(F.filter(words, lambda w: F.lower(w) >= "a")).cast("long"),
+                "n_latin_words": F.size(F.filter(words, lambda w: F.lower(w).between("a", "\u0250"))).cast("long"),
                 "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(*STOP_WORDS))).cast("long"),
                 "n_repeat_words": bind(windows, lambda w: F.when(F.size(F.array_distinct(w)) == F.size(w), F.lit(0).cast("long")).otherwise(_covered(w, 3))),
             }
