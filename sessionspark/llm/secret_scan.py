@@ -8,10 +8,12 @@ counts, the number of runs above and below the alphabet's middle, and the correl
 of neighbouring characters.  The sum of their squared deviations is small for random
 text and large for language.
 
-How small it must be depends on the length.  Runs of letters in one case serve as
-decoys: for each length band, the cut is the largest one at which the decoys that
-would pass are at most `false_share` of the runs that pass.  Short runs, which the
-tests tell apart badly, thereby need stronger evidence than long ones.
+How small it must be depends on the length.  It is never more than nearly all random text
+stays below (RANDOM).  Runs that are plainly words - in one case, or joined as in slugs,
+identifiers and paths - are no secrets and serve as decoys: the share of a length band's decoys
+below a cut tells how many of its other runs would get there by chance, and the cut is the
+largest one at which these are at most `false_share` of the runs that pass.  Short runs, which
+the tests tell apart badly, thereby need stronger evidence than long ones.
 
 Null texts count as empty; repeated rows are scanned alike; spans are in code points
 with the end excluded.  Everything is built-in Spark SQL.
@@ -37,8 +39,11 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 #: Characters of base64 in the order of their values; the middle splits them for the runs test.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 SPAN = "array<struct<start:int,end:int,text:string>>"
-#: Cuts on the joint statistic that are tried, the width of a length band and the last band.
-CUTS = 60
+#: A stretch between signs that is made of words, glued or told apart by capitals, and a short number.
+WORDS = r"(?:^|(?<=[/_=+-]))(?:[a-z]+|[A-Z]+|[A-Z]?[a-z]+(?:[A-Z][a-z]{2,}){0,30})?[0-9]{0,4}(?:[/_=+-]+|$)"
+#: 99 in 100 random texts stay below this value of the joint statistic.
+RANDOM = 12
+#: The width of a length band and the last band.
 BAND = 8
 BANDS = 16
 
@@ -85,7 +90,7 @@ def randomness(run: Column) -> Column:
         x, a = v["x"], v["a"]
         n = F.size(x).cast("double")
         counts = F.transform(F.array_distinct(x), lambda c: F.size(F.filter(x, lambda y: y == c)))
-        squares = total(F.transform(counts, lambda c: (c * c).cast("long")))
+        squares = total(F.transform(counts, lambda c: c.cast("long") * c))
         chi = (a / n * squares - n - (a - 1)) / F.sqrt(2 * (a - 1))
         pairs = F.zip_with(F.slice(x, 1, F.size(x) - 1), F.slice(x, 2, F.size(x) - 1), lambda p, q: F.struct(p.alias("p"), q.alias("q")))
         turns = F.size(F.filter(pairs, lambda t: (t["p"] < a / 2) != (t["q"] < a / 2)))
@@ -99,15 +104,18 @@ def randomness(run: Column) -> Column:
 
 
 def random_cuts(runs: DataFrame, false_share: float) -> DataFrame:
-    """The largest cut per length band at which decoys stay below `false_share`.
+    """The largest cut per length band at which runs that pass by chance stay below `false_share`.
 
     `runs` has band, level (the joint statistic, rounded up) and decoy.  The result
     has a row per band at most.
     """
-    counts = runs.filter(F.col("level") < CUTS).groupBy("band", "level").agg(F.sum(F.col("decoy").cast("long")).alias("decoys"), F.count("*").alias("all"))
-    upto = Window.partitionBy("band").orderBy("level")
-    passing = counts.select("band", "level", F.sum("decoys").over(upto).alias("decoys"), F.sum("all").over(upto).alias("all"))
-    return passing.filter(F.col("decoys") <= false_share * F.col("all")).groupBy("band").agg(F.max("level").alias("cut"))
+    decoy = F.col("decoy").cast("long")
+    counts = runs.groupBy("band", "level").agg(F.sum(decoy).alias("decoys"), F.sum(1 - decoy).alias("others"))
+    band = Window.partitionBy("band")
+    upto = lambda c: F.sum(c).over(band.orderBy("level"))
+    passing = counts.select("band", "level", *[f(c).alias(n) for c in ("decoys", "others") for f, n in ((upto, c), (lambda c: F.sum(c).over(band), f"all_{c}"))])
+    by_chance = F.col("decoys") * F.col("all_others") <= false_share * F.col("others") * F.col("all_decoys")
+    return passing.filter((F.col("level") <= RANDOM) & by_chance).groupBy("band").agg(F.max("level").alias("cut"))
 
 
 def scan(docs: DataFrame, false_share: float = 0.01) -> DataFrame:
@@ -119,8 +127,8 @@ def scan(docs: DataFrame, false_share: float = 0.01) -> DataFrame:
             s["start"].alias("start"),
             s["end"].alias("end"),
             F.least(F.floor((s["end"] - s["start"]) / BAND), F.lit(BANDS)).cast("int").alias("band"),
-            F.least(F.ceil(randomness(s["text"])), F.lit(CUTS)).cast("int").alias("level"),
-            s["text"].rlike("^([a-z]+|[A-Z]+|[A-Z][a-z]+)$").alias("decoy"),
+            F.least(F.ceil(randomness(s["text"])), F.lit(RANDOM + 1)).cast("int").alias("level"),
+            (F.regexp_replace(s["text"], WORDS, "") == "").alias("decoy"),
         ),
     )
     slim = lambda found: F.transform(found, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
