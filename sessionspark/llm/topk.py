@@ -53,12 +53,25 @@ def _packed(vectors: DataFrame, blocks: int, width: int, prefix: str) -> DataFra
     return dealt.groupBy("block").applyInPandas(pack, f"{block} int, {ids} array<long>, {data} binary")
 
 
-def _scores(row: pd.Series, width: int) -> np.ndarray:
-    """Scores of a pair of blocks; a query's own row gets minus infinity."""
+def exact_products(q: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """Inner products of whole numbers, kept exact: where doubles would round, `q` is multiplied in parts."""
+    if not q.size or not c.size:
+        return np.zeros((len(q), len(c)), np.int64)
+    bits = 53 - int(q.shape[1] * np.abs(c).max()).bit_length()
+    total, place = np.zeros((len(q), len(c)), np.int64), 0
+    while q.any():
+        part = np.fmod(q, 2.0**bits)
+        total += (part @ c.T).astype(np.int64) << place
+        q, place = (q - part) / 2.0**bits, place + bits
+    return total
+
+
+def _scores(row: pd.Series, width: int, own: int) -> np.ndarray:
+    """Scores of a pair of blocks; `own` is what a query gets with its own row."""
     q = np.frombuffer(row["q_data"]).reshape(-1, width)
     c = np.frombuffer(row["c_data"]).reshape(-1, width)
-    scores = q @ c.T  # whole numbers far below 2**53, so exact in doubles
-    scores[np.asarray(row["q_ids"])[:, None] == np.asarray(row["c_ids"])[None, :]] = -np.inf
+    scores = exact_products(q, c)
+    scores[np.asarray(row["q_ids"])[:, None] == np.asarray(row["c_ids"])[None, :]] = own
     return scores
 
 
@@ -69,9 +82,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024)
     """
     usable = materialize(quantised(vectors, scale))
     size, width, peak = usable.agg(F.count("*"), F.max(F.size("x")), F.max(F.array_max(F.transform("x", F.abs)))).first()
-    width, reach = max(width or 0, 1), int((width or 0) * (peak or 0) ** 2) + 1
-    if reach >= 2**53:
-        raise ValueError("scores would not be exact: use a smaller scale")
+    width, reach = max(width or 0, 1), int(width or 0) * int(peak or 0) ** 2 + 1
+    if reach >= 2**61:
+        raise ValueError("scores would not fit a long: use a smaller scale")
     queries = usable.filter(is_query)
     c_blocks, q_blocks = -(-size // BLOCK) or 1, -(-queries.count() // BLOCK) or 1
     every = lambda n, name: F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias(name)
@@ -92,9 +105,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024)
         def count(frames: Iterator[pd.DataFrame], span: int = span, step: int = step) -> Iterator[pd.DataFrame]:
             for frame in frames:
                 for _, row in frame.iterrows():
-                    over = _scores(row, width) - np.array([b["low"] for b in row["bounds"]], float)[:, None]
+                    over = _scores(row, width, -reach - 1) - np.array([b["low"] for b in row["bounds"]], np.int64)[:, None]
                     i, j = np.nonzero((over >= 0) & (over < span))
-                    slot, n = np.unique(i * RANGES + over[i, j].astype(np.int64) // step, return_counts=True)
+                    slot, n = np.unique(i * RANGES + over[i, j] // step, return_counts=True)
                     yield pd.DataFrame({"query_id": np.asarray(row["q_ids"])[slot // RANGES], "part": slot % RANGES, "n": n})
 
         counts = pairs.join(bounds, "q_block").repartition(*deal).mapInPandas(count, "query_id long, part long, n long")
@@ -116,10 +129,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024)
     def keep(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for _, row in frame.iterrows():
-                scores = _scores(row, width)
-                low = np.array([b["low"] for b in row["bounds"]], float)[:, None]
+                scores = _scores(row, width, -reach - 1)
+                low = np.array([b["low"] for b in row["bounds"]], np.int64)[:, None]
                 i, j = np.nonzero(scores >= low)
-                hits = pd.DataFrame({"query_id": np.asarray(row["q_ids"])[i], "vec_id": np.asarray(row["c_ids"])[j], "score": scores[i, j].astype(np.int64)})
+                hits = pd.DataFrame({"query_id": np.asarray(row["q_ids"])[i], "vec_id": np.asarray(row["c_ids"])[j], "score": scores[i, j]})
                 # No pair of blocks can add more than its own k best to the result.
                 yield hits.sort_values(["score", "vec_id"], ascending=[False, True]).groupby("query_id").head(k)
 
