@@ -5,7 +5,9 @@ documents far more often than chance allows.  It forms a trie.  A word is read b
 intersection of that trie with a Levenshtein automaton, built state by state as words
 ask for it, so a misspelt term is found in one pass over its letters and most words end
 after a few.  A misspelling is one letter too many, missing or replaced, or two neighbours
-swapped.  What clean training texts hold is a word of its own and no misspelling.
+swapped; the first and the last letter are right.  Digits and signs that stand for letters, and letters drawn out, are read as what they
+stand for.  What clean training texts hold is a word of its own and no misspelling, and so is
+every word of a public vocabulary, when one is given.
 
 A found term counts by how surely it marked toxic documents, less when it is misspelt.
 The window of words around it decides whether it is used or quoted: inside quotation
@@ -17,6 +19,9 @@ labelled rows the lexicon is empty and every text gets that score.
 
 from __future__ import annotations
 
+import json
+import os
+import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -37,6 +42,10 @@ FUZZY = 5
 #: Evidence (log-likelihood ratio) and share of toxic documents that make a term.
 EVIDENCE, SURE = 16.0, 0.8
 WINDOW = 8
+#: Digits and signs written for letters, and three or more of a letter in a row.
+DISGUISE = str.maketrans("013457@$", "oieastas")
+DRAWN_OUT = re.compile(r"(.)\1\1+")
+DISGUISED = re.compile(r"[013457@$]|(.)\1\1")
 QUOTED, MISSPELT, NONE = 0.4, 0.8, 0.02
 MARKS = "\"'“”„«»‘’`()[]<>*_.,;:!?-"
 QUOTES = ("\"", "“", "”", "„", "«", "»")
@@ -54,10 +63,17 @@ def _sample(text: Column, seed: int) -> Column:
     return bind(F.split(text, " "), lambda ws: F.array_min(F.transform(ws, lambda w, i: F.xxhash64(F.lit(seed), w, F.get(ws, i + 1)))))
 
 
-def lexicon(texts: DataFrame) -> tuple[dict[str, float], frozenset[str]]:
+def vocabulary_words(path: str) -> list[str]:
+    """The whole words of a tokenizer file whose tokens mark word ends by `</w>`."""
+    with open(path, encoding="utf-8") as file:
+        tokens = json.load(file)["model"]["vocab"]
+    return [t.removesuffix("</w>") for t in tokens if t.endswith("</w>") and t[0].isalpha()]
+
+
+def lexicon(texts: DataFrame, words: list[str] = ()) -> tuple[dict[str, float], frozenset[str]]:
     """Terms and how surely each marks a toxic text; `texts` has text and toxic (0 or 1).
 
-    With them come the beginnings of words in clean texts that look like misspelt terms.
+    With them come the beginnings of words in clean texts and in `words` that look like misspelt terms.
 
     Copies of a text share its rare words, which then look like marks of toxicity.  So
     texts that share a MinHash sample of their word pairs share one vote.
@@ -99,7 +115,9 @@ def lexicon(texts: DataFrame) -> tuple[dict[str, float], frozenset[str]]:
             yield frame[[finder.is_misspelt(t) for t in frame["term"]]]
 
     clean = counts.filter("others > 0").select("term").mapInPandas(look_alikes, "term string").collect()  # one edit from a term each
-    return terms, frozenset(r["term"] for r in clean)
+    finder = TermFinder(terms)
+    common = {t for t in beginnings(" ".join(words)) if finder.is_misspelt(t)}
+    return terms, frozenset(common.union(r["term"] for r in clean))
 
 
 class TermFinder:
@@ -112,6 +130,7 @@ class TermFinder:
     def __init__(self, terms: dict[str, float], clean: frozenset[str] = frozenset()):
         self.clean = clean
         self.children: list[dict[str, int]] = [{}]
+        self.letter = [""]
         self.weight, self.fuzzy = {}, [False]
         for term, weight in terms.items():
             node = 0
@@ -121,11 +140,12 @@ class TermFinder:
                 if node == len(self.children):
                     self.children.append({})
                     self.fuzzy.append(False)
+                    self.letter.append(c)
                 self.fuzzy[node] |= fuzzy
             self.weight[node] = weight, weight * MISSPELT if fuzzy else 0.0
         self.states: dict[frozenset, int] = {}
         self.members: list[frozenset] = []
-        self.value: list[tuple[float, float]] = []  # of terms as they are, and misspelt
+        self.value: list[tuple[float, dict[str, float]]] = []  # of terms as they are, and misspelt by last letter
         self.moves: list[dict[str, int]] = []
         self.dead = self.state(frozenset())
         self.start = self.state(self.closed({(0, 1)}))
@@ -140,8 +160,12 @@ class TermFinder:
             self.states[places] = len(self.members)
             self.members.append(places)
             self.moves.append({})
-            ends = lambda left: [self.weight[n][1 - left] for n, edits in places if edits == left and n in self.weight]
-            self.value.append((max(ends(1), default=0.0), max(ends(0), default=0.0)))
+            ends = [(n, edits) for n, edits in places if n in self.weight]
+            misspelt: dict[str, float] = {}
+            for n, edits in ends:
+                if edits == 0:
+                    misspelt[self.letter[n]] = max(self.weight[n][1], misspelt.get(self.letter[n], 0.0))
+            self.value.append((max((self.weight[n][0] for n, edits in ends if edits == 1), default=0.0), misspelt))
         return self.states[places]
 
     def move(self, state: int, letter: str) -> int:
@@ -177,7 +201,7 @@ class TermFinder:
     def is_misspelt(self, word: str) -> bool:
         """Whether the whole word is a misspelt term."""
         states = list(self.read(word))
-        return len(states) == len(word) > 0 and self.value[states[-1]][1] > 0
+        return len(states) == len(word) > 0 and self.value[states[-1]][1].get(word[-1], 0.0) > 0
 
     def find(self, word: str) -> float:
         """The weight of the surest term that the word begins with, or 0."""
@@ -186,16 +210,27 @@ class TermFinder:
             exact, misspelt = self.value[state]
             if exact > best:
                 best = exact
-            if misspelt > best and word[:n] not in self.clean:
-                best = misspelt
+            if misspelt and misspelt.get(word[n - 1], 0.0) > best and word[:n] not in self.clean:
+                best = misspelt[word[n - 1]]
         return best
 
+    def exact(self, word: str) -> float:
+        """The weight of the surest term that the word begins with as it is written, or 0."""
+        return max((self.value[state][0] for state in self.read(word)), default=0.0)
+
+    def judge(self, word: str) -> float:
+        """`find`, or what the word stands for when it is disguised."""
+        weight = self.find(word)
+        if not weight and DISGUISED.search(word) and not word.isdigit():
+            weight = MISSPELT * self.exact(DRAWN_OUT.sub(r"\1", word.translate(DISGUISE)))
+        return weight
+
     def score(self, text: str) -> tuple[float, int]:
         """The text's toxicity from 0 to 1 and its number of terms."""
         words = text.lower().split()
         found = {}
         for word in set(words):
-            weight = self.find(word.strip(MARKS))
+            weight = self.judge(word.strip(MARKS))
             if weight:
                 found[word] = weight
         if not found:
@@ -214,16 +249,16 @@ class TermFinder:
         return max(used, quoted * QUOTED, NONE), n
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, sample: int = SAMPLE) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, sample: int = SAMPLE, words: list[str] = ()) -> DataFrame:
     """doc_id, score and n_terms of every text.
 
     `labels` has doc_id and toxic; its rows where `learn` holds teach the lexicon, up to
-    `sample` of them.
+    `sample` of them.  `words` are no misspelt terms.  Repeated rows are scored alike.
     """
     known = labels.filter(learn & F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", F.col("toxic").cast("int"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     teaching = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id").select("text", "toxic")  # at most `sample` short rows
-    terms, clean = lexicon(teaching)
+    terms, clean = lexicon(teaching, words)
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         finder = TermFinder(terms, clean)
@@ -239,5 +274,6 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, sample: in
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity by a lexicon learned from four fifths of the labels."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
-    scored = score_toxicity(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"), ~held_out)
+    words = vocabulary_words(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    scored = score_toxicity(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"), ~held_out, words=words)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "n_terms")
