@@ -26,3 +26,13 @@ def test_few_and_no_rows(spark):
     few = spark.createDataFrame([(0, [1.0]), (1, [2.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in top_k(few, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 2 * 1024 * 1024)]
     assert top_k(few.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_large_components_keep_scores_exact(spark):
+    vectors = {i: [20_000.0 + i * 3.5, -19_999.25 * i, 1e5 / (i + 1), float(i)] for i in range(30)}
+    got = top_k(spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>"), F.col("vec_id") % 10 == 0, 5).collect()
+    whole = {i: [math.floor(c * 1024) for c in v] for i, v in vectors.items()}
+    score = lambda a, b: sum(x * y for x, y in zip(whole[a], whole[b]))
+    assert max(score(0, i) for i in vectors) > 2**53
+    want = {(q, rank + 1, i, -s) for q in range(0, 30, 10) for rank, (s, i) in enumerate(sorted((-score(q, i), i) for i in vectors if i != q)[:5])}
+    assert {tuple(r) for r in got} == want
