@@ -15,6 +15,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 from sessionspark.operators.percentiles import exact_percentiles
 
 FEATURES = ("mean", "std", "min", "max")
+#: Terms of the kernel's series around a cell's centre.
+TERMS = 12
 
 
 def _long(features: DataFrame, names=FEATURES, keys=()) -> DataFrame:
@@ -158,10 +161,12 @@ def target_density(targets: DataFrame, points: int = 200, col: str = "target") -
     """Gaussian kernel density of the targets on `points` grid points.
 
     Bandwidth h = s * n^(-1/5) with the sample standard deviation s; the
-    grid spans min - 3h to max + 3h.  Each target row adds its kernel value
-    at every grid point (the grid is an array literal, exploded in the same
-    stage), and a partial aggregate on the grid index sums them before the
-    shuffle, so only `points` rows per task cross the network.
+    grid spans min - 3h to max + 3h.
+
+    Targets in a cell half a bandwidth wide are summed up by the powers of
+    their distances from its centre.  The kernel's Hermite series turns these
+    TERMS sums into the cell's share at any grid point, with an error below
+    1e-11 of a kernel's peak.  So a target costs a few products and meets no grid point.
     """
     vals = targets.select(F.col(col).alias("t")).where(F.col("t").isNotNull() & ~F.isnan("t"))
     stats = vals.agg(
@@ -177,13 +182,22 @@ def target_density(targets: DataFrame, points: int = 200, col: str = "target") -
         return empty
     start, stop = float(stats["lo"]) - 3 * h, float(stats["hi"]) + 3 * h
     step = (stop - start) / (points - 1)
-    grid = [start + i * step for i in range(points - 1)] + [stop]
+    grid = np.array([start + i * step for i in range(points - 1)] + [stop])
+    at = (F.col("t") - F.lit(start)) / F.lit(h)
+    placed = vals.select(F.floor(at * 2).alias("cell"), (at - (F.floor(at * 2) + 0.5) / 2).alias("v"))
+    powers = [F.sum(F.pow("v", F.lit(k)) / math.factorial(k)).alias(f"m{k}") for k in range(TERMS)]
+    cells = placed.groupBy("cell").agg(*powers)
+
+    def shares(frames):
+        for frame in frames:
+            u = (grid[:, None] - start) / h - (frame["cell"].to_numpy() + 0.5) / 2
+            sums = frame[[f"m{k}" for k in range(TERMS)]].to_numpy().T
+            series = np.polynomial.hermite_e.hermeval(u, sums[:, None, :], tensor=False)
+            yield pd.DataFrame({"i": np.arange(points), "s": (series * np.exp(-u * u / 2)).sum(axis=1)})
+
+    sums = cells.mapInPandas(shares, "i int, s double").groupBy("i").agg(F.sum("s").alias("s"))
     norm = n * h * math.sqrt(2 * math.pi)
-    g = F.array(*[F.lit(x) for x in grid])
-    parts = vals.select(F.posexplode(g).alias("i", "g"), "t")
-    z = (F.col("g") - F.col("t")) / F.lit(h)
-    sums = parts.groupBy("i", "g").agg(F.sum(F.exp(F.lit(-0.5) * z * z)).alias("_s"))
-    return sums.select(F.col("i").cast("int").alias("i"), "g", (F.col("_s") / F.lit(norm)).alias("density"))
+    return sums.select("i", F.get(F.array(*map(F.lit, grid.tolist())), F.col("i")).alias("g"), (F.greatest("s", F.lit(0.0)) / norm).alias("density"))
 
 
 PROFILE_COLUMNS = ("mean", "std", "min", "max", "target")

@@ -5,9 +5,8 @@ runs logging a span of steps again later.  `metric_long` resolves those
 repeats (latest logging wins) and splits metric names into title and series;
 everything else reads that long table.
 
-Scale notes: every grouping is by run version (and step); the windows that
-need step order are partitioned by version, and their partitions hold one row
-per validation check of one run.  The publish gate is a true sequential fold
+Scale notes: every grouping is by run version (and step).  The early stop
+follows a run in pieces of bounded length.  The publish gate is a true sequential fold
 (the best value moves only when a row fires), so it reads each run's checks in
 step order, a batch at a time, and carries only the best value along; rows that
 can never fire (at or below the step floor) are filtered out on the JVM side.
@@ -29,6 +28,9 @@ from sessionspark.functions.columns import is_finite
 VAL_NAMES = ("loss/val", "val_loss")
 TRAIN_NAMES = ("loss/train", "train_loss")
 
+#: Steps of a run that one task follows at a time.
+PIECE_STEPS = 50_000
+
 
 def split_metric_name(name: Column) -> tuple[Column, Column]:
     """(title, series): text before the first '/' and the rest, or the name
@@ -105,31 +107,44 @@ def best_checkpoints(checks: DataFrame, k: int = 3) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("version", "rank", "step", "val_loss")
 
 
-def early_stop(checks: DataFrame, patience: int | Column = 150) -> DataFrame:
+def early_stop(checks: DataFrame, patience: int | Column = 150, piece_steps: int = PIECE_STEPS) -> DataFrame:
     """Per version: the step where `patience` checks in a row failed to beat
     every earlier loss, and the best loss up to there.  `patience` may be a
     column of `checks`, for runs with settings of their own.
 
     A check improves when its loss is strictly below the minimum of all
-    earlier checks (the first always improves).  wait = checks since the
-    last improving one, so the stop is the first check with wait = patience.
+    earlier checks (the first always improves), so the last improving one is
+    the first that reached the minimum so far.  wait = checks since then, and
+    the stop is the first check with wait = patience.
+
+    A run is followed in pieces of `piece_steps` steps, so no task holds all
+    of it: each piece adds one row with its number of checks and its minimum,
+    and carries on from the pieces before it.
     """
-    by_run = Window.partitionBy("version").orderBy("step")
-    before = by_run.rowsBetween(Window.unboundedPreceding, -1)
-    upto = by_run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    seq = checks.withColumn("_n", F.row_number().over(by_run))
-    seq = seq.withColumn("_prev_min", F.min("val_loss").over(before))
-    seq = seq.withColumn("_improved", F.col("_prev_min").isNull() | (F.col("val_loss") < F.col("_prev_min")))
-    seq = seq.withColumn("_last_imp", F.max(F.when(F.col("_improved"), F.col("_n"))).over(upto))
-    seq = seq.withColumn("_wait", F.col("_n") - F.col("_last_imp"))
-    stops = seq.groupBy("version").agg(F.min(F.when(F.col("_wait") >= patience, F.col("step"))).alias("stop_step"))
-    joined = checks.join(stops, "version")
-    scope = joined.where(F.col("stop_step").isNull() | (F.col("step") <= F.col("stop_step")))
-    best = scope.groupBy("version", "stop_step").agg(
-        F.min_by(F.struct("val_loss", "step"), F.struct("val_loss", "step")).alias("b")
+    patience = patience if isinstance(patience, Column) else F.lit(patience)
+    placed = checks.select("version", "step", "val_loss", patience.alias("_patience"), F.floor(F.col("step") / piece_steps).alias("_piece"))
+    in_piece = Window.partitionBy("version", "_piece").orderBy("step")
+    placed = placed.withColumn("_n", F.row_number().over(in_piece).cast("long"))
+    pieces = placed.groupBy("version", "_piece").agg(F.count(F.lit(1)).alias("_size"), F.min(F.struct("val_loss", "_n", "step")).alias("_low"))
+    earlier = Window.partitionBy("version").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+
+    def moved(low: str) -> Column:
+        """A minimum whose position counts from the start of the run."""
+        return F.struct(F.col(low)["val_loss"].alias("val_loss"), (F.col(low)["_n"] + F.col("_before")).alias("_n"), F.col(low)["step"].alias("step"))
+
+    pieces = pieces.withColumn("_before", F.coalesce(F.sum("_size").over(earlier), F.lit(0))).withColumn("_low", moved("_low"))
+    pieces = pieces.select("version", "_piece", "_before", F.min("_low").over(earlier).alias("_earlier_low"))
+    upto = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seen = placed.withColumn("_low", F.min(F.struct("val_loss", "_n", "step")).over(upto)).join(pieces, ["version", "_piece"])
+    seen = seen.withColumn("_best", F.least("_earlier_low", moved("_low")))
+    waited = F.col("_n") + F.col("_before") - F.col("_best._n")
+    ends = seen.groupBy("version").agg(
+        F.min(F.when(waited >= F.col("_patience"), F.struct("step", "_best"))).alias("_stop"),
+        F.max_by("_best", "step").alias("_last"),
     )
-    return best.select(
-        "version", "stop_step", F.col("b.step").alias("best_step"), F.col("b.val_loss").alias("best_loss")
+    best = F.coalesce("_stop._best", "_last")
+    return ends.select(
+        "version", F.col("_stop.step").alias("stop_step"), best["step"].alias("best_step"), best["val_loss"].alias("best_loss")
     )
 
 

@@ -14,24 +14,22 @@ from sessionspark.operators import linear_quantile as LQ
 from sessionspark.operators import notebook as NB
 from sessionspark.plans.bar_jobs import bar_ingest, bar_resample
 from sessionspark.operators import samples as SM
+from sessionspark.operators.sessions import clean_session_arrays
 from sessionspark.plans.bar_jobs import session_arrays
 from sessionspark.session import materialize, work_dir
 from sessionspark.sources.tables import read_table
 
-def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(SM.build_samples(session_arrays(spark, data_dir)))
+def _samples(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    """symbol, date, split and target of every sample, and the columns named in `more`: x
+    (quantised inputs), last_price or closes (the whole day).
 
-def _raw_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quantised and raw samples side by side: x (quantised), raw inputs,
-    last input close, the whole day's closes and the target."""
-    arrays = session_arrays(spark, data_dir)
+    The samples are stored on the way, and what a stored table holds is written whether it is
+    read or not, so a job names what it needs.
+    """
     grid, spec = SessionGrid(), SampleSpec()
-    m = spec.input_len(grid.n_units)
-    cols = SM.sample_columns(SM.with_day_split(arrays), grid, spec).where("input_ok")
-    x = SM.quantise(F.col("cr"), F.col("p1"), F.col("p99"), m, spec)
-    return materialize(
-        cols.select("symbol", "date", "split", x.alias("x"), F.col("inp").alias("raw_x"), "last_price", "closes", "target")
-    )
+    cols = SM.sample_columns(SM.with_day_split(session_arrays(spark, data_dir)), grid, spec).where("input_ok")
+    x = SM.quantise(F.col("cr"), F.col("p1"), F.col("p99"), spec.input_len(grid.n_units), spec)
+    return materialize(cols.withColumn("x", x).select("symbol", "date", "split", "target", *more))
 
 def sample_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense position of every sample within its split, by (symbol, date)."""
@@ -52,8 +50,8 @@ def quantile_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The empirical nine-quantile model table with its global fallback rows."""
     return FC.fit_quantile_model(_samples(spark, data_dir)).table()
 
-def _val_forecasts(spark: SparkSession, data_dir: str, split: str = "val", raw: bool = False) -> DataFrame:
-    samples = _raw_samples(spark, data_dir) if raw else _samples(spark, data_dir)
+def _val_forecasts(spark: SparkSession, data_dir: str, split: str = "val", *more: str) -> DataFrame:
+    samples = _samples(spark, data_dir, *more)
     model = FC.fit_quantile_model(samples)
     return FC.with_forecast(samples.where(F.col("split") == split), model)
 
@@ -77,8 +75,8 @@ def quantile_train_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on train, report per validation sample its target and mean loss."""
     return FC.per_sample_loss(_val_forecasts(spark, data_dir)).select("symbol", "date", "target", "loss")
 
-def _val_losses_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
-    samples = _samples(spark, data_dir)
+def _val_losses_indexed(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    samples = _samples(spark, data_dir, *more)
     model = FC.fit_quantile_model(samples)
     val = FC.per_sample_loss(FC.with_forecast(samples.where(F.col("split") == "val"), model))
     idx = IX.sample_index(samples).where(F.col("split") == "val").select("symbol", "date", "idx")
@@ -94,47 +92,46 @@ def batch_epoch_loss(spark: SparkSession, data_dir: str, batch_size: int = 50000
 
 def worst_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation sample with the highest loss, with input and forecast."""
-    return FC.worst_sample(_val_losses_indexed(spark, data_dir))
+    return FC.worst_sample(_val_losses_indexed(spark, data_dir, "x"))
 
 def ood_weight(spark: SparkSession, data_dir: str, threshold: float = 36.0) -> DataFrame:
     """Norm flag and doubled loss for out-of-distribution inputs, every split."""
-    samples = _samples(spark, data_dir)
+    samples = _samples(spark, data_dir, "x")
     model = FC.fit_quantile_model(samples)
     return FC.ood_weight(FC.with_forecast(samples, model), threshold)
 
 def forecast_detail(spark: SparkSession, data_dir: str, split: str = "val") -> DataFrame:
     """Per validation sample: forecast prices, interval and percent errors."""
-    return FC.forecast_detail(_val_forecasts(spark, data_dir, split, raw=True)).drop("prices")
+    return FC.forecast_detail(_val_forecasts(spark, data_dir, split, "last_price")).drop("prices")
 
 
 def forecast_labels(spark: SparkSession, data_dir: str, split: str = "val") -> DataFrame:
     """Display texts of every validation forecast: option label with its
     performance, last price, median, interval, changes and per-quantile texts."""
-    f = _val_forecasts(spark, data_dir, split, raw=True)
+    f = _val_forecasts(spark, data_dir, split, "last_price")
     return FC.forecast_labels(FC.forecast_detail(f), FC.performance(f))
 
 def forecast_ranking(spark: SparkSession, data_dir: str, split: str = "val", top: int = 15) -> DataFrame:
     """The 15 validation samples with the best forecast performance."""
-    f = _val_forecasts(spark, data_dir, split, raw=True)
-    return FC.rank_forecasts(f.withColumn("x", F.col("raw_x")), top=top)
+    return FC.rank_forecasts(_val_forecasts(spark, data_dir, split, "x", "last_price"), top=top)
 
 def forecast_ranking_skipped(spark: SparkSession, data_dir: str, split: str = "val") -> DataFrame:
     """How many samples the ranking skipped for a wrong input length."""
-    f = _val_forecasts(spark, data_dir, split, raw=True)
-    return FC.skipped_for_length(f.withColumn("x", F.col("raw_x")))
+    return FC.skipped_for_length(_val_forecasts(spark, data_dir, split, "x"))
 
 def forecast_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart series per look-up: the day, the input part, the actual price and
     the nine quantile price forecasts at the target position."""
-    samples = _raw_samples(spark, data_dir)
-    model = FC.fit_quantile_model(samples)
-    f = FC.with_forecast(samples, model)
+    model = FC.fit_quantile_model(_samples(spark, data_dir))
     requests = read_table(spark, data_dir, "lookup_requests")
     req = requests.where(F.col("symbol").isNotNull()).select(
         "request_id", IX.normalise_symbol(F.col("symbol")).alias("symbol"), F.col("session_date").alias("date")
     )
-    matched = req.join(f, ["symbol", "date"])
-    return FC.overlay_series(matched)
+    # Only the bars of the days asked for are read into sessions again.
+    bars = read_table(spark, data_dir, "price_bars").withColumn("date", F.to_date("ts")).join(req, ["symbol", "date"], "left_semi")
+    asked = SM.sample_columns(clean_session_arrays(bars, read_table(spark, data_dir, "bar_files"))).where("input_ok")
+    f = FC.with_forecast(asked.select("symbol", "date", "closes", "last_price", "target"), model)
+    return FC.overlay_series(req.join(f, ["symbol", "date"]))
 
 def batch_train_loss(spark: SparkSession, data_dir: str, batch_size: int = 50000, seed: int = 0) -> DataFrame:
     """Mean per-sample loss of the model over each shuffled training batch."""
@@ -176,7 +173,7 @@ def vector_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     callable: here the linear quantile model fitted on the training split,
     which computes its features from each vector.  Output: symbol, date,
     split and the nine quantile forecasts."""
-    samples = _samples(spark, data_dir)
+    samples = _samples(spark, data_dir, "x")
     features = materialize(SM.sample_features(samples).where(F.col("split") == "train"))
     model = LQ.fit_linear_quantiles(features)
     width = SampleSpec().input_len(SessionGrid().n_units)
@@ -195,14 +192,12 @@ def trained_forecast_ranking(spark: SparkSession, data_dir: str, split: str = "v
     `model_path` names a saved model to score with.  Without one, a model is trained on the
     training split, saved in the shared checkpoint folder and loaded from there.
     """
-    samples = _raw_samples(spark, data_dir)
-    features = materialize(SM.sample_features(samples))
+    samples = _samples(spark, data_dir, "x", "last_price")
+    features = materialize(SM.sample_features(samples, keep=("split", "last_price")))
     if model_path is None:
         model_path = work_dir(spark, "linear-quantile-model")
         LQ.fit_linear_quantiles(features.where(F.col("split") == "train")).save(spark, model_path)
-    model = LQ.LinearQuantileModel.load(spark, model_path)
-    last = samples.select("symbol", "date", "last_price")
-    return rank_by_model(features.where(F.col("split") == split).join(last, ["symbol", "date"]), model)
+    return rank_by_model(features.where(F.col("split") == split), LQ.LinearQuantileModel.load(spark, model_path))
 
 
 def rank_by_model(features: DataFrame, model: LQ.LinearQuantileModel) -> DataFrame:

@@ -5,9 +5,11 @@ decisions a training run takes from its validation losses."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sessionspark.operators import metrics as M
 from sessionspark.session import materialize
+from sessionspark.sources.files import read_version_metrics
 from sessionspark.sources.tables import read_table
 
 
@@ -24,6 +26,13 @@ def metric_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _long(spark, data_dir)
 
 
+def metric_files_ingest(spark: SparkSession, metrics_dir: str) -> DataFrame:
+    """The long metric table of the files `metrics_dir`/version_N/metrics.csv, each read by its own header."""
+    rows = read_version_metrics(spark, metrics_dir)
+    title, series = M.split_metric_name(F.col("metric"))
+    return rows.select("version", "step", title.alias("title"), series.alias("series"), "value")
+
+
 def metric_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and validation loss by step per run, with log10 values."""
     return M.metric_curves(_long(spark, data_dir))

@@ -6,16 +6,16 @@
   row's file name (`_metadata.file_path`), so no per-file loop runs on the
   driver.
 * Per-version metric CSV files `version_{N}/metrics.csv` with a `step`
-  column and one column per metric: one scan over all versions (or one),
-  unpivoted to the long (version, step, metric, value) form; the version
-  comes from the folder name.
+  column and one column per metric, in any order: one scan over all versions
+  (or one) to the long (version, step, metric, value) form.  Each file is read
+  by its own header; the version comes from the folder name.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,7 +66,12 @@ def read_version_metrics(spark: SparkSession, root: str, version: int | None = N
 
     All versions by default, or only `version`.  A missing folder gives an
     empty frame.  Every column except `step` is a metric; empty cells are
-    dropped.
+    dropped, and so are lines without a step and headers that a resumed run
+    wrote again.
+
+    The first line of each file names its cells, so trainers may write other
+    columns or another order.  Headers are one short row per file and meet the
+    lines in a join; the driver only learns how wide the widest is.
     """
     empty = spark.createDataFrame([], "version bigint, step bigint, metric string, value double")
     pattern = os.path.join(root, f"version_{version}" if version is not None else "version_*", "metrics.csv")
@@ -76,20 +81,29 @@ def read_version_metrics(spark: SparkSession, root: str, version: int | None = N
     found = p.getFileSystem(conf).globStatus(p)
     if found is None or len(found) == 0:
         return empty
-    wide = spark.read.option("header", True).csv(pattern)
-    metrics = [c for c in wide.columns if c != "step"]
-    if not metrics:
-        return empty
-    with_version = wide.withColumn(
-        "version", F.regexp_extract(F.col("_metadata.file_path"), r"version_([0-9]+)/", 1).cast("bigint")
+    lines = spark.read.text(pattern).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line")
+    )
+    # Within a file's first block, rows keep the order of its lines.
+    first = lines.where("block = 0").withColumn("at", F.monotonically_increasing_id())
+    headers = first.groupBy("path").agg(F.min_by("line", "at").alias("header"))
+    commas = F.length("header") - F.length(F.replace("header", F.lit(","), F.lit("")))
+    width = (headers.agg(F.max(commas)).first()[0] or 0) + 1
+
+    def cells(line: str) -> Column:
+        parsed = F.from_csv(line, ", ".join(f"c{i} string" for i in range(width)))
+        return F.array(*[parsed[f"c{i}"] for i in range(width)])
+
+    named = headers.select("path", "header", cells("header").alias("names"))
+    rows = lines.join(named, "path").where("line != header").select("path", "names", cells("line").alias("cells"))
+    step = F.get("cells", (F.array_position("names", "step") - 1).cast("int"))
+    long = rows.select(
+        F.regexp_extract("path", r"version_([0-9]+)/", 1).cast("bigint").alias("version"),
+        step.try_cast("bigint").alias("step"),
+        F.inline(F.arrays_zip(F.col("names").alias("metric"), F.col("cells").alias("text"))),
     )
-    long = with_version.unpivot(["version", "step"], metrics, "metric", "value")
-    return long.select(
-        "version",
-        F.col("step").cast("bigint").alias("step"),
-        "metric",
-        F.col("value").try_cast("double").alias("value"),
-    ).where(F.col("value").isNotNull())
+    value = F.col("text").try_cast("double")
+    return long.where("metric != 'step' and step is not null").select("version", "step", "metric", value.alias("value")).where("value is not null")
 
 
 def latest_version_metrics(spark: SparkSession, root: str) -> DataFrame:

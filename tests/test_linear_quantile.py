@@ -57,7 +57,7 @@ def test_linear_fit_job_shape(spark, data_root):
 def test_vector_scoring_equals_numpy(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     got = {(r["symbol"], r["date"]): r["pred"] for r in FJ.vector_scoring(spark, d).collect()}
-    samples = FJ._samples(spark, d)
+    samples = FJ._samples(spark, d, "x")
     from sessionspark.operators import samples as SM
     from pyspark.sql import functions as F
 

@@ -95,3 +95,22 @@ def test_review_equals_the_single_decisions(spark, data_root):
     stops = {r["version"]: (r["stop_step"], r["best_step"], r["best_loss"]) for r in MJ.early_stop(spark, d).collect()}
     for r in review:
         assert (r["stop_step"], r["best_step"], r["best_loss"]) == stops.get(r["version"], (None, None, None))
+
+
+@pytest.mark.parametrize("piece", [1, 7, 1000])
+def test_early_stop_is_the_same_in_pieces_of_any_length(spark, piece):
+    dice = np.random.default_rng(4)
+    runs = {v: [(int(s), float(x)) for s, x in zip(np.cumsum(dice.integers(1, 4, 60)), dice.integers(0, 30 - v, 60))] for v in range(12)}
+    runs[12] = [(s, 50.0 - s) for s in range(40)]  # never stops
+    checks = spark.createDataFrame([(v, s, x) for v, rows in runs.items() for s, x in rows], "version bigint, step bigint, val_loss double")
+    want = {}
+    for v, rows in runs.items():
+        best, wait, stop = (math.inf, None), 0, None
+        for step, loss in rows:
+            best, wait = ((loss, step), 0) if loss < best[0] else (best, wait + 1)
+            if wait == 9:
+                stop = step
+                break
+        want[v] = (stop, best[1], best[0])
+    got = {r["version"]: tuple(r)[1:] for r in M.early_stop(checks, 9, piece_steps=piece).collect()}
+    assert got == want and len({stop is None for stop, *_ in want.values()}) == 2

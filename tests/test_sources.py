@@ -51,3 +51,23 @@ def test_symbol_with_a_blank_is_read_from_the_file_name(spark, tmp_path):
 
     (tmp_path / "A B+C_1min_2024-01.csv").write_text("timestamp,open,high,low,close,volume\n2024-01-02 09:30:00,1,1,1,1,1\n")
     assert [r["symbol"] for r in read_bar_csv(spark, str(tmp_path)).collect()] == ["A B+C"]
+
+
+def test_each_metric_file_is_read_by_its_own_header(spark, tmp_path):
+    files = {
+        0: "step,train_loss,val_loss\n0,1,2\n1,3,4\n",
+        1: "val_loss,train_loss,step\n20,10,0\nval_loss,train_loss,step\n40,30,1\n",  # resumed with its header again
+        2: 'loss/val,step,"rate, warm-up"\nNaN,5,0.5\n,6,-inf\n,,7\n',
+        3: "",
+        4: "step\n0\n",
+    }
+    for version, text in files.items():
+        os.makedirs(tmp_path / f"version_{version}")
+        (tmp_path / f"version_{version}" / "metrics.csv").write_text(text)
+    os.makedirs(tmp_path / "version_5")
+    got = {(r["version"], r["step"], r["metric"]): str(r["value"]) for r in FS.read_version_metrics(spark, str(tmp_path)).collect()}
+    assert got == {
+        (0, 0, "train_loss"): "1.0", (0, 0, "val_loss"): "2.0", (0, 1, "train_loss"): "3.0", (0, 1, "val_loss"): "4.0",
+        (1, 0, "train_loss"): "10.0", (1, 0, "val_loss"): "20.0", (1, 1, "train_loss"): "30.0", (1, 1, "val_loss"): "40.0",
+        (2, 5, "loss/val"): "nan", (2, 5, "rate, warm-up"): "0.5", (2, 6, "rate, warm-up"): "-inf",
+    }
