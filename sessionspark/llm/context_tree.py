@@ -14,8 +14,9 @@ that end in the same two bytes stay together next, again 2**24 at most.  What is
 two shortest levels is one row per last byte and decision, 65,280 at most.  Weights then go
 the same way back, from the short contexts to the long ones.
 
-Scoring deals texts into blocks, asks once per block for each distinct gram and word,
-and joins the answers back, so no task and no broadcast holds the model.  A unigram model
+Scoring deals texts into blocks and asks once per block for each distinct gram and word.  The
+sorted questions and their answers travel as packed arrays, one per block and part of the
+model, so no task and no broadcast holds the model and few rows are shuffled.  A unigram model
 of words with add-one smoothing is scored alongside as the baseline.
 
 Letters A-Z are read in lower case.  A null text counts as empty and has only its end.
@@ -38,7 +39,7 @@ DEPTH = 6
 DEEP, NEAR = 4, 2
 #: Bytes of text per block when a corpus is large, and the least number of blocks.
 BLOCK_BYTES = 24 << 20
-BLOCKS = 40
+BLOCKS = 12
 SLICE = 1 << 20
 #: Grams per group of contexts, and the least number of groups.
 GROUP = 200_000
@@ -80,6 +81,15 @@ def slices(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[
             yield frame.iloc[at.iloc[0] : at.iloc[-1] + 1], [texts[i] for i in at]
 
 
+def packed(keys: np.ndarray) -> bytes:
+    """Ascending keys as their steps, which compress well."""
+    return np.diff(keys, prepend=0).tobytes()
+
+
+def unpacked(steps: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(steps, np.int64))
+
+
 class Tally:
     """Sums per key, added in batches and compacted when the batches outgrow the sums."""
 
@@ -304,25 +314,38 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     blocks = max(BLOCKS, size // BLOCK_BYTES)
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)).cast("int")).repartition(blocks, "block")
 
+    slots = max(GROUPS, grams // GROUP) | 1  # odd, so that every byte of a key counts in the remainder
+
     def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        asked: dict[int, Tally] = {}
+        asked: dict[int, list[np.ndarray]] = {}
         for frame in frames:
             for block, part in frame.groupby("block"):
-                tally = asked.setdefault(block, Tally())
+                found = asked.setdefault(block, [])
                 for _, part_texts in slices(iter([part])):
-                    for keys in (gram_keys(part_texts)[0], word_keys(part_texts)[0]):
-                        keys = np.unique(keys)
-                        tally.add(keys, np.zeros(len(keys), np.int64))
-                if tally.waiting > 2_000_000:
-                    tally.compact()
-        for block, tally in asked.items():
-            yield pd.DataFrame({"block": block, "key": tally.compact()[0]})
-
-    answers = dealt.mapInPandas(ask, "block int, key long").join(values, "key").select("block", "key", "value")
+                    found += [np.unique(keys(part_texts)[0]) for keys in (gram_keys, word_keys)]
+                    if sum(map(len, found[1:])) > 4_000_000:
+                        found[:] = [np.unique(np.concatenate(found))]
+        for block, found in asked.items():
+            keys = np.unique(np.concatenate(found))
+            slot = keys % slots
+            order = np.argsort(slot, kind="stable")
+            parts = np.split(keys[order], np.cumsum(np.bincount(slot, minlength=slots))[:-1])
+            yield pd.DataFrame({"block": block, "slot": range(slots), "keys": [packed(p) for p in parts]})
+
+    def answer(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        known = known.sort_values("key")
+        keys, values = known["key"].to_numpy(), known["value"].to_numpy()
+        found = [values[np.searchsorted(keys, unpacked(k))].tobytes() for k in asked["keys"]]
+        return pd.DataFrame({"block": asked["block"], "keys": asked["keys"], "answers": found})
+
+    asked = dealt.mapInPandas(ask, "block int, slot int, keys binary").where(F.octet_length("keys") > 0)
+    of_slot = values.withColumn("slot", F.pmod("key", F.lit(slots)).cast("int")).groupBy("slot")
+    answers = asked.groupBy("slot").cogroup(of_slot).applyInPandas(answer, "block int, keys binary, answers binary")
 
     def score(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        order = np.argsort(known["key"].to_numpy())
-        keys, values = known["key"].to_numpy()[order], known["value"].to_numpy()[order]
+        keys = np.concatenate([unpacked(k) for k in known["keys"]])
+        order = np.argsort(keys)
+        keys, values = keys[order], np.concatenate([np.frombuffer(v) for v in known["answers"]])[order]
         out = []
         for part, part_texts in slices(iter([rows])):
             grams, gram_starts = gram_keys(part_texts)
