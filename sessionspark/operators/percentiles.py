@@ -3,98 +3,59 @@
 Spark's `percentile` aggregate keeps every distinct value of a group in one
 buffer, which is right for bounded groups (a symbol's sessions) but not for
 a whole table.  `exact_percentiles` instead narrows down the order
-statistics it needs: one pass counts rows per equal-width bucket between the
-current bounds (with each bucket's min and max), the buckets holding the
-wanted ranks become the new bounds, and once a bucket is small its distinct
-values with their counts are read directly.  The driver only ever sees one
-histogram of `bins` rows or at most `gather_limit` distinct values.
+statistics it needs: a pass counts rows per bucket of the ranges that hold
+wanted ranks, with each bucket's lowest and highest value, and the buckets
+that these ranks fall into are the next pass's ranges.  All ranges share one
+job and `bins` buckets, which is all that the driver ever sees.
 
-Each pass splits a bucket whose min and max differ into at least two
-non-empty buckets, and a bucket whose min equals its max is resolved at
-once, so the search always ends; with 4096 buckets a handful of passes
-narrows any double range.  Positions and interpolation follow NumPy's
-linear method, so results agree with it bit for bit.
+The ends of a range fall into different buckets, so every pass splits it, and
+a range of one value is resolved; a few passes narrow any range of doubles.
+Positions and interpolation follow NumPy's linear method, so results agree
+with it bit for bit.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionspark.functions.columns import lerp_value
 
 
-def _bucket(v: Column, lo: float, hi: float, bins: int) -> Column:
-    width = (hi - lo) / bins
-    b = F.floor((v - F.lit(lo)) / F.lit(width)).cast("int")
-    return F.least(F.greatest(b, F.lit(0)), F.lit(bins - 1))
-
-
-def select_ranks(
-    values: DataFrame, col: str, ranks: list[int], lo: float, hi: float, bins: int = 4096, gather_limit: int = 50000
-) -> dict[int, float]:
-    """Values at the given 0-based ranks of the ascending non-null column.
-
-    Each pass runs one histogram job over the buckets still open; all
-    buckets small enough to read are then resolved by one more job that
-    gathers their distinct values with counts.
-    """
+def select_ranks(values: DataFrame, col: str, ranks: list[int], lo: float, hi: float, bins: int = 4096) -> dict[int, float]:
+    """Values at the given 0-based ranks of the ascending non-null column, whose ends are `lo` and `hi`."""
     found: dict[int, float] = {}
-    pending = [(F.lit(True), lo, hi, 0, sorted(set(ranks)))]
     v = F.col(col)
-    while pending:
-        nxt = []
-        small = []  # (condition, base rank, ranks inside, key)
-        for cond, a, b, base, wanted in pending:
-            if a == b:
-                for r in wanted:
-                    found[r] = a
-                continue
-            bk = _bucket(v, a, b, bins)
-            hist = sorted(
-                values.where(cond).groupBy(bk.alias("b"))
-                .agg(F.count(F.lit(1)).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"))
-                .collect()
-            )
-            cum = base
-            for row in hist:
-                inside = [r for r in wanted if cum <= r < cum + row["n"]]
-                if inside:
-                    bcond = cond & (bk == row["b"])
-                    if row["lo"] == row["hi"]:
-                        for r in inside:
-                            found[r] = row["lo"]
-                    elif row["n"] <= gather_limit:
-                        small.append((bcond, cum, inside))
-                    else:
-                        nxt.append((bcond, row["lo"], row["hi"], cum, inside))
-                cum += row["n"]
-        if small:
-            key = F.lit(None).cast("int")
-            for i, (bcond, _, _) in reversed(list(enumerate(small))):
-                key = F.when(bcond, F.lit(i)).otherwise(key)
-            rows = (
-                values.select(key.alias("k"), v.alias("v")).where(F.col("k").isNotNull())
-                .groupBy("k", "v").agg(F.count(F.lit(1)).alias("n")).collect()
-            )
-            by_key: dict[int, list] = {}
-            for row in rows:
-                by_key.setdefault(row["k"], []).append((row["v"], row["n"]))
-            for i, (_, cum, inside) in enumerate(small):
-                running = cum
-                for value, n in sorted(by_key.get(i, [])):
-                    for r in inside:
-                        if running <= r < running + n:
-                            found[r] = value
-                    running += n
-        pending = nxt
+    ranges = [(lo, hi, 0, sorted(set(ranks)))]  # ends, rows before it, ranks inside
+    while ranges:
+        found |= {rank: a for a, b, _, wanted in ranges if a == b for rank in wanted}
+        ranges = [r for r in ranges if r[0] < r[1]]
+        if not ranges:
+            break
+        parts = max(2, bins // len(ranges))
+        cell = F.lit(None).cast("int")
+        for i, (a, b, _, _) in enumerate(ranges):
+            part = F.floor((v - F.lit(a)) / F.lit(b - a) * parts).cast("int")
+            cell = F.when(v.between(a, b), F.lit(i * parts) + F.greatest(F.lit(0), F.least(part, F.lit(parts - 1)))).otherwise(cell)
+        counts = (
+            values.select(cell.alias("cell"), v.alias("v")).where("cell is not null")
+            .groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).orderBy("cell").collect()
+        )
+        narrower = []
+        for i, (_, _, before, wanted) in enumerate(ranges):
+            for row in counts:
+                if row["cell"] // parts == i:
+                    inside = [rank for rank in wanted if before <= rank < before + row["n"]]
+                    if inside:
+                        narrower.append((row["lo"], row["hi"], before, inside))
+                    before += row["n"]
+        ranges = narrower
     return found
 
 
-def exact_percentiles(df: DataFrame, col: str, qs, bins: int = 4096, gather_limit: int = 50000,
-                      with_count: bool = False):
+def exact_percentiles(df: DataFrame, col: str, qs, bins: int = 4096, with_count: bool = False):
     """Percentiles `qs` (fractions) of the non-null values of `col`, NumPy's
     linear interpolation at position q*(n-1).  None for an empty column.
     With `with_count`, returns (percentiles, number of values)."""
@@ -112,6 +73,6 @@ def exact_percentiles(df: DataFrame, col: str, qs, bins: int = 4096, gather_limi
         k1 = min(k + 1, n - 1)
         plan.append((k, k1, pos - k))
         ranks.update((k, k1))
-    at = select_ranks(values, col, sorted(ranks), stats["lo"], stats["hi"], bins, gather_limit)
+    at = select_ranks(values, col, sorted(ranks), stats["lo"], stats["hi"], bins)
     out = [lerp_value(at[k], at[k1], g) for k, k1, g in plan]
     return (out, n) if with_count else out

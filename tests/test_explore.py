@@ -109,3 +109,14 @@ def test_exploration_report_writes_every_output(spark, sf001, tmp_path):
     for name in ("pca_scores", "kmeans_clusters", "pca_cluster_map", "target_density", "feature_target_pairs"):
         assert spark.read.parquet(os.path.join(out, name)).count() > 0
     assert spark.read.parquet(os.path.join(out, "pca_cluster_map")).count() == n_train
+
+
+@pytest.mark.parametrize("bins", [2, 16, 4096])
+def test_percentiles_of_a_whole_column_equal_numpy(spark, bins):
+    from sessionspark.operators.percentiles import exact_percentiles
+
+    dice = np.random.default_rng(2)
+    values = np.concatenate([dice.normal(size=400), dice.integers(0, 4, 300), [1e9, -1e9, 5e-324, 0.0]])
+    df = spark.createDataFrame([(float(v),) for v in values] + [(None,), (float("nan"),)], "v double")
+    qs = (0.0, 0.1, 0.5, 0.77, 1.0)
+    assert exact_percentiles(df, "v", qs, bins=bins, with_count=True) == (list(np.quantile(values, qs)), len(values))
