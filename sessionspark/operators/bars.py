@@ -15,7 +15,7 @@ sub-minute quotes spreads over all dates instead of landing in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionspark.functions.columns import (
@@ -86,16 +86,12 @@ def _winner_order() -> F.Column:
 def dedup_first(bars: DataFrame) -> DataFrame:
     """One row per (symbol, ts): earliest month text, then lowest file id.
 
-    Groups on (symbol, date, ts) so that a partitioning on (symbol, date),
-    which every session job shares, already satisfies it.
+    `bars` should be partitioned on (symbol, date), as every session job does
+    anyway; then one sort within the partitions settles all repeats.
     """
-    kept = bars.groupBy("symbol", "date", "ts").agg(
-        F.min_by(F.struct("close", "month", "file_id", "close_text"), _winner_order()).alias("w")
-    )
-    return kept.select(
-        "symbol", "ts", "date", F.col("w.close").alias("close"), F.col("w.month").alias("month"),
-        F.col("w.file_id").alias("file_id"),
-    )
+    deliveries = Window.partitionBy("symbol", "date", "ts").orderBy("month", "file_id", "close_text")
+    kept = bars.withColumn("_place", F.row_number().over(deliveries)).where("_place = 1")
+    return kept.select("symbol", "ts", "date", "close", "month", "file_id")
 
 
 def clean_bars(price_bars: DataFrame, bar_files: DataFrame) -> DataFrame:
@@ -104,7 +100,7 @@ def clean_bars(price_bars: DataFrame, bar_files: DataFrame) -> DataFrame:
     Idempotent: running it over its own output (all rows treated as from `ok`
     files) returns the same rows.
     """
-    return dedup_first(delivered_bars(price_bars, bar_files)).select(*CLEAN_BAR_COLUMNS)
+    return dedup_first(delivered_bars(price_bars, bar_files).repartition("symbol", "date")).select(*CLEAN_BAR_COLUMNS)
 
 
 def close_coercion(price_bars: DataFrame) -> DataFrame:
