@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from sessionspark.config import SessionGrid
 from sessionspark.operators import bars as B
+from sessionspark.operators import comovement, coverage
 from sessionspark.operators import sessions as S
+from sessionspark.session import materialize
 from sessionspark.sources.tables import read_table
 
 
@@ -93,3 +95,13 @@ def resampled_session_arrays(
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every downloaded file against the bars that arrived from it."""
     return B.delivery_audit(*_bars(spark, data_dir))
+
+
+def history_coverage(spark: SparkSession, data_dir: str, grid: SessionGrid = SessionGrid()) -> DataFrame:
+    """Every market day of every listed month, counted by what it became or lacks."""
+    return coverage.history_coverage(complete_sessions(spark, data_dir, grid), read_table(spark, data_dir, "bar_files"), grid)
+
+
+def symbol_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of minute returns for every pair of symbols over the sessions both have."""
+    return comovement.comovement(materialize(session_arrays(spark, data_dir)))

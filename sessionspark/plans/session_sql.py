@@ -262,3 +262,40 @@ SELECT i.file_id, f.status, f.n_rows AS listed_rows, count(b.file_id) AS deliver
 FROM files i LEFT JOIN bar_files f ON f.file_id = i.file_id LEFT JOIN bars b ON b.file_id = i.file_id
 GROUP BY i.file_id, f.file_id, f.status, f.n_rows
 """
+
+HISTORY_COVERAGE_SQL = f"""
+WITH {DELIVERED_BARS_CTE},
+days AS (SELECT symbol, date, min(ts) AS first_ts, max(ts) AS last_ts FROM clean GROUP BY symbol, date),
+spans AS (SELECT symbol, min(date) AS first, max(date) AS last FROM days GROUP BY symbol),
+market AS (SELECT DISTINCT date FROM days),
+listed AS (SELECT symbol, month, bool_or(status = 'ok') AS delivered FROM bar_files GROUP BY symbol, month),
+judged AS (
+  SELECT l.symbol, l.month, m.date,
+         CASE WHEN m.date IS NULL THEN NULL
+              WHEN d.first_ts = m.date + INTERVAL '570 minutes' AND d.last_ts = m.date + INTERVAL '959 minutes' THEN 'clean'
+              WHEN d.date IS NULL AND NOT l.delivered THEN 'not_downloaded'
+              WHEN d.date IS NULL AND (s.first IS NULL OR m.date < s.first OR m.date > s.last) THEN 'unlisted'
+              WHEN d.date IS NULL THEN 'no_bars'
+              WHEN d.first_ts < m.date + INTERVAL '570 minutes' OR d.last_ts > m.date + INTERVAL '959 minutes' THEN 'extra_hours'
+              WHEN d.first_ts > m.date + INTERVAL '570 minutes' THEN 'late_start'
+              ELSE 'early_end' END AS kind
+  FROM listed l LEFT JOIN market m ON strftime(m.date, '%Y-%m') = l.month
+  LEFT JOIN days d ON d.symbol = l.symbol AND d.date = m.date LEFT JOIN spans s ON s.symbol = l.symbol
+)
+SELECT symbol, month, count(date) AS market_days,
+       count(*) FILTER (WHERE kind = 'clean') AS clean, count(*) FILTER (WHERE kind = 'not_downloaded') AS not_downloaded,
+       count(*) FILTER (WHERE kind = 'unlisted') AS unlisted, count(*) FILTER (WHERE kind = 'no_bars') AS no_bars,
+       count(*) FILTER (WHERE kind = 'extra_hours') AS extra_hours, count(*) FILTER (WHERE kind = 'late_start') AS late_start,
+       count(*) FILTER (WHERE kind = 'early_end') AS early_end
+FROM judged GROUP BY symbol, month
+"""
+
+COMOVEMENT_SQL = f"""
+WITH grid AS ({CLEAN_SESSIONS_SQL}),
+steps AS (SELECT symbol, date, pos, close, lag(close) OVER (PARTITION BY symbol, date ORDER BY pos) AS before FROM grid),
+moves AS (SELECT symbol, date, pos, (close - before) / before AS x FROM steps WHERE close IS NOT NULL AND before <> 0)
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(DISTINCT a.date) AS n_days, count(*) AS n,
+       CASE WHEN count(*) > 1 AND min(a.x) < max(a.x) AND min(b.x) < max(b.x) THEN corr(a.x, b.x) END AS r
+FROM moves a JOIN moves b ON a.date = b.date AND a.pos = b.pos AND a.symbol < b.symbol
+GROUP BY a.symbol, b.symbol
+"""

@@ -16,6 +16,8 @@ CASES = [
     ("delivery_audit", BJ.delivery_audit, R.DELIVERY_AUDIT_SQL),
     ("bar_resample", BJ.bar_resample, R.MINUTE_BARS_SQL),
     ("complete_sessions", BJ.complete_sessions, R.SESSION_SUMMARY_SQL),
+    ("history_coverage", BJ.history_coverage, R.HISTORY_COVERAGE_SQL),
+    ("symbol_comovement", BJ.symbol_comovement, R.COMOVEMENT_SQL),
     ("session_clean", BJ.session_clean, R.CLEAN_SESSIONS_SQL),
     ("step_diff", BJ.step_diff, R.STEP_CHANGES_SQL),
     ("day_split", SJ.day_split, R.DAY_SPLIT_SQL),
@@ -35,3 +37,40 @@ def test_matches_sql(spark, data_root, name, job, sql, scale):
 
     d = os.path.join(data_root, scale)
     assert_same(job(spark, d), duck(d), sql)
+
+
+@pytest.mark.parametrize("block", [1, 3, 100])
+def test_comovement_equals_numpy_over_blocks(spark, block):
+    """Made-up prices with gaps, a flat symbol, one that stands at 0 and one alone on its days."""
+    import datetime as dt
+
+    import numpy as np
+
+    from sessionspark.operators.comovement import comovement
+
+    dice = np.random.default_rng(3)
+    prices = {}
+    for s in range(7):
+        for day in range(5):
+            if (s + day) % 4:
+                closes = (100 + dice.normal(size=30).cumsum()).round(2).tolist()
+                prices[f"S{s}", dt.date(2024, 3, 4 + day)] = [None] * (s if day == 2 else 0) + closes[s if day == 2 else 0:]
+    prices |= {("FLAT", day): [5.0] * 30 for _, day in list(prices)} | {("ZERO", day): [0.0] * 30 for _, day in list(prices)}
+    prices["LONE", dt.date(2024, 4, 1)] = [1.0, 2.0] * 15
+    rows = spark.createDataFrame([(s, day, c) for (s, day), c in prices.items()], "symbol string, date date, closes array<double>")
+    got = {(r["symbol_a"], r["symbol_b"]): (r["n_days"], r["n"], r["r"]) for r in comovement(rows, block).collect()}
+
+    moves = {}
+    for (s, day), c in prices.items():
+        for i, (a, b) in enumerate(zip(c, c[1:])):
+            if a and b is not None:
+                moves.setdefault(s, {})[day, i] = (b - a) / a
+    want = {}
+    for a in moves:
+        for b in moves:
+            both = sorted(moves[a].keys() & moves[b].keys())
+            if a < b and both:
+                x, y = ([moves[s][k] for k in both] for s in (a, b))
+                r = pytest.approx(np.corrcoef(x, y)[0, 1], abs=1e-9) if len(set(x)) > 1 < len(set(y)) else None
+                want[a, b] = (len({day for day, _ in both}), len(both), r)
+    assert got == want and not any("ZERO" in pair or "LONE" in pair for pair in got)
