@@ -65,18 +65,21 @@ def repeated_parts(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     def window(i: Column) -> Column:
         run = [F.get(parts, i + k) for k in range(width)]
         hashes = F.struct(*[F.xxhash64(*[part[half] for part in run]).alias(half) for half in ("a", "b")])
-        return F.struct(run[0]["at"].alias("part"), run[-1]["at"].alias("end"), hashes.alias("window"))
+        # First and last part in one number, as rows of windows are many.
+        place = F.shiftleft(run[0]["at"].cast("long"), 32) + run[-1]["at"]
+        return F.struct(place.alias("place"), hashes.alias("window"))
 
     windows = (
         docs.select("doc_id", F.xxhash64("text").alias("_text"), F.array_compact(F.transform(parts_of(F.col("text")), hashed)).alias("_parts"))
         .select("doc_id", "_text", F.inline(F.when(F.size(parts) >= width, F.transform(F.sequence(F.lit(0), F.size(parts) - width), window))))
     )
-    first = windows.groupBy("window.a", "window.b").agg(F.min(F.struct("doc_id", "_text", "part", "end")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    first = windows.groupBy("window.a", "window.b").agg(F.min(F.struct("doc_id", "_text", "place")).alias("first"), F.count("*").alias("n")).filter("n > 1")
     # Joined by the pair as one value, the sums are dealt anew, and Spark can split a common window over tasks.
     first = first.select(F.struct("a", "b").alias("window"), "first")
+    part, last = F.shiftright("place", 32).cast("int"), lambda place: place.bitwiseAND(F.lit(2**32 - 1)).cast("int")
     same = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("_text") == F.col("first._text"))
-    later = windows.join(first, "window").filter(~(same & (F.col("part") <= F.col("first.end"))))
-    covered = F.array_distinct(F.flatten(F.collect_set(F.sequence("part", "end"))))
+    later = windows.join(first, "window").filter(~(same & (part <= last(F.col("first.place")))))
+    covered = F.array_distinct(F.flatten(F.collect_set(F.sequence(part, last(F.col("place"))))))
     return later.groupBy("doc_id", "_text").agg(covered.alias("gone"))
 
 
