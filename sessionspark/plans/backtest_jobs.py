@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,9 @@ from sessionspark.plans.writers import new_run_id
 from sessionspark.session import materialize, work_dir
 from sessionspark.sources.tables import read_table
 
+#: Input lengths in minutes: a tenth to seven tenths of the day.
+CUTS = (39, 78, 117, 156, 195, 234, 273)
+
 
 def walk_forward_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample with the forecast that the weeks before it allowed: symbol, date, last_price, target, week, pred."""
@@ -77,8 +81,37 @@ def open_session_forecast(spark: SparkSession, data_dir: str, day: dt.date | Non
     return rank_by_model(open_samples, model)
 
 
-def _inputs(sessions: DataFrame, grid: SessionGrid, spec: SampleSpec) -> DataFrame:
-    """Summary features, last input price and target of every session with a whole input part."""
+def forecast_cut_search(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Train and validate the linear model with inputs up to each time in CUTS, against plain percentiles.
+
+    skill is the part of the percentiles' validation loss that the model saves.  The model of the
+    highest skill is saved under `model_path`, by default a new folder under the shared checkpoint
+    folder, in a folder named for its cut.  Without training or validation samples there are no rows.
+    """
+    grid = SessionGrid()
+    sessions = materialize(SM.with_day_split(session_arrays(spark, data_dir)).select("symbol", "date", "split", "closes"))
+    results, models = [], {}
+    for k in CUTS:
+        spec = SampleSpec(input_ratio=(k + 0.5) / grid.n_units)  # k whole steps
+        samples = materialize(_inputs(sessions, grid, spec, ("split", "last_price")))
+        models[k] = LQ.fit_linear_quantiles(samples.where("split = 'train'"))
+        if not models[k].n_train:
+            break
+        validated = FC.with_forecast(samples.where("split = 'val'"), FC.fit_quantile_model(samples))
+        loss = lambda pred: F.avg(FC.mean_of(FC.loss_array(pred, F.col("target"))))
+        n, plain, trained = validated.agg(F.count(F.lit(1)), loss(F.col("pred")), loss(models[k].forecast())).first()
+        if not n:
+            break
+        cut = dt.time(*divmod(grid.open_minute + (k - 1) * grid.unit_minutes, 60)).strftime("%H:%M")
+        results.append((k, cut, n, plain, trained, 1 - trained / plain if plain else None))
+    if results:
+        best = max(results, key=lambda r: (-math.inf if r[5] is None else r[5], -r[0]))[0]
+        models[best].save(spark, f"{model_path or work_dir(spark, 'cut-search-model')}/cut={best}")
+    return spark.createDataFrame(results, "k int, cut string, n bigint, plain_loss double, model_loss double, skill double")
+
+
+def _inputs(sessions: DataFrame, grid: SessionGrid, spec: SampleSpec, keep: tuple[str, ...] = ("last_price",)) -> DataFrame:
+    """Summary features, target and the columns `keep` of every session with a whole input part."""
     columns = SM.sample_columns(sessions, grid, spec).where("input_ok")
     x = SM.quantise(F.col("cr"), F.col("p1"), F.col("p99"), spec.input_len(grid.n_units), spec)
-    return SM.sample_features(columns.select("symbol", "date", "last_price", "target", x.alias("x")), keep=("last_price",))
+    return SM.sample_features(columns.select("symbol", "date", *keep, "target", x.alias("x")), keep=keep)

@@ -98,3 +98,29 @@ def test_first_day_has_no_forecast(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     first = read_table(spark, d, "price_bars").agg(F.to_date(F.min("ts"))).first()[0]
     assert BJ.open_session_forecast(spark, d, first).count() == 0
+
+
+def test_cut_search_equals_numpy(spark, data_root, tmp_path):
+    from sessionspark.plans import bar_jobs, forecast_jobs, sample_jobs
+
+    d = os.path.join(data_root, "sf0.001")
+    found = {r["k"]: r for r in BJ.forecast_cut_search(spark, d, str(tmp_path / "models")).collect()}
+    assert sorted(found) == list(BJ.CUTS) and found[39]["cut"] == "10:08" and found[273]["cut"] == "14:02"
+    whole = forecast_jobs.pinball_mean(spark, d).first()
+    assert (found[273]["n"], found[273]["plain_loss"]) == (whole["n"], pytest.approx(whole["loss"]))
+
+    splits = {(r["symbol"], r["date"]): r["split"] for r in sample_jobs.day_split(spark, d).collect()}
+    targets = {"train": {}, "val": {}}
+    for r in bar_jobs.session_arrays(spark, d).collect():
+        if None not in r["closes"][:39]:
+            targets[splits[r["symbol"], r["date"]]].setdefault(r["symbol"], []).append(max(r["closes"][292:]) - r["closes"][38])
+    every = [t for ts in targets["train"].values() for t in ts]
+    qs = np.arange(1, 10) / 10
+    losses = [
+        np.maximum((qs - 1) * miss, qs * miss).mean()
+        for symbol, ts in targets["val"].items() for t in ts for miss in [t - np.quantile(targets["train"].get(symbol, every), qs)]
+    ]
+    assert (found[39]["n"], found[39]["plain_loss"]) == (len(losses), pytest.approx(np.mean(losses)))
+    best = max(found.values(), key=lambda r: r["skill"])
+    assert os.listdir(tmp_path / "models") == [f"cut={best['k']}"]
+    assert LinearQuantileModel.load(spark, f"{tmp_path}/models/cut={best['k']}").n_train > 0
