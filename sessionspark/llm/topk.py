@@ -1,11 +1,10 @@
-"""Exact top-k search by distributed histogram selection.
+"""Exact top-k search over blocks of vectors.
 
 Vectors are packed into blocks and every block of queries meets every block of
-candidates once per pass.  A pass scores the pair with one matrix product and
-returns only counts per score range; the counts of all blocks, added up, show which
-range holds a query's k-th highest score, and the next pass splits that range again.
-When the ranges are single scores the k-th value is exact, and a last pass keeps what
-reaches it, ties by the smaller id.
+candidates once, in memory: blocks are stored singly, never as pairs.  One matrix product
+scores a pair.  A task keeps the k best candidates of each query so far, and only scores
+that reach the k-th of them are looked at; the k best of all tasks, ties by the smaller id,
+are the result.
 
 Components are quantised to `floor(scale * x)`, so scores are whole numbers and
 the result does not depend on the order of additions.  Vectors that are null, or hold a null or a
@@ -28,7 +27,10 @@ from sessionspark.llm.text import read
 from sessionspark.session import materialize
 
 BLOCK = 2048
-RANGES = 1024
+#: Blocks of candidates that one task compares with its queries.
+BLOCKS_A_TASK = 16
+#: Below every score, and a double holds it exactly.
+LOWEST = -(2**62)
 
 
 def quantised(vectors: DataFrame, scale: int) -> DataFrame:
@@ -55,9 +57,9 @@ def _packed(vectors: DataFrame, blocks: int, width: int, prefix: str) -> DataFra
 
 def exact_products(q: np.ndarray, c: np.ndarray) -> np.ndarray:
     """Inner products of whole numbers, kept exact: where doubles would round, `q` is multiplied in parts."""
-    if not q.size or not c.size:
-        return np.zeros((len(q), len(c)), np.int64)
     bits = 53 - int(q.shape[1] * np.abs(c).max()).bit_length()
+    if np.abs(q).max() < 2.0**bits:
+        return q @ c.T
     total, place = np.zeros((len(q), len(c)), np.int64), 0
     while q.any():
         part = np.fmod(q, 2.0**bits)
@@ -66,13 +68,38 @@ def exact_products(q: np.ndarray, c: np.ndarray) -> np.ndarray:
     return total
 
 
-def _scores(row: pd.Series, width: int, own: int) -> np.ndarray:
-    """Scores of a pair of blocks; `own` is what a query gets with its own row."""
-    q = np.frombuffer(row["q_data"]).reshape(-1, width)
-    c = np.frombuffer(row["c_data"]).reshape(-1, width)
-    scores = exact_products(q, c)
-    scores[np.asarray(row["q_ids"])[:, None] == np.asarray(row["c_ids"])[None, :]] = own
-    return scores
+class _Best:
+    """The k best candidates of each query of a block, so far."""
+
+    def __init__(self, query_ids: np.ndarray, k: int):
+        self.query_ids, self.k = query_ids, k
+        self.row, self.vec_id, self.score = (np.zeros(0, np.int64) for _ in range(3))
+        self.reach = np.full(len(query_ids), LOWEST)  # the k-th best score, once there are k
+
+    def add(self, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Take in the scores of further candidates, whose `ids` ascend."""
+        at = np.minimum(np.searchsorted(ids, self.query_ids), len(ids) - 1)
+        own = np.flatnonzero(ids[at] == self.query_ids)
+        scores[own, at[own]] = LOWEST
+        reach = self.reach
+        if len(ids) > self.k and (reach == LOWEST).any():
+            reach = np.maximum(reach, np.partition(scores, -self.k, axis=1)[:, -self.k].astype(np.int64))
+        row, column = np.nonzero(scores >= reach[:, None])
+        score = scores[row, column].astype(np.int64)
+        other = score > LOWEST
+        row = np.concatenate([self.row, row[other]])
+        vec_id = np.concatenate([self.vec_id, ids[column[other]]])
+        score = np.concatenate([self.score, score[other]])
+        order = np.lexsort((vec_id, -score, row))
+        row = row[order]
+        place = np.arange(len(row)) - np.searchsorted(row, row)
+        kept = place < self.k
+        self.row, self.vec_id, self.score = row[kept], vec_id[order][kept], score[order][kept]
+        last = place[kept] == self.k - 1
+        self.reach[self.row[last]] = self.score[last]
+
+    def table(self) -> pd.DataFrame:
+        return pd.DataFrame({"query_id": self.query_ids[self.row], "vec_id": self.vec_id, "score": self.score})
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024) -> DataFrame:
@@ -82,63 +109,31 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024)
     """
     usable = materialize(quantised(vectors, scale))
     size, width, peak = usable.agg(F.count("*"), F.max(F.size("x")), F.max(F.array_max(F.transform("x", F.abs)))).first()
-    width, reach = max(width or 0, 1), int(width or 0) * int(peak or 0) ** 2 + 1
-    if reach >= 2**61:
+    width = max(width or 0, 1)
+    if width * int(peak or 0) ** 2 >= 2**61:
         raise ValueError("scores would not fit a long: use a smaller scale")
     queries = usable.filter(is_query)
     c_blocks, q_blocks = -(-size // BLOCK) or 1, -(-queries.count() // BLOCK) or 1
-    every = lambda n, name: F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias(name)
-    q = _packed(queries, q_blocks, width, "q").select("*", every(c_blocks, "c_block"))
-    c = _packed(usable, c_blocks, width, "c").select("*", every(q_blocks, "q_block"))
-    pairs = materialize(q.join(c, ["q_block", "c_block"]))
-    deal = ["q_block", "c_block"]
-
-    span = 2 * reach  # scores under search lie in [low, low + span)
-    found = queries.select(F.col("vec_id").alias("query_id"), F.lit(-reach).cast("long").alias("low"))
-    in_block = F.pmod(F.xxhash64("query_id"), F.lit(q_blocks)).cast("int").alias("q_block")
-    above = F.lit(0).cast("long")
-    found = found.withColumn("above", above)  # candidates beyond the range under search
-    while span > 1:
-        step = -(-span // RANGES)
-        bounds = found.groupBy(in_block).agg(F.array_sort(F.collect_list(F.struct("query_id", "low"))).alias("bounds"))
-
-        def count(frames: Iterator[pd.DataFrame], span: int = span, step: int = step) -> Iterator[pd.DataFrame]:
-            for frame in frames:
-                for _, row in frame.iterrows():
-                    over = _scores(row, width, -reach - 1) - np.array([b["low"] for b in row["bounds"]], np.int64)[:, None]
-                    i, j = np.nonzero((over >= 0) & (over < span))
-                    slot, n = np.unique(i * RANGES + over[i, j] // step, return_counts=True)
-                    yield pd.DataFrame({"query_id": np.asarray(row["q_ids"])[slot // RANGES], "part": slot % RANGES, "n": n})
-
-        counts = pairs.join(bounds, "q_block").repartition(*deal).mapInPandas(count, "query_id long, part long, n long")
-        sums = counts.groupBy("query_id", "part").agg(F.sum("n").alias("n"))
-        down = Window.partitionBy("query_id").orderBy(F.desc("part"))
-        reached = sums.join(found, "query_id").withColumn("upto", F.col("above") + F.sum("n").over(down))
-        cut = reached.filter(F.col("upto") >= k).groupBy("query_id").agg(F.max(F.struct("part", (F.col("upto") - F.col("n")).alias("above"))).alias("cut"))
-        found = materialize(
-            found.join(cut, "query_id", "left").select(
-                "query_id",
-                (F.col("low") + F.coalesce(F.col("cut.part"), F.lit(0)) * step).alias("low"),
-                F.coalesce("cut.above", "above").alias("above"),
-            )
-        )
-        span = step
-
-    bounds = found.groupBy(in_block).agg(F.array_sort(F.collect_list(F.struct("query_id", "low"))).alias("bounds"))
-
-    def keep(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # Few blocks spread over single tasks; of many, each task takes several, so that fewer scores leave it.
+    c_tasks = min(c_blocks, max(BLOCKS_A_TASK, -(-c_blocks // BLOCKS_A_TASK)))
+    q = materialize(_packed(queries, q_blocks, width, "q").repartition(q_blocks))
+    c = materialize(_packed(usable, c_blocks, width, "c").repartition(c_tasks))
+
+    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best: dict[int, _Best] = {}
         for frame in frames:
-            for _, row in frame.iterrows():
-                scores = _scores(row, width, -reach - 1)
-                low = np.array([b["low"] for b in row["bounds"]], np.int64)[:, None]
-                i, j = np.nonzero(scores >= low)
-                hits = pd.DataFrame({"query_id": np.asarray(row["q_ids"])[i], "vec_id": np.asarray(row["c_ids"])[j], "score": scores[i, j]})
-                # No pair of blocks can add more than its own k best to the result.
-                yield hits.sort_values(["score", "vec_id"], ascending=[False, True]).groupby("query_id").head(k)
-
-    hits = pairs.join(bounds, "q_block").repartition(*deal).mapInPandas(keep, "query_id long, vec_id long, score long")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return hits.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+            for row in frame.itertuples():
+                found = best.setdefault(row.q_block, _Best(np.asarray(row.q_ids), k))
+                scores = exact_products(*(np.frombuffer(data).reshape(-1, width) for data in (row.q_data, row.c_data)))
+                found.add(scores, np.asarray(row.c_ids))
+        for found in best.values():
+            yield found.table()
+
+    # This join hands each task a few blocks of either side and needs neither side whole.
+    pairs = c.crossJoin(q.hint("shuffle_replicate_nl"))
+    hits = pairs.mapInPandas(search, "query_id long, vec_id long, score long")
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return hits.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from sessionspark.llm import topk
 from sessionspark.llm.topk import top_k
 
 
@@ -36,3 +37,16 @@ def test_large_components_keep_scores_exact(spark):
     assert max(score(0, i) for i in vectors) > 2**53
     want = {(q, rank + 1, i, -s) for q in range(0, 30, 10) for rank, (s, i) in enumerate(sorted((-score(q, i), i) for i in vectors if i != q)[:5])}
     assert {tuple(r) for r in got} == want
+
+
+def test_blocks_are_stored_once_and_not_as_pairs(spark, monkeypatch):
+    stored, plain = [], topk.materialize
+    monkeypatch.setattr(topk, "BLOCK", 2)
+    monkeypatch.setattr(topk, "materialize", lambda df: stored.append(plain(df)) or stored[-1])
+    vectors = {i: [math.sin(i * 2.3 + j) for j in range(4)] for i in range(40)}
+    got = top_k(spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>"), F.col("vec_id") % 2 == 0, 3).collect()
+    whole = {i: [math.floor(c * 1024) for c in v] for i, v in vectors.items()}
+    score = lambda a, b: sum(x * y for x, y in zip(whole[a], whole[b]))
+    want = {(q, rank + 1, i, -s) for q in range(0, 40, 2) for rank, (s, i) in enumerate(sorted((-score(q, i), i) for i in vectors if i != q)[:3])}
+    assert {tuple(r) for r in got} == want
+    assert max(df.count() for df in stored) <= len(vectors)
