@@ -28,6 +28,9 @@ from sessionspark.sources.tables import require_columns
 BAR_COLUMNS = ("symbol", "ts", "close", "month", "file_id")
 CLEAN_BAR_COLUMNS = ["symbol", "ts", "date", "close", "month", "file_id"]
 
+#: Bars that one task sorts at a time: under 1 GB with all that it keeps of them.
+ROWS_A_TASK = 1_000_000
+
 
 def parse_decimal_column(name: str) -> F.Column:
     """The parsed close of a text column (see `parse_decimal`)."""
@@ -77,6 +80,17 @@ def quarantine(price_bars: DataFrame, bar_files: DataFrame) -> DataFrame:
     )
 
 
+def spread(bars: DataFrame, *keys: str) -> DataFrame:
+    """`bars` partitioned on `keys`, with about `ROWS_A_TASK` rows in a task however many there are.
+
+    Up to that size the session's number of shuffle partitions is enough, and Spark may
+    merge small ones.  The count reads few columns, and of a plain Parquet table none.
+    """
+    needed = -(-bars.count() // ROWS_A_TASK)
+    usual = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return bars.repartition(needed, *keys) if needed > usual else bars.repartition(*keys)
+
+
 def _winner_order() -> F.Column:
     """Earliest month text, then lowest file id; the raw close text (NULL
     first) only settles rows that tie on both, so reruns pick the same row."""
@@ -100,7 +114,7 @@ def clean_bars(price_bars: DataFrame, bar_files: DataFrame) -> DataFrame:
     Idempotent: running it over its own output (all rows treated as from `ok`
     files) returns the same rows.
     """
-    return dedup_first(delivered_bars(price_bars, bar_files).repartition("symbol", "date")).select(*CLEAN_BAR_COLUMNS)
+    return dedup_first(spread(delivered_bars(price_bars, bar_files), "symbol", "date")).select(*CLEAN_BAR_COLUMNS)
 
 
 def close_coercion(price_bars: DataFrame) -> DataFrame:
@@ -147,7 +161,7 @@ def resample(clean: DataFrame, unit_minutes: int = 1) -> DataFrame:
 
     `clean` holds one row per (symbol, ts) (see `clean_bars`).  The unit start
     is ts truncated down to a multiple of `unit_minutes` since midnight.  A
-    NULL close of the latest bar stays NULL.
+    NULL close of the latest bar stays NULL.  Columns: symbol, date, ts, close, n_quotes.
     """
     if unit_minutes < 1:
         raise ValueError("unit_minutes must be at least 1")
@@ -157,13 +171,14 @@ def resample(clean: DataFrame, unit_minutes: int = 1) -> DataFrame:
         F.max_by("close", "ts").alias("close"),
         F.count(F.lit(1)).alias("n_quotes"),
     )
-    return out.select("symbol", F.col("unit_ts").alias("ts"), "close", "n_quotes")
+    return out.withColumnRenamed("unit_ts", "ts")
 
 
 def resampled_bars(price_bars: DataFrame, bar_files: DataFrame, unit_minutes: int = 1) -> DataFrame:
     """`resample` over the clean bars, with one shuffle on (symbol, date):
-    de-duplication and resampling both group on supersets of it."""
-    bars = delivered_bars(price_bars, bar_files).repartition("symbol", "date")
+    de-duplication and resampling both group on supersets of it, and the result
+    stays partitioned on it."""
+    bars = spread(delivered_bars(price_bars, bar_files), "symbol", "date")
     return resample(dedup_first(bars), unit_minutes)
 
 

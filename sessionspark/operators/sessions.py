@@ -29,7 +29,7 @@ from sessionspark.functions.columns import (
     previous_elements,
     zip_each,
 )
-from sessionspark.operators.bars import dedup_first, delivered_bars
+from sessionspark.operators.bars import dedup_first, delivered_bars, spread
 
 SESSION_CLEAN_COLUMNS = ["symbol", "date", "ts", "pos", "close"]
 
@@ -60,7 +60,7 @@ def session_summary(price_bars: DataFrame, bar_files: DataFrame, grid: SessionGr
     on (symbol, date) serves both the de-duplication and this aggregate, so
     bars shuffle once.
     """
-    bars = dedup_first(delivered_bars(price_bars, bar_files).repartition("symbol", "date"))
+    bars = dedup_first(spread(delivered_bars(price_bars, bar_files), "symbol", "date"))
     out = bars.groupBy("symbol", "date").agg(
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
@@ -121,11 +121,12 @@ def densify(gathered: DataFrame, n: int) -> DataFrame:
     return step2.select("*", closes.alias("closes"), first_pos.alias("first_known")).drop("_known")
 
 
-def gather_sessions(bars: DataFrame, grid: SessionGrid = SessionGrid()) -> DataFrame:
+def gather_sessions(bars: DataFrame, grid: SessionGrid = SessionGrid(), together: bool = False) -> DataFrame:
     """One row per symbol-day: first/last bar time and the on-grid bars.
 
     `bars` are delivered bars (repeats allowed) with symbol, ts, date, close,
-    close_text, month, file_id.
+    close_text, month, file_id; `together` says that each symbol-day lies in
+    one partition already.
     """
     pos = grid_position(F.col("ts"), grid)
     on_grid = F.when(pos.isNotNull(), F.struct(pos.alias("pos"), "month", "file_id", "close_text", "close"))
@@ -135,7 +136,9 @@ def gather_sessions(bars: DataFrame, grid: SessionGrid = SessionGrid()) -> DataF
     # Bars are hash-partitioned on (symbol, date) before the aggregate, so it
     # runs in one final stage: a map-side partial `collect_list` would only
     # copy the same rows into buffers before the same shuffle.
-    projected = bars.select("symbol", "date", "ts", on_grid.alias("_g")).repartition("symbol", "date")
+    projected = bars.select("symbol", "date", "ts", on_grid.alias("_g"))
+    if not together:
+        projected = spread(projected, "symbol", "date")
     return projected.groupBy("symbol", "date").agg(
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
@@ -143,9 +146,9 @@ def gather_sessions(bars: DataFrame, grid: SessionGrid = SessionGrid()) -> DataF
     )
 
 
-def session_arrays(bars: DataFrame, grid: SessionGrid = SessionGrid()) -> DataFrame:
+def session_arrays(bars: DataFrame, grid: SessionGrid = SessionGrid(), together: bool = False) -> DataFrame:
     """Complete sessions as arrays: symbol, date, closes (length `n_units`)."""
-    g = gather_sessions(bars, grid)
+    g = gather_sessions(bars, grid, together)
     done = g.where(complete_flag(F.col("first_ts"), F.col("last_ts"), F.col("date"), grid))
     return densify(done.select("symbol", "date", "gathered"), grid.n_units).drop("first_known")
 

@@ -43,7 +43,7 @@ def bar_dedup_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_resample(spark: SparkSession, data_dir: str, unit_minutes: int = 1) -> DataFrame:
     """Clean bars resampled to `unit_minutes`: close of the latest bar per unit."""
-    return B.resampled_bars(*_bars(spark, data_dir), unit_minutes=unit_minutes)
+    return B.resampled_bars(*_bars(spark, data_dir), unit_minutes=unit_minutes).drop("date")
 
 
 def complete_sessions(spark: SparkSession, data_dir: str, grid: SessionGrid = SessionGrid()) -> DataFrame:

@@ -1,7 +1,9 @@
 """Bar, session and sample jobs against their SQL statements at a small scale."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from sessionspark.operators import bars as B
 from sessionspark.plans import bar_jobs as BJ
 from sessionspark.plans import session_sql as R
 from sessionspark.plans import sample_jobs as SJ
@@ -74,3 +76,23 @@ def test_comovement_equals_numpy_over_blocks(spark, block):
                 r = pytest.approx(np.corrcoef(x, y)[0, 1], abs=1e-9) if len(set(x)) > 1 < len(set(y)) else None
                 want[a, b] = (len({day for day, _ in both}), len(both), r)
     assert got == want and not any("ZERO" in pair or "LONE" in pair for pair in got)
+
+
+def _minute_bars(spark, days=4, minutes=390):
+    """Made-up bars of whole sessions, two quotes a minute, as one ok file delivers them."""
+    minute = F.expr("timestamp_ntz'2024-03-04 09:30:00'") + F.expr("make_dt_interval(int(id / 780), 0, int(id % 780 / 2), id % 2 * 20)")
+    bars = spark.range(days * minutes * 2).select(
+        F.expr("concat('A', id div 1560)").alias("symbol"), minute.alias("ts"), F.col("id").cast("string").alias("close"),
+        F.lit("2024-03").alias("month"), F.lit(1).cast("bigint").alias("file_id"),
+    )
+    return bars, spark.createDataFrame([(1, "ok")], "file_id bigint, status string")
+
+
+def test_resampling_takes_more_tasks_for_more_bars(spark, monkeypatch):
+    bars, files = _minute_bars(spark)
+    before = B.resampled_bars(bars, files)
+    assert before.count() == 4 * 390
+    monkeypatch.setattr(B, "ROWS_A_TASK", 100)
+    after = B.resampled_bars(bars, files)
+    assert after.rdd.getNumPartitions() == 32
+    assert sorted(map(tuple, after.collect())) == sorted(map(tuple, before.collect()))
