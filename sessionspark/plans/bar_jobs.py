@@ -79,17 +79,17 @@ def resampled_session_arrays(
     A resampled bar stands at its unit start and is the only delivery at
     that time, so it enters the session step with a neutral month and file id.
     """
-    res = bar_resample(spark, data_dir, grid.unit_minutes)
+    res = B.resampled_bars(*_bars(spark, data_dir), unit_minutes=grid.unit_minutes)
     bars = res.select(
         "symbol",
         "ts",
-        F.to_date("ts").alias("date"),
+        "date",
         "close",
         F.lit(None).cast("string").alias("close_text"),
         F.lit("").alias("month"),
         F.lit(0).cast("bigint").alias("file_id"),
     )
-    return S.session_arrays(bars, grid)
+    return S.session_arrays(bars, grid, together=True)
 
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:

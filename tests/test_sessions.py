@@ -96,3 +96,15 @@ def test_resampling_takes_more_tasks_for_more_bars(spark, monkeypatch):
     after = B.resampled_bars(bars, files)
     assert after.rdd.getNumPartitions() == 32
     assert sorted(map(tuple, after.collect())) == sorted(map(tuple, before.collect()))
+
+
+@pytest.mark.parametrize("job", [SJ.resampled_session_samples])
+def test_jobs_on_resampled_bars_take_more_tasks_too(spark, tmp_path, monkeypatch, capsys, job):
+    bars, files = _minute_bars(spark)
+    bars.write.parquet(str(tmp_path / "price_bars.parquet"))
+    files.write.parquet(str(tmp_path / "bar_files.parquet"))
+    monkeypatch.setattr(B, "ROWS_A_TASK", 100)
+    result = job(spark, str(tmp_path))
+    result.explain()
+    assert "date#" in (plan := capsys.readouterr().out) and ", 32), REPARTITION_BY_NUM" in plan
+    assert result.count() == 4
