@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sessionspark.operators import bars as B
 from sessionspark.plans import bar_jobs as BJ
+from sessionspark.plans import forecast_jobs as FJ
 from sessionspark.plans import session_sql as R
 from sessionspark.plans import sample_jobs as SJ
 from tests.compare import assert_same, duck
@@ -98,7 +99,7 @@ def test_resampling_takes_more_tasks_for_more_bars(spark, monkeypatch):
     assert sorted(map(tuple, after.collect())) == sorted(map(tuple, before.collect()))
 
 
-@pytest.mark.parametrize("job", [SJ.resampled_session_samples])
+@pytest.mark.parametrize("job", [SJ.resampled_session_samples, FJ.notebook_prepare_minute])
 def test_jobs_on_resampled_bars_take_more_tasks_too(spark, tmp_path, monkeypatch, capsys, job):
     bars, files = _minute_bars(spark)
     bars.write.parquet(str(tmp_path / "price_bars.parquet"))
@@ -107,4 +108,4 @@ def test_jobs_on_resampled_bars_take_more_tasks_too(spark, tmp_path, monkeypatch
     result = job(spark, str(tmp_path))
     result.explain()
     assert "date#" in (plan := capsys.readouterr().out) and ", 32), REPARTITION_BY_NUM" in plan
-    assert result.count() == 4
+    assert result.count() == (4 if job is SJ.resampled_session_samples else 8)
