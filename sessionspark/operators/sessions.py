@@ -17,6 +17,8 @@ window sort.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -121,12 +123,14 @@ def densify(gathered: DataFrame, n: int) -> DataFrame:
     return step2.select("*", closes.alias("closes"), first_pos.alias("first_known")).drop("_known")
 
 
-def gather_sessions(bars: DataFrame, grid: SessionGrid = SessionGrid(), together: bool = False) -> DataFrame:
+def gather_sessions(bars: DataFrame, grid: SessionGrid = SessionGrid(), together: bool = False,
+                    within: Sequence[str] = ()) -> DataFrame:
     """One row per symbol-day: first/last bar time and the on-grid bars.
 
     `bars` are delivered bars (repeats allowed) with symbol, ts, date, close,
     close_text, month, file_id; `together` says that each symbol-day lies in
-    one partition already.
+    one partition already.  `within` names further columns that symbol and date
+    determine, to group by and keep.
     """
     pos = grid_position(F.col("ts"), grid)
     on_grid = F.when(pos.isNotNull(), F.struct(pos.alias("pos"), "month", "file_id", "close_text", "close"))
@@ -136,10 +140,10 @@ def gather_sessions(bars: DataFrame, grid: SessionGrid = SessionGrid(), together
     # Bars are hash-partitioned on (symbol, date) before the aggregate, so it
     # runs in one final stage: a map-side partial `collect_list` would only
     # copy the same rows into buffers before the same shuffle.
-    projected = bars.select("symbol", "date", "ts", on_grid.alias("_g"))
+    projected = bars.select(*within, "symbol", "date", "ts", on_grid.alias("_g"))
     if not together:
         projected = spread(projected, "symbol", "date")
-    return projected.groupBy("symbol", "date").agg(
+    return projected.groupBy(*within, "symbol", "date").agg(
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.collect_list("_g").alias("gathered"),
@@ -158,13 +162,13 @@ def clean_session_arrays(price_bars: DataFrame, bar_files: DataFrame, grid: Sess
     return session_arrays(delivered_bars(price_bars, bar_files), grid)
 
 
-def explode_sessions(arrays: DataFrame, grid: SessionGrid = SessionGrid()) -> DataFrame:
-    """Session arrays → the clean session table (symbol, date, ts, pos, close)."""
+def explode_sessions(arrays: DataFrame, grid: SessionGrid = SessionGrid(), keep: Sequence[str] = ()) -> DataFrame:
+    """Session arrays → the clean session table (symbol, date, ts, pos, close), after the columns to `keep`."""
     # The outer form keeps the optimizer from inferring a size filter on
     # `closes` (every array has the grid length, so no row is lost).
-    rows = arrays.select("symbol", "date", F.posexplode_outer("closes").alias("pos", "close"))
+    rows = arrays.select(*keep, "symbol", "date", F.posexplode_outer("closes").alias("pos", "close"))
     ts = at_minute(F.col("date"), F.col("pos") * grid.unit_minutes + grid.open_minute)
-    return rows.select("symbol", "date", ts.alias("ts"), F.col("pos").cast("int").alias("pos"), "close")
+    return rows.select(*keep, "symbol", "date", ts.alias("ts"), F.col("pos").cast("int").alias("pos"), "close")
 
 
 def session_counts(price_bars: DataFrame, bar_files: DataFrame, grid: SessionGrid = SessionGrid()) -> DataFrame:

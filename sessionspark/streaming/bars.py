@@ -24,14 +24,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sessionspark.config import SessionGrid
 from sessionspark.operators import bars as B
 from sessionspark.operators import sessions as S
-from sessionspark.session import materialize
 from sessionspark.sources.tables import PRICE_BARS, read_table, table_path
 from sessionspark.streaming.store import (
     LIVE,
@@ -42,7 +41,6 @@ from sessionspark.streaming.store import (
     stream_source,
     symbol_folder,
     upsert,
-    with_tombstones,
 )
 
 PARTS = ["bar_month", "symbol_part"]
@@ -92,26 +90,40 @@ def _with_parts(df: DataFrame) -> DataFrame:
 
 def merge_bars(spark: SparkSession, delivered: DataFrame, bar_store: str) -> DataFrame:
     """Merge delivered bars into the clean bar store; returns the touched
-    partitions (bar_month, symbol_part)."""
-    new = _with_parts(delivered).select(*[f.name for f in BAR_STORE.fields])
-    touched = new.select(*PARTS).distinct()
+    partitions (bar_month, symbol_part).
+
+    Bars shuffle once, straight to the task that settles and writes their
+    partition, and without what their other columns tell again.
+    """
+    sent = ["symbol", "ts", "close_text", "month", "file_id", *PARTS]
+    rows = _with_parts(delivered).select(*sent)
     old = read_store(spark, bar_store, BAR_STORE, PARTS)
-    rows = new if old is None else new.unionByName(old.join(touched, PARTS, "left_semi"))
-    order = F.struct("month", "file_id", "close_text")
-    kept = rows.groupBy("symbol", "ts").agg(F.min_by(F.struct(*[c for c in new.columns]), order).alias("w"))
-    upsert(kept.select("w.*"), bar_store, PARTS)
-    return materialize(touched)
+    if old is not None:
+        months = delivered.select("symbol", F.trunc("ts", "month").alias("ts")).distinct()
+        rows = rows.unionByName(old.select(*sent).join(_with_parts(months).select(*PARTS), PARTS, "left_semi"))
+    deliveries = Window.partitionBy(*PARTS, "symbol", "ts").orderBy("month", "file_id", "close_text")
+    kept = B.spread(rows, *PARTS).withColumn("_place", F.row_number().over(deliveries)).where("_place = 1")
+    full = kept.withColumn("date", F.to_date("ts")).withColumn("close", B.parse_decimal_column("close_text"))
+    return upsert(full.select(*BAR_STORE.names), bar_store, PARTS, together=True)
 
 
 def rebuild_sessions(spark: SparkSession, touched: DataFrame, bar_store: str, session_store: str,
                      grid: SessionGrid = SessionGrid()) -> None:
-    """Rebuild the sessions of the touched partitions from the stored bars."""
-    bars = read_store(spark, bar_store, BAR_STORE, PARTS).join(touched, PARTS, "left_semi")
-    arrays = S.session_arrays(bars, grid)
-    rows = S.explode_sessions(arrays, grid)
-    seen = bars.select("symbol", "date").distinct()
-    marked = with_tombstones(rows, seen, ["symbol", "date"])
-    upsert(_with_parts(marked.withColumn("ts", F.coalesce("ts", F.col("date").cast("timestamp_ntz")))), session_store, PARTS)
+    """Rebuild the sessions of the touched partitions from the stored bars.
+
+    A day without a complete session leaves a tombstone: its one row has no position.
+    """
+    # Stored bars are the only ones at their time, so what would rank deliveries stays behind.
+    bars = read_store(spark, bar_store, BAR_STORE, PARTS).join(touched, PARTS, "left_semi").select(
+        *PARTS, "symbol", "date", "ts", "close", F.lit(None).cast("string").alias("close_text"),
+        F.lit("").alias("month"), F.lit(0).cast("bigint").alias("file_id"),
+    )
+    days = S.gather_sessions(B.spread(bars, *PARTS), grid, together=True, within=PARTS)
+    complete = S.complete_flag(F.col("first_ts"), F.col("last_ts"), F.col("date"), grid)
+    arrays = S.densify(days.select(*PARTS, "symbol", "date", F.when(complete, F.col("gathered")).alias("gathered")), grid.n_units)
+    rows = S.explode_sessions(arrays, grid, keep=PARTS).withColumn(LIVE, F.col("pos").isNotNull())
+    dated = rows.withColumn("ts", F.coalesce("ts", F.col("date").cast("timestamp_ntz")))
+    upsert(dated.select(*SESSION_STORE.names), session_store, PARTS, together=True)
 
 
 def _stored(spark: SparkSession, path: str, schema: T.StructType, symbols: list[str] | None) -> DataFrame:

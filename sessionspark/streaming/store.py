@@ -77,20 +77,28 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType, partition_c
     return rows.join(holders, ["run", *partition_cols], "left_semi").select(*schema.names)
 
 
-def upsert(rows: DataFrame, path: str, partition_cols: list[str], whole: bool = False) -> None:
-    """Replace the partitions present in `rows`, or with `whole` the entire table, by `rows`."""
+def upsert(rows: DataFrame, path: str, partition_cols: list[str], whole: bool = False, together: bool = False) -> DataFrame:
+    """Replace the partitions present in `rows`, or with `whole` the entire table, by `rows`.
+
+    `together` says that the rows of each partition lie in one task already, so they need no
+    further shuffle.  Returns the partition columns of what was written.
+    """
     spark = rows.sparkSession
     parts = [rows.schema[c] for c in partition_cols]
     old = None if whole else _holders(spark, path, parts)
     number = max(_commits(spark, path, ""), default=0) + 1
     run = uuid.uuid4().hex
     # Rebalancing gives a partition few files and still splits a large one.
-    rows.hint("rebalance", *partition_cols).write.partitionBy(*partition_cols).parquet(f"{path}/data/run={run}")
+    dealt = rows if together else rows.hint("rebalance", *partition_cols)
+    dealt.write.partitionBy(*partition_cols).parquet(f"{path}/data/run={run}")
     written = spark.read.schema(rows.schema).parquet(f"{path}/data/run={run}")
     holders = written.select(*partition_cols).distinct().withColumn("run", F.lit(run))
     if old is not None:
         holders = old.join(holders, partition_cols, "left_anti").unionByName(holders)
     holders.coalesce(1).write.parquet(f"{path}/commits/number={number}")
+    return spark.read.schema(T.StructType([*parts, T.StructField("run", T.StringType())])).parquet(
+        f"{path}/commits/number={number}"
+    ).where(F.col("run") == run).drop("run")
 
 
 def with_tombstones(result: DataFrame, touched: DataFrame, keys: list[str]) -> DataFrame:

@@ -160,3 +160,21 @@ def test_symbols_have_folders_of_their_own(spark, bar_input, tmp_path, capsys):
     assert f"= s.{symbol})" in filters and "dynamicpruning" in filters  # other and replaced folders aren't read
     texts = spark.createDataFrame([("",), (" ",), ("a",), ("A",), ("a/b",), ("a b",), (None,)], "s string")
     assert len({r[0] for r in texts.select(ST.symbol_folder(F.col("s"))).collect()}) == 7
+
+
+def test_bars_and_sessions_shuffle_once_each(spark, bar_input, tmp_path, monkeypatch, capsys):
+    """Each write reads its bars once and deals them once, to the task that writes their partition."""
+    src, _ = bar_input
+    plans, plain = [], SB.upsert
+
+    def seen(rows, *args, **options):
+        rows.explain()
+        plans.append((capsys.readouterr().out, options))
+        return plain(rows, *args, **options)
+
+    monkeypatch.setattr(SB, "upsert", seen)
+    SB.refresh_sessions(spark, src, str(tmp_path / "store"), "2100-01-01 00:00:00")
+    assert len(plans) == 2
+    for plan, options in plans:
+        assert plan.count("Exchange hashpartitioning(bar_month") == 1 and options == {"together": True}
+        assert "Union" not in plan
