@@ -121,7 +121,8 @@ def rebuild_sessions(spark: SparkSession, touched: DataFrame, bar_store: str, se
     days = S.gather_sessions(B.spread(bars, *PARTS), grid, together=True, within=PARTS)
     complete = S.complete_flag(F.col("first_ts"), F.col("last_ts"), F.col("date"), grid)
     arrays = S.densify(days.select(*PARTS, "symbol", "date", F.when(complete, F.col("gathered")).alias("gathered")), grid.n_units)
-    rows = S.explode_sessions(arrays, grid, keep=PARTS).withColumn(LIVE, F.col("pos").isNotNull())
+    # Sorted while a session is one row, its minutes are in the order in which partitions are written.
+    rows = S.explode_sessions(arrays.sortWithinPartitions(*PARTS), grid, keep=PARTS).withColumn(LIVE, F.col("pos").isNotNull())
     dated = rows.withColumn("ts", F.coalesce("ts", F.col("date").cast("timestamp_ntz")))
     upsert(dated.select(*SESSION_STORE.names), session_store, PARTS, together=True)
 

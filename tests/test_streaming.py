@@ -178,3 +178,5 @@ def test_bars_and_sessions_shuffle_once_each(spark, bar_input, tmp_path, monkeyp
     for plan, options in plans:
         assert plan.count("Exchange hashpartitioning(bar_month") == 1 and options == {"together": True}
         assert "Union" not in plan
+    sessions = plans[1][0]
+    assert "Sort [bar_month" in sessions[sessions.index("Generate"):]  # sorts sessions, not their minutes
