@@ -7,17 +7,17 @@ those of its longer contexts by how well each explained the training texts.  The
 weighted product over a text is its probability; an end symbol closes every text.
 
 A context with its byte is a whole number, its gram.  Counts per gram hold the
-whole model.  The trees are weighed in three steps, so that no group outgrows a task,
-whatever the size of the corpus.  First the contexts that end in the same four bytes stay
-together, with at most 2**24 grams.  Each such tree hands on one row per decision; those
-that end in the same two bytes stay together next, again 2**24 at most.  What is left to the
-two shortest levels is one row per last byte and decision, 65,280 at most.  Weights then go
-the same way back, from the short contexts to the long ones.
-
-Scoring deals texts into blocks and asks once per block for each distinct gram and word.  The
-sorted questions and their answers travel as packed arrays, one per block and part of the
-model, so no task and no broadcast holds the model and few rows are shuffled.  A unigram model
-of words with add-one smoothing is scored alongside as the baseline.
+whole model.  They travel as packed arrays, one per part of the model, and stay so.  The trees
+are weighed in three steps, so that no group outgrows a task, whatever the size of the corpus.
+First the contexts that end in the same three bytes stay together in a part.  Each such tree
+hands on one row per decision; those that end in the same two bytes stay together next, at most
+2**16.  What is left to the two shortest levels is one row per last byte and decision, 65,280 at
+most.  Weights then go the same way back, from the short contexts to the long ones.
+
+Scoring deals texts into blocks and asks once per block for each distinct gram and word.  Each
+part of the model answers where its last weights arrive, so no task and no broadcast holds the
+model, and it is never written out gram by gram.  A unigram model of words with add-one smoothing
+is scored alongside as the baseline.
 
 Letters A-Z are read in lower case.  A null text counts as empty and has only its end.
 Words meet by a 63-bit hash.
@@ -25,6 +25,7 @@ Words meet by a 63-bit hash.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,25 +37,28 @@ from sessionspark.llm.text import read, stage, whole_text
 
 DEPTH = 6
 #: Bytes that the contexts of one group share: in the first step, and in the second.
-DEEP, NEAR = 4, 2
+DEEP, NEAR = 3, 2
 #: Bytes of text per block when a corpus is large, and the least number of blocks.
 BLOCK_BYTES = 24 << 20
 BLOCKS = 12
 SLICE = 1 << 20
-#: Grams per group of contexts, and the least number of groups.
-GROUP = 200_000
-GROUPS = 24
+#: Bytes of text per part of the model when a corpus is large, and the least number of parts.
+PART_BYTES = 4 << 20
+PARTS = 24
 END = b"\n"  # no word holds it
 LOG2 = np.log(2.0)
 
 
 def gram_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """A gram for every byte and end of the texts, and where each text's grams start."""
+    """A gram for every byte and end of the texts, and where each text's grams start.
+
+    It holds the context, the last byte first, and then the byte itself.
+    """
     pad = b"\0" * DEPTH
     data = np.frombuffer(b"".join([pad + t + b"\0" for t in texts]), np.uint8).astype(np.int64)
-    grams = np.zeros(len(data) - DEPTH, np.int64)
-    for i in range(DEPTH + 1):
-        grams = grams << 8 | data[i : len(data) - DEPTH + i]
+    grams = data[DEPTH:].copy()
+    for d in range(1, DEPTH + 1):
+        grams |= data[DEPTH - d : len(data) - d] << 8 * (DEPTH + 1 - d)
     sizes = np.array([len(t) + 1 for t in texts])
     begins = np.cumsum(sizes + DEPTH) - sizes - DEPTH
     inside = np.ones(len(grams) + DEPTH, bool)
@@ -81,52 +85,77 @@ def slices(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[
             yield frame.iloc[at.iloc[0] : at.iloc[-1] + 1], [texts[i] for i in at]
 
 
+def squeezed(numbers: np.ndarray) -> bytes:
+    """Numbers of eight bytes, all first bytes before all second ones, which compresses well."""
+    return zlib.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def restored(data: bytes, kind: type = np.int64) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
 def packed(keys: np.ndarray) -> bytes:
-    """Ascending keys as their steps, which compress well."""
-    return np.diff(keys, prepend=0).tobytes()
+    """Ascending keys as their steps."""
+    return squeezed(np.diff(keys, prepend=np.int64(0)))
 
 
 def unpacked(steps: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(steps, np.int64))
+    return np.cumsum(restored(steps))
 
 
-class Tally:
-    """Sums per key, added in batches and compacted when the batches outgrow the sums."""
+def begins(places: np.ndarray) -> np.ndarray:
+    """Where each run of equal places begins."""
+    return np.flatnonzero(np.append(True, places[1:] != places[:-1])[: len(places)])
+
+
+def distinct(keys: np.ndarray) -> np.ndarray:
+    keys = np.sort(keys)
+    return keys[begins(keys)]
 
-    def __init__(self) -> None:
-        self.keys, self.counts, self.waiting = [], [], 0
 
-    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        self.keys.append(keys)
-        self.counts.append(counts)
-        self.waiting += len(keys)
+def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ascending keys and the sum of each one's counts."""
+    order = np.argsort(keys, kind="stable")  # quick on runs in order
+    keys = keys[order]
+    first = begins(keys)
+    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
 
-    def compact(self) -> tuple[np.ndarray, np.ndarray]:
-        if not self.keys:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        keys, at = np.unique(np.concatenate(self.keys), return_inverse=True)
-        counts = np.bincount(at, np.concatenate(self.counts), len(keys)).astype(np.int64)
-        self.keys, self.counts, self.waiting = [keys], [counts], 0
-        return keys, counts
+
+def by_part(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each part of the model that ascending keys touch, and where its keys stand.
+
+    Contexts that end in the same DEEP bytes are in one part.
+    """
+    shared = np.where(keys < 0, keys, keys >> 8 * (DEPTH + 1 - DEEP)).astype(np.uint64)
+    part = (shared * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(parts)
+    order = np.argsort(part.astype(np.min_scalar_type(parts)), kind="stable")
+    ends = np.cumsum(np.bincount(part.astype(np.int64), minlength=parts))
+    for i, at in enumerate(np.split(order, ends[:-1])):
+        if len(at):
+            yield i, at
 
 
-def _tallied(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def tally(frames: Iterator[pd.DataFrame], parts: int) -> Iterator[pd.DataFrame]:
     """Counts of grams and words in the training rows; keys of other rows count 0."""
-    tally = Tally()
-    for rows, texts in slices(frames):
-        learn = rows["learn"].to_numpy(bool)
+
+    def rows(keys: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
+        found = [(i, packed(keys[at]), squeezed(counts[at])) for i, at in by_part(keys, parts)]
+        return pd.DataFrame(found, columns=["part", "keys", "counts"])
+
+    waiting: list[tuple[np.ndarray, np.ndarray]] = []
+    for frame, texts in slices(frames):
+        learn = frame["learn"].to_numpy(bool)
         for keys, starts in (gram_keys(texts), word_keys(texts)):
             counted = np.repeat(learn, np.diff(np.append(starts, len(keys))))
-            tally.add(*np.unique(keys[counted], return_counts=True))
-            others = np.unique(keys[~counted])
-            tally.add(others, np.zeros(len(others), np.int64))
-        if tally.waiting > 2_000_000:
-            keys, counts = tally.compact()
-            if len(keys) > 1_500_000:
-                yield pd.DataFrame({"key": keys, "n": counts})
-                tally = Tally()
-    keys, counts = tally.compact()
-    yield pd.DataFrame({"key": keys, "n": counts})
+            waiting.append(np.unique(keys[counted], return_counts=True))
+            others = distinct(keys[~counted])
+            waiting.append((others, np.zeros(len(others), np.int64)))
+        if sum(len(keys) for keys, _ in waiting[1:]) > 2_000_000:
+            waiting = [summed(*map(np.concatenate, zip(*waiting)))]
+            if len(waiting[0][0]) > 3_000_000:
+                yield rows(*waiting.pop())
+    if waiting:
+        yield rows(*summed(*map(np.concatenate, zip(*waiting))))
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -161,11 +190,6 @@ def weigh(own: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return both, np.exp(own - LOG2 - both)
 
 
-def begins(places: np.ndarray) -> np.ndarray:
-    """Where each run of equal places begins."""
-    return np.flatnonzero(np.append(True, places[1:] != places[:-1]))
-
-
 class Trees:
     """The trees of many contexts, each for one decision.
 
@@ -201,16 +225,12 @@ class Trees:
         return a, b
 
 
-def deep_trees(keys: np.ndarray, counts: np.ndarray) -> Iterator[tuple[Trees, np.ndarray, np.ndarray, np.ndarray]]:
+def deep_trees(grams: np.ndarray, counts: np.ndarray) -> Iterator[tuple[Trees, np.ndarray, np.ndarray, np.ndarray]]:
     """For each of a byte's eight decisions the trees of all contexts of DEEP bytes and more.
 
-    With them come the grams' order by place, the bit of each and its longest context's number.
+    With them come the ascending grams' order by place, the bit of each and its longest context's number.
     """
-    contexts = np.zeros(len(keys), np.int64)
-    for d in range(1, DEPTH + 1):
-        contexts = contexts << 8 | keys >> 8 * d & 255
-    by_context = np.argsort(contexts)
-    contexts, counts, symbol = contexts[by_context], counts[by_context], keys[by_context] & 255
+    contexts, symbol = grams >> 8, grams & 255
     for k in range(8):
         node = 1 << k | symbol >> 8 - k
         order = np.argsort(node.astype(np.uint8), kind="stable")
@@ -219,7 +239,7 @@ def deep_trees(keys: np.ndarray, counts: np.ndarray) -> Iterator[tuple[Trees, np
         ones = np.add.reduceat(n * bit, first)
         zeros = np.add.reduceat(n, first) - ones
         trees = Trees(places[first], zeros, ones, log_kt(zeros, ones), DEPTH - DEEP)
-        yield trees, by_context[order], bit, np.repeat(np.arange(len(first)), np.diff(np.append(first, len(places))))
+        yield trees, order, bit, np.repeat(np.arange(len(first)), np.diff(np.append(first, len(places))))
 
 
 def top_levels(rows: pd.DataFrame) -> np.ndarray:
@@ -243,56 +263,79 @@ def top_levels(rows: pd.DataFrame) -> np.ndarray:
     return terms
 
 
-def gram_scores(counts: DataFrame, grams: int) -> DataFrame:
-    """`key` and `value`, the log10 probability of each gram's byte after its context.
+def count_parts(texts: DataFrame, parts: int) -> DataFrame:
+    """One row per part of the model: its keys and counts, and the roots of its trees.
 
-    Contexts are dealt by their last bytes into groups of about GROUP grams.
+    `total` and `kinds` count the part's training words and the distinct ones.
     """
-    parts = F.lit(max(GROUPS, grams // GROUP))
-    last_deep = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * DEEP) - 1))
-    deep = counts.filter("key >= 0").withColumn("part", F.pmod(F.xxhash64(last_deep), parts)).groupBy("part")
 
-    def deep_roots(part: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        trees = [t for t, *_ in deep_trees(frame["key"].to_numpy(), frame["n"].to_numpy())]
-        return pd.concat([pd.DataFrame({"part": part[0], "place": t.places, "zeros": t.zeros, "ones": t.ones, "log_all": t.log_all}) for t in trees])
+    def merge(part: tuple, frame: pd.DataFrame) -> pd.DataFrame:
+        keys, counts = summed(np.concatenate([unpacked(k) for k in frame["keys"]]), np.concatenate([restored(c) for c in frame["counts"]]))
+        words = np.searchsorted(keys, 0)
+        trees = [t for t, *_ in deep_trees(keys[words:], counts[words:])] if words < len(keys) else []
+        roots = {c: [np.concatenate([getattr(t, c) for t in trees]) if trees else []] for c in ("places", "zeros", "ones", "log_all")}
+        sums = {"total": counts[:words].sum(), "kinds": np.count_nonzero(counts[:words])}
+        return pd.DataFrame({"part": part[0], "keys": [packed(keys)], "counts": [squeezed(counts)]} | sums | roots)
 
-    handed_on = stage(deep.applyInPandas(deep_roots, "part long, place long, zeros long, ones long, log_all double"), "context-tree-roots")
-    last_near = F.shiftright("place", 8 * (DEEP - NEAR)).bitwiseAND(F.lit((1 << 8 * NEAR) - 1))
-    near = handed_on.groupBy(F.pmod(F.xxhash64(last_near), parts).alias("near"))
+    tallied = texts.select("learn", "text").mapInPandas(lambda frames: tally(frames, parts), "part long, keys binary, counts binary")
+    roots = "places array<long>, zeros array<long>, ones array<long>, log_all array<double>"
+    merged = tallied.groupBy("part").applyInPandas(merge, f"part long, keys binary, counts binary, total long, kinds long, {roots}")
+    return stage(merged, "context-tree-parts")
+
+
+def short_contexts(model: DataFrame) -> DataFrame:
+    """Per part of the model the mixing terms `a` and `b` of its trees' roots at `places`."""
+    columns = ["places", "zeros", "ones", "log_all"]
+    handed_on = model.select("part", F.inline(F.arrays_zip(*columns)))
+    last_near = F.shiftright("places", 8 * (DEEP - NEAR)).bitwiseAND(F.lit((1 << 8 * NEAR) - 1))
+    near = handed_on.groupBy(last_near.alias("near"))
 
     def near_trees(frame: pd.DataFrame) -> tuple[pd.DataFrame, Trees, np.ndarray, np.ndarray]:
-        frame = frame.sort_values("place")
-        trees = Trees(*[frame[c].to_numpy() for c in ("place", "zeros", "ones", "log_all")], DEEP - NEAR)
+        frame = frame.sort_values("places")
+        trees = Trees(*[frame[c].to_numpy() for c in columns], DEEP - NEAR)
         return frame, trees, trees.places >> 8 * (NEAR - 1) & 255, trees.places >> 8 * NEAR
 
     def near_roots(frame: pd.DataFrame) -> pd.DataFrame:
         _, trees, last, node = near_trees(frame)
-        return pd.DataFrame({"last": last, "node": node, "zeros": trees.zeros, "ones": trees.ones, "log_all": trees.log_all}).groupby(["last", "node"], as_index=False).sum()
+        return pd.DataFrame({"last": last, "node": node, "zeros": trees.zeros, "ones": trees.ones, "log_all": trees.log_all})
 
     sums = near.applyInPandas(near_roots, "last long, node long, zeros double, ones double, log_all double").groupBy("last", "node")
-    top = top_levels(sums.agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "log_all")]).toPandas())  # 65,280 rows at most
-    shared = counts.sparkSession.sparkContext.broadcast(top)
+    top = top_levels(sums.agg(*[F.sum(c).alias(c) for c in columns[1:]]).toPandas())  # 65,280 rows at most
+    shared = model.sparkSession.sparkContext.broadcast(top)
 
     def mix(frame: pd.DataFrame) -> pd.DataFrame:
         frame, trees, last, node = near_trees(frame)
         terms, seen = shared.value[last, node * 2], trees.zeros + trees.ones > 0
         a, b = trees.hand_down(np.where(seen, terms[:, 0], terms[:, 2]), np.where(seen, terms[:, 1], 0.0))
-        return pd.DataFrame({"part": frame["part"].to_numpy(), "place": frame["place"].to_numpy(), "a": a, "b": b})
+        return pd.DataFrame({"part": frame["part"].to_numpy(), "places": frame["places"].to_numpy(), "a": a, "b": b})
+
+    terms = near.applyInPandas(mix, "part long, places long, a double, b double")
+    return terms.groupBy("part").agg(*[F.collect_list(c).alias(c) for c in ("places", "a", "b")])
+
+
+def key_values(keys: np.ndarray, counts: np.ndarray, places: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For a word log10(count + 1), for a gram the log10 probability of its byte after its context."""
+    words = np.searchsorted(keys, 0)
+    values = np.append(np.log10(counts[:words] + 1), np.zeros(len(keys) - words))
+    if words == len(keys):
+        return values
+    order = np.argsort(places)
+    places, a, b = places[order], a[order], b[order]
+    for trees, order, bit, longest in deep_trees(keys[words:], counts[words:]):
+        at = np.searchsorted(places, trees.places)
+        base, share = trees.hand_down(a[at], b[at])
+        zeros, ones = trees.longest
+        zero = (base + share * (zeros + 0.5) / (zeros + ones + 1))[longest]
+        values[words + order] += np.log10(np.where(bit, 1 - zero, zero))
+    return values
 
-    def score(frame: pd.DataFrame, terms: pd.DataFrame) -> pd.DataFrame:
-        terms = terms.sort_values("place")
-        places, a, b = (terms[c].to_numpy() for c in ("place", "a", "b"))
-        keys, value = frame["key"].to_numpy(), np.zeros(len(frame))
-        for trees, order, bit, longest in deep_trees(keys, frame["n"].to_numpy()):
-            at = np.searchsorted(places, trees.places)
-            base, share = trees.hand_down(a[at], b[at])
-            zeros, ones = trees.longest
-            zero = (base + share * (zeros + 0.5) / (zeros + ones + 1))[longest]
-            value[order] += np.log10(np.where(bit, 1 - zero, zero))
-        return pd.DataFrame({"key": keys, "value": value})
 
-    terms = near.applyInPandas(mix, "part long, place long, a double, b double").groupBy("part")
-    return deep.cogroup(terms).applyInPandas(score, "key long, value double")
+def looked_up(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The value of each wanted key; in order they are found much faster."""
+    order = np.argsort(wanted)
+    found = np.empty(len(wanted))
+    found[order] = values[np.searchsorted(keys, wanted[order])]
+    return found
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -302,65 +345,58 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     n_tokens, n_known, train_tokens and base_score; scores are log10 probabilities.
     """
     texts = docs.select("doc_id", F.coalesce(learn, F.lit(False)).alias("learn"), whole_text().alias("text"))
-    counts = texts.select("learn", "text").mapInPandas(_tallied, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    counts = stage(counts, "context-tree-counts")
-    word, seen = F.col("key") < 0, F.col("n") > 0
-    total, kinds, grams = counts.agg(F.coalesce(F.sum(F.when(word, F.col("n"))), F.lit(0)), F.count(F.when(word & seen, 1)), F.count(F.when(~word, 1))).first()
-    unseen = float(-np.log10(total + kinds + 1))
-    words = counts.filter("key < 0").select("key", (F.log10(F.col("n") + 1) + unseen).alias("value"))
-    values = gram_scores(counts, grams).union(words)
-
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = max(BLOCKS, size // BLOCK_BYTES)
+    blocks, parts = max(BLOCKS, size // BLOCK_BYTES), max(PARTS, size // PART_BYTES)
+    model = count_parts(texts, parts)
+    total, kinds = model.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "kinds")]).first()
+    unseen = float(-np.log10(total + kinds + 1))
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)).cast("int")).repartition(blocks, "block")
 
-    slots = max(GROUPS, grams // GROUP) | 1  # odd, so that every byte of a key counts in the remainder
-
     def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         asked: dict[int, list[np.ndarray]] = {}
         for frame in frames:
-            for block, part in frame.groupby("block"):
+            for block, rows in frame.groupby("block"):
                 found = asked.setdefault(block, [])
-                for _, part_texts in slices(iter([part])):
-                    found += [np.unique(keys(part_texts)[0]) for keys in (gram_keys, word_keys)]
+                for _, row_texts in slices(iter([rows])):
+                    found += [distinct(keys(row_texts)[0]) for keys in (gram_keys, word_keys)]
                     if sum(map(len, found[1:])) > 4_000_000:
-                        found[:] = [np.unique(np.concatenate(found))]
+                        found[:] = [distinct(np.concatenate(found))]
         for block, found in asked.items():
-            keys = np.unique(np.concatenate(found))
-            slot = keys % slots
-            order = np.argsort(slot, kind="stable")
-            parts = np.split(keys[order], np.cumsum(np.bincount(slot, minlength=slots))[:-1])
-            yield pd.DataFrame({"block": block, "slot": range(slots), "keys": [packed(p) for p in parts]})
+            keys = distinct(np.concatenate(found))
+            wanted = [(block, i, packed(keys[at])) for i, at in by_part(keys, parts)]
+            yield pd.DataFrame(wanted, columns=["block", "part", "keys"])
 
     def answer(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        known = known.sort_values("key")
-        keys, values = known["key"].to_numpy(), known["value"].to_numpy()
-        found = [values[np.searchsorted(keys, unpacked(k))].tobytes() for k in asked["keys"]]
+        part = known.iloc[0]
+        keys = unpacked(part["keys"])
+        terms = [np.zeros(0) if part[c] is None else np.asarray(part[c]) for c in ("places", "a", "b")]
+        values = key_values(keys, restored(part["counts"]), *terms)
+        found = [squeezed(values[np.searchsorted(keys, unpacked(k))]) for k in asked["keys"]]
         return pd.DataFrame({"block": asked["block"], "keys": asked["keys"], "answers": found})
 
-    asked = dealt.mapInPandas(ask, "block int, slot int, keys binary").where(F.octet_length("keys") > 0)
-    of_slot = values.withColumn("slot", F.pmod("key", F.lit(slots)).cast("int")).groupBy("slot")
-    answers = asked.groupBy("slot").cogroup(of_slot).applyInPandas(answer, "block int, keys binary, answers binary")
+    asked = dealt.mapInPandas(ask, "block int, part long, keys binary")
+    known = model.select("part", "keys", "counts").join(short_contexts(model), "part", "left")
+    answers = asked.groupBy("part").cogroup(known.groupBy("part")).applyInPandas(answer, "block int, keys binary, answers binary")
 
     def score(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         keys = np.concatenate([unpacked(k) for k in known["keys"]])
         order = np.argsort(keys)
-        keys, values = keys[order], np.concatenate([np.frombuffer(v) for v in known["answers"]])[order]
+        keys, values = keys[order], np.concatenate([restored(v, np.float64) for v in known["answers"]])[order]
         out = []
         for part, part_texts in slices(iter([rows])):
             grams, gram_starts = gram_keys(part_texts)
             tokens, token_starts = word_keys(part_texts)
-            of_tokens = values[np.searchsorted(keys, tokens)]
+            of_tokens = looked_up(tokens, keys, values)
             out.append(
                 pd.DataFrame(
                     {
                         "doc_id": part["doc_id"].array,
                         "learn": part["learn"].array,
                         "n_bytes": np.diff(np.append(gram_starts, len(grams))),
-                        "score": np.add.reduceat(values[np.searchsorted(keys, grams)], gram_starts),
+                        "score": np.add.reduceat(looked_up(grams, keys, values), gram_starts),
                         "n_tokens": np.diff(np.append(token_starts, len(tokens))),
-                        "n_known": np.add.reduceat((of_tokens > unseen + 1e-9).astype(np.int64), token_starts),
-                        "base_score": np.add.reduceat(of_tokens, token_starts),
+                        "n_known": np.add.reduceat((of_tokens > 0).astype(np.int64), token_starts),
+                        "base_score": np.add.reduceat(of_tokens + unseen, token_starts),
                     }
                 )
             )
