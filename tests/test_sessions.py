@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sessionspark.operators import bars as B
+from sessionspark.operators import notebook as NB
 from sessionspark.plans import bar_jobs as BJ
 from sessionspark.plans import forecast_jobs as FJ
 from sessionspark.plans import session_sql as R
@@ -109,3 +110,12 @@ def test_jobs_on_resampled_bars_take_more_tasks_too(spark, tmp_path, monkeypatch
     result.explain()
     assert "date#" in (plan := capsys.readouterr().out) and ", 32), REPARTITION_BY_NUM" in plan
     assert result.count() == (4 if job is SJ.resampled_session_samples else 8)
+
+
+def test_aligned_samples_take_more_tasks_for_more_bars(spark, monkeypatch):
+    bars = B.resampled_bars(*_minute_bars(spark))
+    before = sorted(map(tuple, NB.aligned_samples(bars).collect()))
+    monkeypatch.setattr(B, "ROWS_A_TASK", 100)
+    after = NB.aligned_samples(bars)
+    assert after.rdd.getNumPartitions() == 32
+    assert sorted(map(tuple, after.collect())) == before
