@@ -46,6 +46,10 @@ SLICE = 1 << 20
 PART_BYTES = 4 << 20
 PARTS = 24
 END = b"\n"  # no word holds it
+#: Odd multiplier of the hashes; a random number per byte value, 0 for white space.
+MIX = 0x9E3779B97F4A7C15
+BYTES = pd.util.hash_array(np.arange(1, 257, dtype=np.uint64))
+BYTES[list(b" \t\n\v\f\r")] = 0
 LOG2 = np.log(2.0)
 
 
@@ -55,10 +59,9 @@ def gram_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     It holds the context, the last byte first, and then the byte itself.
     """
     pad = b"\0" * DEPTH
-    data = np.frombuffer(b"".join([pad + t + b"\0" for t in texts]), np.uint8).astype(np.int64)
-    grams = data[DEPTH:].copy()
-    for d in range(1, DEPTH + 1):
-        grams |= data[DEPTH - d : len(data) - d] << 8 * (DEPTH + 1 - d)
+    data = b"\0" + b"".join([pad + t + b"\0" for t in texts])
+    eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)).copy()  # each byte after the seven before it
+    grams = (eight << 8 >> 8 * (8 - DEPTH) << 8 | eight >> 56).view(np.int64)
     sizes = np.array([len(t) + 1 for t in texts])
     begins = np.cumsum(sizes + DEPTH) - sizes - DEPTH
     inside = np.ones(len(grams) + DEPTH, bool)
@@ -68,21 +71,34 @@ def gram_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """A negative number for every word and end of the texts, and where each text's start."""
-    words = [t.split() + [END] for t in texts]
-    sizes = np.array([len(w) for w in words])
-    flat = np.array([x for w in words for x in w], dtype=object)
-    hashes = pd.util.hash_array(flat, categorize=True)
-    return -(hashes >> np.uint64(1)).astype(np.int64) - 1, np.cumsum(sizes) - sizes
+    """A negative number for every word and end of the texts, and where each text's start.
+
+    A word's hash is the sum of its bytes' numbers, each times a power of MIX by its place in the word.
+    """
+    data = np.frombuffer(b"".join([t + END for t in texts]), np.uint8)
+    ends = np.cumsum([len(t) + 1 for t in texts]) - 1
+    values = BYTES[data]
+    begin = values > 0
+    begin[1:] &= values[:-1] == 0
+    begin[ends] = True
+    at = np.flatnonzero(begin)
+    values *= powers(MIX, len(data))
+    hashes = np.add.reduceat(values, at) * powers(pow(MIX, -1, 1 << 64), len(data))[at]
+    return -(hashes >> np.uint64(1)).astype(np.int64) - 1, np.append(0, np.searchsorted(at, ends[:-1]) + 1)
+
+
+def powers(x: int, n: int) -> np.ndarray:
+    """The first n powers of x, modulo 2**64."""
+    return np.cumprod(np.full(n, x, np.uint64))
 
 
 def slices(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[bytes]]]:
-    """The rows in runs of about SLICE bytes, with their texts as lower-case bytes."""
+    """The rows in runs of about SLICE characters, with their texts as lower-case bytes."""
     for frame in frames:
-        texts = [t.encode().lower() for t in frame["text"]]
-        run = np.cumsum([len(t) for t in texts]) // SLICE
-        for _, at in pd.Series(range(len(texts))).groupby(run):
-            yield frame.iloc[at.iloc[0] : at.iloc[-1] + 1], [texts[i] for i in at]
+        run = np.cumsum([len(t) for t in frame["text"]]) // SLICE
+        for _, at in pd.Series(range(len(frame))).groupby(run):
+            rows = frame.iloc[at.iloc[0] : at.iloc[-1] + 1]
+            yield rows, [t.encode().lower() for t in rows["text"]]
 
 
 def squeezed(numbers: np.ndarray) -> bytes:
@@ -150,7 +166,7 @@ def tally(frames: Iterator[pd.DataFrame], parts: int) -> Iterator[pd.DataFrame]:
             waiting.append(np.unique(keys[counted], return_counts=True))
             others = distinct(keys[~counted])
             waiting.append((others, np.zeros(len(others), np.int64)))
-        if sum(len(keys) for keys, _ in waiting[1:]) > 2_000_000:
+        if sum(len(keys) for keys, _ in waiting[1:]) > 1_000_000:
             waiting = [summed(*map(np.concatenate, zip(*waiting)))]
             if len(waiting[0][0]) > 3_000_000:
                 yield rows(*waiting.pop())
@@ -330,12 +346,35 @@ def key_values(keys: np.ndarray, counts: np.ndarray, places: np.ndarray, a: np.n
     return values
 
 
-def looked_up(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The value of each wanted key; in order they are found much faster."""
-    order = np.argsort(wanted)
-    found = np.empty(len(wanted))
-    found[order] = values[np.searchsorted(keys, wanted[order])]
-    return found
+class Values:
+    """The values of distinct keys, found by hash; only these keys may be looked up.
+
+    Of the keys that share a slot one stays, and the others go on to the next, smaller table.
+    """
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.tables = []
+        while len(keys):
+            table = np.zeros(1 << len(keys).bit_length(), [("key", np.int64), ("value", np.float64)])
+            slots = self.slots(keys, len(self.tables), len(table))
+            table["key"][slots], table["value"][slots] = keys, values
+            self.tables.append(table)
+            left = table["key"][slots] != keys
+            keys, values = keys[left], values[left]
+
+    @staticmethod
+    def slots(keys: np.ndarray, turn: int, size: int) -> np.ndarray:
+        hashes = keys.view(np.uint64) * np.uint64(MIX + (turn << 33))
+        return (hashes >> np.uint64(65 - size.bit_length())).view(np.int64)
+
+    def of(self, wanted: np.ndarray) -> np.ndarray:
+        values, at = np.empty(len(wanted)), np.arange(len(wanted))
+        for turn, table in enumerate(self.tables):
+            found = table[self.slots(wanted, turn, len(table))]
+            values[at] = found["value"]
+            left = found["key"] != wanted
+            at, wanted = at[left], wanted[left]
+        return values
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -359,7 +398,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
                 found = asked.setdefault(block, [])
                 for _, row_texts in slices(iter([rows])):
                     found += [distinct(keys(row_texts)[0]) for keys in (gram_keys, word_keys)]
-                    if sum(map(len, found[1:])) > 4_000_000:
+                    if sum(map(len, found[1:])) > 2_000_000:
                         found[:] = [distinct(np.concatenate(found))]
         for block, found in asked.items():
             keys = distinct(np.concatenate(found))
@@ -379,21 +418,19 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     answers = asked.groupBy("part").cogroup(known.groupBy("part")).applyInPandas(answer, "block int, keys binary, answers binary")
 
     def score(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        keys = np.concatenate([unpacked(k) for k in known["keys"]])
-        order = np.argsort(keys)
-        keys, values = keys[order], np.concatenate([restored(v, np.float64) for v in known["answers"]])[order]
+        values = Values(np.concatenate([unpacked(k) for k in known["keys"]]), np.concatenate([restored(v, np.float64) for v in known["answers"]]))
         out = []
         for part, part_texts in slices(iter([rows])):
             grams, gram_starts = gram_keys(part_texts)
             tokens, token_starts = word_keys(part_texts)
-            of_tokens = looked_up(tokens, keys, values)
+            of_tokens = values.of(tokens)
             out.append(
                 pd.DataFrame(
                     {
                         "doc_id": part["doc_id"].array,
                         "learn": part["learn"].array,
                         "n_bytes": np.diff(np.append(gram_starts, len(grams))),
-                        "score": np.add.reduceat(looked_up(grams, keys, values), gram_starts),
+                        "score": np.add.reduceat(values.of(grams), gram_starts),
                         "n_tokens": np.diff(np.append(token_starts, len(tokens))),
                         "n_known": np.add.reduceat((of_tokens > 0).astype(np.int64), token_starts),
                         "base_score": np.add.reduceat(of_tokens + unseen, token_starts),
